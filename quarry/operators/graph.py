@@ -127,3 +127,48 @@ def weighted_teleport(edges: DataFrame) -> DataFrame:
     s = v.join(w, "id", "left").select("id", (F.lit(1) + F.coalesce("w", F.lit(0))).cast("double").alias("s"))
     total = s.agg(F.sum("s").alias("total"))
     return s.crossJoin(F.broadcast(total)).select("id", (F.col("s") / F.col("total")).alias("t"))
+
+
+def undirected_adjacency(edges: DataFrame) -> DataFrame:
+    """``(u, v)`` in both directions, repeats collapsed, self-loops dropped."""
+    both = edges.select(F.inline(F.array(
+        F.struct(F.col("src").alias("u"), F.col("dst").alias("v")),
+        F.struct(F.col("dst").alias("u"), F.col("src").alias("v")))))
+    return both.where(F.col("u") != F.col("v")).distinct()
+
+
+def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int, int]]:
+    """``[(distance, pairs), ...]``: how many (source, vertex) pairs lie at each shortest-path distance >= 1.
+
+    Multi-source breadth-first search over an undirected adjacency ``(u, v)``; ``sources`` has a column ``id``.
+    In an undirected graph the neighbours of level ``d - 1`` lie in levels ``d - 2``, ``d - 1`` or ``d``, so
+    only the last two frontiers are kept: memory is two levels of (source, vertex) pairs, never the whole
+    visited set.  Each level is checkpointed.  The returned list has one entry per level (the eccentricity
+    bound), which is all that reaches the driver.
+    """
+    adj = adjacency.select("u", "v").repartition("u").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cur = cut_lineage(sources.select(F.col("id").alias("src"), F.col("id").alias("node")).distinct())
+        prev = cur.limit(0)
+        levels = []
+        d = 0
+        while True:
+            d += 1
+            reached = cur.join(adj, cur["node"] == adj["u"]).select("src", F.col("v").alias("node")).distinct()
+            nxt = cut_lineage(reached.join(cur, ["src", "node"], "left_anti")
+                              .join(prev, ["src", "node"], "left_anti"))
+            n = nxt.count()
+            if n == 0:
+                return levels
+            levels.append((d, n))
+            prev, cur = cur, nxt
+    finally:
+        adj.unpersist()
+
+
+def path_statistics(levels: list[tuple[int, int]]) -> tuple[int | None, float | None, int]:
+    """``(diameter, average path, pairs)`` from per-distance pair counts."""
+    pairs = sum(n for _, n in levels)
+    if pairs == 0:
+        return None, None, 0
+    return max(d for d, _ in levels), sum(d * n for d, n in levels) / pairs, pairs
