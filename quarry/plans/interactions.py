@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import in_degrees, out_degrees
+from quarry.operators.graph import (bfs_level_counts, in_degrees, out_degrees, path_statistics,
+                                    undirected_adjacency, vertices_from_edges)
 from quarry.operators.relational import count_rows, top_k
 from quarry.session import output_path
 from quarry.sources.delimited import scan_csv
@@ -117,6 +118,31 @@ def qa_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_roles(edges(spark, data_dir))
 
 
+def sample_vertices(vertices: DataFrame, k: int, seed: int) -> DataFrame:
+    """``k`` vertices chosen uniformly at random: the ``k`` smallest seeded hashes of the id (a top-k, so
+    nothing beyond ``k`` rows per task is kept)."""
+    h = F.xxhash64(F.lit(seed), F.col("id"))
+    return vertices.orderBy(h, F.col("id")).limit(k)
+
+
+def sampled_path_statistics(edges: DataFrame, sources: int, seed: int) -> tuple[int, int | None, float | None, bool]:
+    """``(sources, diameter lower bound, average path, exact)`` of the undirected graph from sampled sources."""
+    adjacency = undirected_adjacency(edges)
+    vertices = vertices_from_edges(edges).persist()
+    n = vertices.count()
+    chosen = sample_vertices(vertices, sources, seed)
+    levels = bfs_level_counts(adjacency, chosen)
+    diameter, avg, _ = path_statistics(levels)
+    vertices.unpersist()
+    return min(sources, n), diameter, avg, sources >= n
+
+
+def qa_graph_paths_sampled(spark: SparkSession, data_dir: str, sources: int = 64, seed: int = 17) -> DataFrame:
+    """Diameter lower bound and mean shortest path of the undirected answer graph, from 64 random sources."""
+    stats = sampled_path_statistics(edges(spark, data_dir).select("src", "dst"), sources, seed)
+    return spark.createDataFrame([stats], "sources bigint, diameter_lower int, avg_path double, exact boolean")
+
+
 # Reference SQL (DuckDB) for the interaction jobs.
 _VALID = ("(SELECT questioner AS src, answerer AS dst, timestamp FROM qa_interactions "
           "WHERE answerer IS NOT NULL AND questioner IS NOT NULL AND answerer <> questioner)")

@@ -191,7 +191,7 @@ def forest_fold_scores(df: DataFrame) -> list[tuple]:
     One forest of the largest tree count is fit per (fold, depth); its first 40, 80, 120 and 160 trees are
     scored as the smaller forests.  The fit time of a smaller forest is its share of the trees' fit time.
     """
-    from quarry.ml.models import forest, prefix_forest_votes, run_parallel, timed
+    from quarry.ml.models import forest, prefix_forest_accuracy, run_parallel, timed
     train = _train(df)
     biggest = max(GRID_TREES)
 
@@ -200,10 +200,8 @@ def forest_fold_scores(df: DataFrame) -> list[tuple]:
             fit_rows = train.where(F.col("fold") != f)
             held = train.where(F.col("fold") == f)
             model, seconds = timed(lambda: forest(biggest, depth, LABEL, FOREST_SEED + f).fit(fit_rows))
-            votes = prefix_forest_votes(model, held.select(LABEL, "features"), GRID_TREES)
-            accs = votes.agg(*[F.avg((F.col(f"pred_{k}") == F.col(LABEL)).cast("double")).alias(str(k))
-                               for k in GRID_TREES]).first()
-            return [("forest", f"max_depth={depth},trees={k}", depth, k, None, None, f, float(accs[str(k)]),
+            accs = prefix_forest_accuracy(model, held.select(LABEL, "features"), LABEL, GRID_TREES)
+            return [("forest", f"max_depth={depth},trees={k}", depth, k, None, None, f, accs[k],
                      seconds * k / biggest) for k in GRID_TREES]
         return run
     return run_parallel([task(f, d) for f in range(GRID_FOLDS) for d in GRID_DEPTHS])
