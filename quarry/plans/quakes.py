@@ -75,10 +75,16 @@ def latest_region(ev: DataFrame) -> DataFrame:
 
 
 def quake_state_log_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per province: events, the base-3 colour bucket of the count, and the region from the lookup."""
+    """Per province: events, the base-3 colour bucket of the count, and the region from the lookup.
+
+    The count and the latest-region lookup come out of one aggregate over the de-duplicated events; rows
+    without a region carry a NULL ordering key, which ``max_by`` skips.
+    """
     ev = events(spark, data_dir)
-    counts = count_rows(ev, ["state"], "events")
-    out = counts.join(latest_region(ev), "state", "left")
+    r = F.trim("region")
+    out = ev.groupBy("state").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.max_by(r, F.when(r.isNotNull(), F.struct(F.col("ts"), r))).alias("region"))
     return out.select("state", "region", "events", log_bucket(F.col("events"), 3).alias("bucket"))
 
 

@@ -188,23 +188,37 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_fold_scores(df: DataFrame) -> list[tuple]:
     """``(search, setting, max_depth, trees, kernel, c, fold, accuracy, fit_seconds)`` for the forest grid.
 
-    One forest of the largest tree count is fit per (fold, depth); its first 40, 80, 120 and 160 trees are
-    scored as the smaller forests.  The fit time of a smaller forest is its share of the trees' fit time.
+    Per (fold, tree count) the forest is fit at the deepest grid depth first.  Tree growth is deterministic for
+    a fixed seed, and a depth limit above the deepest level any tree reached never comes into play, so that
+    fit is exactly the model of every such limit; only limits at or below the reached depth are fit again.
     """
-    from quarry.ml.models import forest, prefix_forest_accuracy, run_parallel, timed
+    from quarry.ml.models import forest, run_parallel, timed
     train = _train(df)
-    biggest = max(GRID_TREES)
+    deepest = max(GRID_DEPTHS)
 
-    def task(f: int, depth: int):
+    def accuracy(model, held: DataFrame) -> float:
+        scored = model.transform(held)
+        return float(scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0])
+
+    def task(f: int, trees: int):
         def run():
             fit_rows = train.where(F.col("fold") != f)
             held = train.where(F.col("fold") == f)
-            model, seconds = timed(lambda: forest(biggest, depth, LABEL, FOREST_SEED + f).fit(fit_rows))
-            accs = prefix_forest_accuracy(model, held.select(LABEL, "features"), LABEL, GRID_TREES)
-            return [("forest", f"max_depth={depth},trees={k}", depth, k, None, None, f, accs[k],
-                     seconds * k / biggest) for k in GRID_TREES]
+            seed = FOREST_SEED + f
+            model, seconds = timed(lambda: forest(trees, deepest, LABEL, seed).fit(fit_rows))
+            reached = max(t.depth for t in model.trees)
+            full = accuracy(model, held)
+            out = []
+            for depth in GRID_DEPTHS:
+                if depth > reached or depth == deepest:
+                    acc, secs = full, seconds
+                else:
+                    m, secs = timed(lambda: forest(trees, depth, LABEL, seed).fit(fit_rows))
+                    acc = accuracy(m, held)
+                out.append(("forest", f"max_depth={depth},trees={trees}", depth, trees, None, None, f, acc, secs))
+            return out
         return run
-    return run_parallel([task(f, d) for f in range(GRID_FOLDS) for d in GRID_DEPTHS])
+    return run_parallel([task(f, k) for f in range(GRID_FOLDS) for k in GRID_TREES])
 
 
 SCORE_SCHEMA = ("search string, setting string, max_depth int, trees int, kernel string, c double, fold int, "
@@ -360,8 +374,8 @@ h AS (SELECT feature, threshold, left_side, SUM(n) AS total,
       FROM (SELECT *, SUM(n) OVER (PARTITION BY feature, left_side) AS tot FROM s) GROUP BY ALL),
 root AS (SELECT -SUM((n / total) * log2(n / total)) AS h, MAX(total) AS total
          FROM (SELECT y, COUNT(*) AS n, SUM(COUNT(*)) OVER () AS total FROM t GROUP BY y)),
-g AS (SELECT feature, threshold, COALESCE(SUM(total) FILTER (WHERE left_side), 0)::BIGINT AS n_left,
-             round(root.h - SUM(total * e) / root.total, 9) AS gain
+g AS (SELECT feature, threshold, COALESCE(SUM(h.total) FILTER (WHERE left_side), 0)::BIGINT AS n_left,
+             round(root.h - SUM(h.total * e) / root.total, 9) AS gain
       FROM h, root GROUP BY feature, threshold, root.h, root.total)
 SELECT feature, threshold, n_left, gain,
        feature = (SELECT feature FROM g ORDER BY gain DESC, feature LIMIT 1) AS best
