@@ -105,15 +105,15 @@ def pagerank_steps(edges: DataFrame, iterations: int, damping: float = 0.85,
         base = vertices.select("id", F.lit(1.0 / n).alias("t"))
     else:
         base = vertices.join(teleport, "id", "left").select("id", F.coalesce("t", F.lit(0.0)).alias("t"))
-    base = cut_lineage(base.repartition("id"))
+    # The teleport term enters each step as one more contribution per vertex, so a step is one join of the
+    # scores to the links and one grouped sum (map-side partial sums, then a single shuffle by vertex).
+    base = cut_lineage(base.select("id", ((1 - damping) * F.col("t")).alias("c")))
     ranks = cut_lineage(vertices.select("id", F.lit(1.0 / n).alias("score")))
     try:
         for step in range(1, iterations + 1):
-            contrib = (links.join(ranks.withColumnRenamed("id", "src"), "src")
-                       .groupBy(F.col("dst").alias("id"))
-                       .agg(F.sum(F.col("share") * F.col("score")).alias("c")))
-            nxt = base.join(contrib, "id", "left").select(
-                "id", ((1 - damping) * F.col("t") + damping * F.coalesce("c", F.lit(0.0))).alias("score"))
+            flow = (links.join(ranks.withColumnRenamed("id", "src"), "src")
+                    .select(F.col("dst").alias("id"), (damping * F.col("share") * F.col("score")).alias("c")))
+            nxt = base.unionByName(flow).groupBy("id").agg(F.sum("c").alias("score"))
             ranks = cut_lineage(nxt)
             yield PageRankStep(step, ranks)
     finally:
@@ -154,9 +154,13 @@ def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int
         d = 0
         while True:
             d += 1
-            reached = cur.join(adj, cur["node"] == adj["u"]).select("src", F.col("v").alias("node")).distinct()
-            nxt = cut_lineage(reached.join(cur, ["src", "node"], "left_anti")
-                              .join(prev, ["src", "node"], "left_anti"))
+            reached = cur.join(adj, cur["node"] == adj["u"]).select("src", F.col("v").alias("node"),
+                                                                   F.lit(0).alias("seen"))
+            # One grouped pass replaces distinct plus two anti-joins: a pair is new when no copy of it comes
+            # from the last two frontiers (tag 1).
+            known = cur.unionByName(prev).select("src", "node", F.lit(1).alias("seen"))
+            tagged = reached.unionByName(known).groupBy("src", "node").agg(F.max("seen").alias("seen"))
+            nxt = cut_lineage(tagged.where(F.col("seen") == 0).select("src", "node"))
             n = nxt.count()
             if n == 0:
                 return levels

@@ -47,11 +47,10 @@ def top_rated_groups(reviews: DataFrame, k: int = 15) -> DataFrame:
 
 def top_rated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 categories with the best mean rating over qualifying reviews, also stored as TSV in rank order."""
-    result = top_rated_groups(read_table(spark, data_dir, "product_reviews"))
-    stored = write_table(result, output_path(spark, "top_rated_categories"))
-    write_delimited(stored.orderBy(F.desc("avg_rating"), F.asc("product_category")),
+    result = top_rated_groups(read_table(spark, data_dir, "product_reviews")).persist()
+    write_delimited(result.orderBy(F.desc("avg_rating"), F.asc("product_category")),
                     output_path(spark, "top_rated_categories_tsv"), sep="\t", single_file=True)
-    return stored.orderBy(F.desc("avg_rating"), F.asc("product_category"))
+    return result
 
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
