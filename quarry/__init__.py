@@ -11,3 +11,11 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (grouped pandas functions, pandas UDFs) travel with their code, so
+# executors do not need this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
