@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.checkpoint import cut_lineage
+from quarry.operators.skew import hot_keys, replicate_small, salt_big
 
 
 def drop_self_loops(edges: DataFrame) -> DataFrame:
@@ -95,9 +96,10 @@ def pagerank_steps(edges: DataFrame, iterations: int, damping: float = 0.85,
     e = edges.select("src", "dst")
     pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("od"))
-    links = (pairs.join(outdeg, "src")
-             .select("src", "dst", (F.col("m") / F.col("od")).alias("share"))
-             .repartition("src")
+    shares = pairs.join(outdeg, "src").select("src", "dst", (F.col("m") / F.col("od")).alias("share"))
+    # A source with a huge out-degree is spread over salt buckets; its score is repeated per bucket.
+    hot = cut_lineage(hot_keys(shares, "src"))
+    links = (salt_big(shares, "src", "dst", hot).repartition("src", "salt")
              .persist(StorageLevel.MEMORY_AND_DISK))
     vertices = vertices_from_edges(e)
     n = vertices.count()
@@ -111,7 +113,8 @@ def pagerank_steps(edges: DataFrame, iterations: int, damping: float = 0.85,
     ranks = cut_lineage(vertices.select("id", F.lit(1.0 / n).alias("score")))
     try:
         for step in range(1, iterations + 1):
-            flow = (links.join(ranks.withColumnRenamed("id", "src"), "src")
+            scores = replicate_small(ranks.withColumnRenamed("id", "src"), "src", hot)
+            flow = (links.join(scores, ["src", "salt"])
                     .select(F.col("dst").alias("id"), (damping * F.col("share") * F.col("score")).alias("c")))
             nxt = base.unionByName(flow).groupBy("id").agg(F.sum("c").alias("score"))
             ranks = cut_lineage(nxt)
@@ -146,7 +149,10 @@ def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int
     visited set.  Each level is checkpointed.  The returned list has one entry per level (the eccentricity
     bound), which is all that reaches the driver.
     """
-    adj = adjacency.select("u", "v").repartition("u").persist(StorageLevel.MEMORY_AND_DISK)
+    base = adjacency.select("u", "v")
+    # A hub's adjacency list is spread over salt buckets; frontier pairs at a hub are repeated per bucket.
+    hot = cut_lineage(hot_keys(base, "u"))
+    adj = salt_big(base, "u", "v", hot).repartition("u", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cur = cut_lineage(sources.select(F.col("id").alias("src"), F.col("id").alias("node")).distinct())
         prev = cur.limit(0)
@@ -154,8 +160,9 @@ def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int
         d = 0
         while True:
             d += 1
-            reached = cur.join(adj, cur["node"] == adj["u"]).select("src", F.col("v").alias("node"),
-                                                                   F.lit(0).alias("seen"))
+            front = replicate_small(cur.withColumnRenamed("node", "u"), "u", hot)
+            reached = front.join(adj, ["u", "salt"]).select("src", F.col("v").alias("node"),
+                                                            F.lit(0).alias("seen"))
             # One grouped pass replaces distinct plus two anti-joins: a pair is new when no copy of it comes
             # from the last two frontiers (tag 1).
             known = cur.unionByName(prev).select("src", "node", F.lit(1).alias("seen"))

@@ -186,3 +186,27 @@ def test_forest_quality_and_importances(spark, sf_dir):
 def test_linear_svm_accuracy(spark, sf_dir):
     acc = {r.side: r.accuracy for r in tr.linear_svm(spark, sf_dir).collect()}
     assert acc["test"] >= 0.70
+
+
+def test_rbf_approximation_close_to_exact_kernel(spark, sf_dir):
+    rows = tr.normalized_features(spark, sf_dir).join(
+        tr.train_test_split(spark, sf_dir).select("sample_id", "side", "y"), "sample_id").collect()
+    x = np.array([r.features for r in rows])
+    y = np.array([r.y for r in rows])
+    side = np.array([r.side for r in rows])
+    xt, yt = x[side == "train"], np.where(y[side == "train"] == 1, 1.0, -1.0)
+
+    def kernel(a, b):
+        d2 = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T
+        return np.exp(-tr.RBF_GAMMA * d2)
+
+    # Exact kernel SVM by dual coordinate ascent; the intercept is absorbed as a constant kernel term.
+    q = (kernel(xt, xt) + 1.0) * yt[:, None] * yt[None, :]
+    alpha = np.zeros(len(yt))
+    for epoch in range(300):
+        for i in np.random.default_rng(epoch).permutation(len(yt)):
+            alpha[i] = min(max(alpha[i] - (q[i] @ alpha - 1.0) / q[i, i], 0.0), tr.SVM_C)
+    f = (kernel(x[side == "test"], xt) + 1.0) @ (alpha * yt)
+    exact = ((f > 0).astype(int) == y[side == "test"]).mean()
+    approx = {r.side: r.accuracy for r in tr.rbf_svm_approx(spark, sf_dir).collect()}["test"]
+    assert approx >= 0.75 or abs(approx - exact) <= 0.03
