@@ -54,4 +54,5 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Fa
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("sep", sep).option("header", header)
      .option("quote", "").option("escape", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
