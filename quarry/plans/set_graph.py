@@ -14,7 +14,7 @@ from quarry.functions.colors import hex_to_rgb
 from quarry.operators.graph import bfs_level_counts, path_statistics, undirected_adjacency
 from quarry.operators.relational import latest_by_key, top_n_per_group
 from quarry.plans.catalogue import select_large_sets
-from quarry.session import output_path
+from quarry.session import fresh_path, output_path
 from quarry.sources.graph_xml import write_graph_xml
 from quarry.sources.landed_json import flatten_results
 from quarry.sources.tables import read_table, write_table
@@ -67,7 +67,7 @@ def merge_pages(table: KeyedTable, pages: DataFrame) -> DataFrame:
 
 def inventory_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all landed pages into a fresh current-inventory table and return its lines."""
-    table = KeyedTable(spark, output_path(spark, "inventory_current"), PAGE_KEYS, ["fetched_at"])
+    table = KeyedTable(spark, fresh_path(spark, "inventory_current"), PAGE_KEYS, ["fetched_at"])
     return merge_pages(table, read_table(spark, data_dir, "set_inventory"))
 
 

@@ -14,7 +14,7 @@ from quarry.functions.scales import first_letter_upper
 from quarry.operators import graph as g
 from quarry.plans.interactions import interaction_edges
 from quarry.plans.reviews import is_qualifying
-from quarry.session import output_path
+from quarry.session import fresh_path
 from quarry.sources.tables import read_table, table_path
 from quarry.streaming.jobs import BATCH, read_stream, run_available
 from quarry.streaming.tables import KeyedTable
@@ -42,8 +42,8 @@ def monthly_interaction_counts(spark: SparkSession, source: str, table_dir: str,
 
 def qa_monthly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_interaction_counts(spark, table_path(data_dir, "qa_interactions"),
-                                      output_path(spark, "qa_monthly_stream"),
-                                      output_path(spark, "qa_monthly_stream_checkpoint"))
+                                      fresh_path(spark, "qa_monthly_stream"),
+                                      fresh_path(spark, "qa_monthly_stream_checkpoint"))
 
 
 # --------------------------------------------------------------------------------------------- user degrees
@@ -64,8 +64,8 @@ def running_degrees(spark: SparkSession, source: str, table_dir: str, checkpoint
 
 
 def qa_degree_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_degrees(spark, table_path(data_dir, "qa_interactions"), output_path(spark, "qa_degree_stream"),
-                           output_path(spark, "qa_degree_stream_checkpoint"))
+    return running_degrees(spark, table_path(data_dir, "qa_interactions"), fresh_path(spark, "qa_degree_stream"),
+                           fresh_path(spark, "qa_degree_stream_checkpoint"))
 
 
 # --------------------------------------------------------------------------------------------- quake days
@@ -88,8 +88,8 @@ def daily_region_counts(spark: SparkSession, source: str, table_dir: str, checkp
 
 
 def quake_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_region_counts(spark, table_path(data_dir, "quake_events"), output_path(spark, "quake_daily"),
-                               output_path(spark, "quake_daily_checkpoint"))
+    return daily_region_counts(spark, table_path(data_dir, "quake_events"), fresh_path(spark, "quake_daily"),
+                               fresh_path(spark, "quake_daily_checkpoint"))
 
 
 # --------------------------------------------------------------------------------------------- ratings
@@ -109,8 +109,8 @@ def category_ratings(spark: SparkSession, source: str, table_dir: str, checkpoin
 
 
 def category_rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_ratings(spark, table_path(data_dir, "product_reviews"), output_path(spark, "category_ratings"),
-                            output_path(spark, "category_ratings_checkpoint"))
+    return category_ratings(spark, table_path(data_dir, "product_reviews"), fresh_path(spark, "category_ratings"),
+                            fresh_path(spark, "category_ratings_checkpoint"))
 
 
 # --------------------------------------------------------------------------------------------- best edges
@@ -132,8 +132,8 @@ def incremental_heaviest_edges(spark: SparkSession, source: str, table_dir: str,
 
 def heaviest_edge_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_heaviest_edges(spark, table_path(data_dir, "graph_edges"),
-                                      output_path(spark, "heaviest_edges"),
-                                      output_path(spark, "heaviest_edges_checkpoint"))
+                                      fresh_path(spark, "heaviest_edges"),
+                                      fresh_path(spark, "heaviest_edges_checkpoint"))
 
 
 # --------------------------------------------------------------------------------------------- catalogue merge
@@ -149,7 +149,7 @@ def merge_events(table: KeyedTable, arriving: DataFrame) -> DataFrame:
 
 def quake_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed events into a fresh catalogue table (all columns kept) and return its key columns."""
-    table = KeyedTable(spark, output_path(spark, "quake_catalogue"), ["event_id"], [])
+    table = KeyedTable(spark, fresh_path(spark, "quake_catalogue"), ["event_id"], [])
     return merge_events(table, read_table(spark, data_dir, "quake_events")).select(*EVENT_COLUMNS)
 
 

@@ -64,9 +64,15 @@ def _is_generated(path: str) -> bool:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """A folder for table ``name`` that belongs to this process's run only."""
+    """A new folder for table ``name``, unique to this call: a result still being read is never overwritten,
+    and appending jobs (merge tables, stream checkpoints) start empty."""
     root = shared_dir(spark)
-    return f"{root.rstrip('/')}/quarry-{_RUN_ID}/{name}"
+    return f"{root.rstrip('/')}/quarry-{_RUN_ID}/{name}/{uuid.uuid4().hex[:12]}"
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """Alias of :func:`output_path` for folders that a job appends to."""
+    return output_path(spark, name)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
