@@ -79,3 +79,24 @@ def ngram_fingerprint(col: Column, n: int = 2) -> Column:
     grams = F.transform(F.sequence(F.lit(1), F.char_length(clean) - (n - 1)), lambda i: F.substring(clean, i, n))
     key = F.array_join(F.array_sort(F.array_distinct(grams)), "")
     return F.when(F.char_length(clean) < n, clean).otherwise(key)
+
+
+def composite_key(cols: Sequence[Column], sep: str = "|") -> Column:
+    """Join fields into one key text (NULL fields are skipped by ``concat_ws``)."""
+    return F.concat_ws(sep, *cols)
+
+
+def split_key(key: Column, sep: str = "|") -> Column:
+    """The fields of a composite key as an array."""
+    import re
+    return F.split(key, re.escape(sep))
+
+
+def format_fixed(x: Column, digits: int = 2) -> Column:
+    """Fixed-point text rounded half up (``12.5`` -> ``'12.50'``), exact for decimals and integers."""
+    return F.round(x.cast("decimal(38,10)"), digits).cast(f"decimal(38,{digits})").cast("string")
+
+
+def fill_missing(col: Column, default) -> Column:
+    """Replace NULL by a constant."""
+    return F.coalesce(col, F.lit(default))

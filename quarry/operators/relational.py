@@ -82,9 +82,43 @@ def share_of_total(counts: DataFrame, count_col: str, min_pct: int) -> DataFrame
     """
     total = counts.agg(F.sum(count_col).alias("total"))
     n = F.col(count_col)
-    pct = F.round(n.cast("decimal(38,0)") * 100 / F.col("total").cast("decimal(38,0)"), 2)
+    from quarry.functions.text import format_fixed
+    pct = n.cast("decimal(38,0)") * 100 / F.col("total").cast("decimal(38,0)")
     return (
         counts.crossJoin(F.broadcast(total))
         .where((F.col("total") > 0) & (n * 100 >= F.col("total") * min_pct))
-        .withColumn("percentage", pct.cast("decimal(38,2)").cast("string"))
+        .withColumn("percentage", format_fixed(pct, 2))
     )
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str, order: str, value: str) -> DataFrame:
+    """Attach ``value`` from ``lookup`` by key, keeping rows without a match; the last duplicate key wins.
+
+    "Last" is the greatest ``order`` (then the greatest value); the lookup is reduced to one row per key with a
+    partial ``max_by`` before the left join.
+    """
+    one = lookup.where(F.col(value).isNotNull()).groupBy(on).agg(
+        F.max_by(F.col(value), F.struct(F.col(order), F.col(value))).alias(value))
+    return df.join(one, on, "left")
+
+
+def column_extents(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(measure, min_value, max_value)`` per column as doubles, plus ``all`` with the extremes across them."""
+    aggs = []
+    for c in columns:
+        aggs += [F.min(F.col(c).cast("double")).alias(f"{c}__min"), F.max(F.col(c).cast("double")).alias(f"{c}__max")]
+    one = df.agg(*aggs)
+    rows = [F.struct(F.lit(c).alias("measure"), F.col(f"{c}__min").alias("min_value"),
+                     F.col(f"{c}__max").alias("max_value")) for c in columns]
+    rows.append(F.struct(F.lit("all").alias("measure"),
+                         F.least(*[F.col(f"{c}__min") for c in columns]).alias("min_value"),
+                         F.greatest(*[F.col(f"{c}__max") for c in columns]).alias("max_value")))
+    return one.select(F.inline(F.array(*rows)))
+
+
+def conditional_share(df: DataFrame, by: Sequence[str], value: str, part: Column, whole: Column,
+                      name: str = "share") -> DataFrame:
+    """Per group, ``100 * sum(value where part) / sum(value where whole)``; NULL when the total is 0 or absent."""
+    num = F.coalesce(F.sum(F.when(part, F.col(value))), F.lit(0))
+    den = F.sum(F.when(whole, F.col(value)))
+    return df.groupBy(*by).agg(F.when(den > 0, F.lit(100.0) * num / den).alias(name))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scales import (first_letter_upper, linear_position, log_bucket, log_position,
                                      min_max_scale, sqrt_position, threshold_bucket)
-from quarry.operators.relational import count_rows
+from quarry.operators.relational import column_extents, conditional_share, count_rows
+from quarry.operators.reshape import pivot_with_total, unpivot_series
 from quarry.sources.tables import read_table
 
 BAND_COLUMNS = ("band_8_plus", "band_7", "band_6", "band_5")
@@ -43,7 +44,7 @@ def quake_yearly_band_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_long(wide: DataFrame, columns=SERIES_COLUMNS) -> DataFrame:
-    return wide.unpivot(["year"], list(columns), "series", "value")
+    return unpivot_series(wide, ["year"], columns)
 
 
 def quake_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +56,7 @@ def quake_state_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per province and region, one column per year 2010-2015, and their total."""
     ev = events(spark, data_dir).select(
         "state", first_letter_upper(F.col("region")).alias("region"), F.year("ts").alias("year"))
-    per_year = [F.count_if(F.col("year") == y).alias(f"y{y}") for y in PIVOT_YEARS]
-    wide = ev.groupBy("state", "region").agg(*per_year)
-    total = sum((F.col(f"y{y}") for y in PIVOT_YEARS[1:]), F.col(f"y{PIVOT_YEARS[0]}"))
-    return wide.withColumn("total", total)
+    return pivot_with_total(ev, ["state", "region"], "year", PIVOT_YEARS, prefix="y")
 
 
 def quake_heatmap_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,28 +113,14 @@ def quake_series_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quake_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum and maximum of magnitude, depth and deaths, plus the extremes across the three."""
-    ev = events(spark, data_dir)
-    measures = ("magnitude", "depth_km", "deaths")
-    aggs = []
-    for m in measures:
-        aggs += [F.min(F.col(m).cast("double")).alias(f"{m}_min"), F.max(F.col(m).cast("double")).alias(f"{m}_max")]
-    one = ev.agg(*aggs)
-    rows = [F.struct(F.lit(m).alias("measure"), F.col(f"{m}_min").alias("min_value"),
-                     F.col(f"{m}_max").alias("max_value")) for m in measures]
-    rows.append(F.struct(F.lit("all").alias("measure"),
-                         F.least(*[F.col(f"{m}_min") for m in measures]).alias("min_value"),
-                         F.greatest(*[F.col(f"{m}_max") for m in measures]).alias("max_value")))
-    return one.select(F.inline(F.array(*rows)))
+    return column_extents(events(spark, data_dir), ["magnitude", "depth_km", "deaths"])
 
 
 def quake_death_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the percentage of reported deaths caused by events of magnitude 7 or more."""
-    ev = events(spark, data_dir)
-    m, d = F.col("magnitude"), F.col("deaths")
-    part = F.coalesce(F.sum(F.when(m >= 7.0, d)), F.lit(0))
-    whole = F.sum(F.when(m.isNotNull(), d))
-    return ev.groupBy(F.year("ts").alias("year")).agg(
-        F.when(whole > 0, F.lit(100.0) * part / whole).alias("share"))
+    ev = events(spark, data_dir).withColumn("year", F.year("ts"))
+    m = F.col("magnitude")
+    return conditional_share(ev, ["year"], "deaths", m >= 7.0, m.isNotNull())
 
 
 # Reference SQL (DuckDB) for the quake jobs.

@@ -16,3 +16,8 @@ def flatten_results(pages: DataFrame, keys: Sequence[str], array: str = "results
     """
     return pages.select(*keys, F.posexplode(array).alias(position, "_item")) \
         .withColumn(position, F.col(position).cast("int"))
+
+
+def parse_json_pages(raw: DataFrame, text_col: str, schema: str) -> DataFrame:
+    """Parse landed JSON response text with a declared schema (malformed text gives NULL fields)."""
+    return raw.withColumn("page", F.from_json(F.col(text_col), schema, {"mode": "PERMISSIVE"}))
