@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.checkpoint import cut_lineage
-from quarry.operators.skew import hot_keys, replicate_small, salt_big
+from quarry.operators.skew import hot_keys_or_none, replicate_small, salt_big
 
 
 def drop_self_loops(edges: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def pagerank_steps(edges: DataFrame, iterations: int, damping: float = 0.85,
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("od"))
     shares = pairs.join(outdeg, "src").select("src", "dst", (F.col("m") / F.col("od")).alias("share"))
     # A source with a huge out-degree is spread over salt buckets; its score is repeated per bucket.
-    hot = cut_lineage(hot_keys(shares, "src"))
+    hot = hot_keys_or_none(shares, "src")
     links = (salt_big(shares, "src", "dst", hot).repartition("src", "salt")
              .persist(StorageLevel.MEMORY_AND_DISK))
     vertices = vertices_from_edges(e)
@@ -151,7 +151,7 @@ def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int
     """
     base = adjacency.select("u", "v")
     # A hub's adjacency list is spread over salt buckets; frontier pairs at a hub are repeated per bucket.
-    hot = cut_lineage(hot_keys(base, "u"))
+    hot = hot_keys_or_none(base, "u")
     adj = salt_big(base, "u", "v", hot).repartition("u", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cur = cut_lineage(sources.select(F.col("id").alias("src"), F.col("id").alias("node")).distinct())

@@ -26,15 +26,26 @@ def hot_keys(big: DataFrame, key: str, share: float = DEFAULT_SHARE, min_rows: i
     return hot.select(key, F.least(F.ceil(F.col("_n") / limit), F.lit(max_salt)).cast("int").alias("salts"))
 
 
-def salt_big(big: DataFrame, key: str, spread: str, hot: DataFrame) -> DataFrame:
+def hot_keys_or_none(big: DataFrame, key: str, **kw) -> DataFrame | None:
+    """The materialised hot-key table, or None when no key is hot (then joins need no salt at all)."""
+    from quarry.operators.checkpoint import cut_lineage
+    hot = cut_lineage(hot_keys(big, key, **kw))
+    return None if hot.isEmpty() else hot
+
+
+def salt_big(big: DataFrame, key: str, spread: str, hot: DataFrame | None) -> DataFrame:
     """Add ``salt``: a bucket from ``hash(spread)`` for hot keys, 0 otherwise."""
+    if hot is None:
+        return big.withColumn("salt", F.lit(0))
     j = big.join(F.broadcast(hot), key, "left")
     salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(F.col(spread)), F.col("salts")))
     return j.withColumn("salt", salt.cast("int")).drop("salts")
 
 
-def replicate_small(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def replicate_small(small: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
     """Repeat each row of a hot key once per salt bucket (``salt`` 0 .. salts - 1); others get salt 0."""
+    if hot is None:
+        return small.withColumn("salt", F.lit(0))
     j = small.join(F.broadcast(hot), key, "left")
     n = F.coalesce(F.col("salts"), F.lit(1))
     return j.withColumn("salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("salts")

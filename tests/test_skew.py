@@ -17,7 +17,10 @@ def test_salting_keeps_join_results(spark):
     assert salted.where(F.col("k") == 7).select("salt").distinct().count() == 9
 
 
-def test_pagerank_and_bfs_with_a_hub(spark):
+def test_pagerank_and_bfs_with_a_hub(spark, monkeypatch):
+    from quarry.operators import skew
+    monkeypatch.setattr(skew, "DEFAULT_MIN_ROWS", 10)
+    monkeypatch.setattr(skew.hot_keys, "__defaults__", (0.1, 10, 64))
     # star around node 0 plus a chain, with the hub holding most edges
     edges = [(0, i) for i in range(1, 300)] + [(i, 0) for i in range(1, 300)] + [(300, 301), (301, 302)]
     e = spark.createDataFrame(edges, "src long, dst long")
@@ -35,5 +38,6 @@ def test_pagerank_and_bfs_with_a_hub(spark):
             nxt[d_] += 0.85 * r[s_] / out[s_]
         r = nxt
     assert all(abs(ranks[v] - r[v]) < 1e-12 for v in r)
+    assert skew.hot_keys_or_none(e.select("src"), "src") is not None
     levels = g.bfs_level_counts(g.undirected_adjacency(e), spark.createDataFrame([(0,), (300,)], "id long"))
     assert levels == [(1, 299 + 1), (2, 1)]
