@@ -7,11 +7,16 @@ Spark aggregations; the other models are MLlib estimators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.ml import median_tree as mt
-from quarry.ml.split import FEATURES, ID, LABEL, bootstrap_weights, side, training_rows
+from quarry.ml.models import (assemble, forest, importances, least_squares, random_fourier_features,
+                               regression_errors, rff_column, run_parallel, side_accuracy, svm,
+                               threshold_classifier, timed)
+from quarry.ml.models import pca_summary as summary
+from quarry.ml.split import FEATURES, ID, LABEL, bootstrap_weights, fold, random_fold, side, training_rows
 from quarry.ml.stats import feature_medians, label_entropy as entropy_of
 from quarry.session import output_path
 from quarry.sources.tables import read_table, write_table
@@ -140,20 +145,15 @@ TARGET = "amount"
 
 def assembled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with side, fold and the feature vector, persisted for repeated fits."""
-    from quarry.ml.models import assemble
-    from quarry.ml.split import random_fold
     rows = with_side(training(spark, data_dir)).withColumn("fold", random_fold(F.col(ID), GRID_FOLDS, FOLD_SEED))
     return assemble(rows, FEATURES).select(ID, "side", "fold", LABEL, TARGET, "features").persist()
 
 
 def normalized(df: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import array_to_vector, vector_to_array
     return df.withColumn("features", array_to_vector(normalize_rows(vector_to_array(F.col("features")))))
 
 
 def with_rff(df: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
-    from quarry.ml.models import random_fourier_features, rff_column
     w, b = random_fourier_features(RBF_GAMMA, RBF_DIMS, len(FEATURES), RBF_SEED)
     return df.withColumn("features", rff_column(vector_to_array(F.col("features")), w, b))
 
@@ -164,24 +164,20 @@ def _train(df: DataFrame) -> DataFrame:
 
 def linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on the train side, thresholded at 0.5: accuracy per side."""
-    from quarry.ml.models import side_accuracy, threshold_classifier
     return side_accuracy(threshold_classifier(assembled(spark, data_dir), LABEL), LABEL)
 
 
 def fitted_forest(df: DataFrame):
-    from quarry.ml.models import forest
     return forest(FOREST_TREES, FOREST_MAX_DEPTH, LABEL, FOREST_SEED).fit(_train(df))
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 10-tree forest fit on the train side: accuracy on both sides."""
-    from quarry.ml.models import side_accuracy
     df = assembled(spark, data_dir)
     return side_accuracy(fitted_forest(df).transform(df), LABEL)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    from quarry.ml.models import importances
     return importances(fitted_forest(assembled(spark, data_dir)), FEATURES, spark)
 
 
@@ -192,7 +188,6 @@ def forest_fold_scores(df: DataFrame) -> list[tuple]:
     a fixed seed, and a depth limit above the deepest level any tree reached never comes into play, so that
     fit is exactly the model of every such limit; only limits at or below the reached depth are fit again.
     """
-    from quarry.ml.models import forest, run_parallel, timed
     train = _train(df)
     deepest = max(GRID_DEPTHS)
 
@@ -227,7 +222,6 @@ SCORE_SCHEMA = ("search string, setting string, max_depth int, trees int, kernel
 
 def ranked_settings(scores: DataFrame, keys: list[str]) -> DataFrame:
     """Mean fold accuracy and fit time per setting, ranked (1 = best; ties keep grid order)."""
-    from pyspark.sql import Window
     per = scores.groupBy("search", "setting", *keys).agg(
         F.avg("accuracy").alias("mean_accuracy"), F.avg("fit_seconds").alias("mean_fit_seconds"))
     w = Window.partitionBy("search").orderBy(F.desc("mean_accuracy"), *[F.asc(k) for k in keys])
@@ -236,7 +230,6 @@ def ranked_settings(scores: DataFrame, keys: list[str]) -> DataFrame:
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-fold search over depth 17-25 and 40-160 trees; the best setting is refit on all train rows."""
-    from quarry.ml.models import forest, side_accuracy
     df = assembled(spark, data_dir)
     scores = spark.createDataFrame(forest_fold_scores(df), SCORE_SCHEMA)
     ranked = ranked_settings(scores, ["max_depth", "trees"]).cache()
@@ -251,7 +244,6 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_fold_scores(df: DataFrame) -> list[tuple]:
     """Fold accuracies of the linear and approximate-RBF classifiers for every C of the grid."""
-    from quarry.ml.models import run_parallel, svm, timed
     base = normalized(_train(df))
     inputs = {"linear": base.persist(), "rbf": with_rff(base).persist()}
     n_fit = {k: v.count() * (GRID_FOLDS - 1) // GRID_FOLDS for k, v in inputs.items()}
@@ -284,7 +276,6 @@ def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _svm_sides(df: DataFrame) -> DataFrame:
-    from quarry.ml.models import side_accuracy, svm
     train = _train(df)
     model = svm(SVM_C, train.count(), LABEL).fit(train)
     return side_accuracy(model.transform(df), LABEL)
@@ -302,14 +293,12 @@ def rbf_svm_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal components of the unscaled train-side features."""
-    from quarry.ml.models import pca_summary as summary
     pdf = summary(_train(assembled(spark, data_dir)), "features", PCA_COMPONENTS)
     return spark.createDataFrame(pdf, "component int, variance_ratio double, singular_value double")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of amount on the features (train side), scored on the test side."""
-    from quarry.ml.models import least_squares, regression_errors
     df = assembled(spark, data_dir)
     model = least_squares(_train(df), TARGET).fit(_train(df))
     scored = model.transform(df.where(F.col("side") == "test"))
@@ -318,8 +307,6 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold held-out RMSE and R squared of the least-squares model of amount."""
-    from quarry.ml.models import least_squares, regression_errors, run_parallel
-    from quarry.ml.split import fold
     df = assembled(spark, data_dir).withColumn("rfold", fold(F.col(ID), REGRESSION_FOLDS, 0) + 1)
 
     def task(f: int):
