@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.checkpoint import cut_lineage
 from quarry.operators.relational import count_rows, ranked, running_total, share_of_total, top_k
 from quarry.session import output_path
 from quarry.sources.tables import read_table, register_tables, row_and_null_key_counts, write_table
@@ -109,6 +110,37 @@ def large_set_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_large_sets(read_table(spark, data_dir, "toy_sets")).orderBy("rank")
 
 
+def ancestor_pairs(themes: DataFrame) -> DataFrame:
+    """``(id, ancestor, depth)`` for every theme and each of its ancestors, itself included (distance 0).
+
+    The closure grows one parent step per pass until no pair is new; each pass is checkpointed, and the number
+    of passes is the height of the hierarchy.  A cycle in the parent links stops once its pairs repeat.
+    """
+    links = themes.where(F.col("parent_id").isNotNull()).select(F.col("id").alias("a"), F.col("parent_id").alias("p"))
+    closure = cut_lineage(themes.select("id", F.col("id").alias("ancestor"), F.lit(0).alias("depth")))
+    frontier = closure
+    while True:
+        step = frontier.join(links, frontier["ancestor"] == links["a"]) \
+            .select("id", F.col("p").alias("ancestor"), (F.col("depth") + 1).alias("depth"))
+        new = cut_lineage(step.join(closure, ["id", "ancestor"], "left_anti"))
+        if new.isEmpty():
+            return closure
+        closure = cut_lineage(closure.unionByName(new))
+        frontier = new
+
+
+def theme_rollup_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per theme: sets attached directly and sets attached to it or any descendant, for themes with sets."""
+    themes = read_table(spark, data_dir, "themes")
+    direct = sets_per_theme(read_table(spark, data_dir, "toy_sets")).withColumnRenamed("theme_id", "id")
+    up = ancestor_pairs(themes).join(direct, "id")
+    total = up.groupBy(F.col("ancestor").alias("theme_id")).agg(F.sum("num_sets").alias("total_sets"))
+    names = themes.select(F.col("id").alias("theme_id"), F.col("name").alias("theme"))
+    own = direct.select(F.col("id").alias("theme_id"), F.col("num_sets").alias("direct_sets"))
+    return total.join(names, "theme_id").join(own, "theme_id", "left").select(
+        "theme_id", "theme", F.coalesce("direct_sets", F.lit(0)).alias("direct_sets"), "total_sets")
+
+
 # Reference SQL (DuckDB) for the catalogue jobs, over views named after the tables.
 CATALOGUE_COUNTS_SQL = """
 SELECT 'themes' AS table_name, COUNT(*) AS row_count, COUNT(*) FILTER (WHERE id IS NULL) AS null_keys FROM themes
@@ -163,6 +195,19 @@ FROM toy_sets s
 WHERE theme_id IS NULL OR NOT EXISTS (SELECT 1 FROM themes t WHERE t.id = s.theme_id)
 """
 
+THEME_ROLLUP_SET_COUNTS_SQL = """
+WITH RECURSIVE up(id, ancestor) AS (
+  SELECT id, id FROM themes
+  UNION
+  SELECT up.id, t.parent_id FROM up JOIN themes t ON up.ancestor = t.id WHERE t.parent_id IS NOT NULL),
+direct AS (SELECT theme_id, COUNT(*) AS n FROM toy_sets WHERE theme_id IS NOT NULL GROUP BY theme_id)
+SELECT up.ancestor AS theme_id, th.name AS theme, COALESCE(MAX(d2.n), 0) AS direct_sets, SUM(direct.n)::BIGINT AS total_sets
+FROM up JOIN direct ON direct.theme_id = up.id
+JOIN themes th ON th.id = up.ancestor
+LEFT JOIN direct d2 ON d2.theme_id = up.ancestor
+GROUP BY up.ancestor, th.name
+"""
+
 LARGE_SETS_SQL = """
 WITH kept AS (
   SELECT set_num, name, num_parts FROM toy_sets WHERE num_parts >= 1125

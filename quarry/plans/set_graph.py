@@ -84,6 +84,21 @@ def top_set_lines(sets: DataFrame, pages: DataFrame, n: int = TOP_LINES) -> Data
                       "quantity", F.concat_ws("|", "part_num", "rgb").alias("member_id"))
 
 
+def colour_usage(lines: DataFrame) -> DataFrame:
+    """Per colour: total quantity, inventory lines, distinct parts and distinct sets using it."""
+    with_colour = lines.where(F.col("rgb").isNotNull())
+    return with_colour.groupBy("rgb").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("part_num").alias("parts"),
+        F.countDistinct("set_num").alias("sets"))
+
+
+def part_colour_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each colour is used across the current inventory of every set (colours upper-cased)."""
+    return colour_usage(current_lines(latest_pages(read_table(spark, data_dir, "set_inventory"))))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sets = select_large_sets(read_table(spark, data_dir, "toy_sets"))
     return sets, top_set_lines(sets, read_table(spark, data_dir, "set_inventory"))
@@ -168,6 +183,12 @@ SELECT set_num, page, fetched_at, CAST(i - 1 AS INTEGER) AS line, results[i].qua
 FROM p, range(1, len(results) + 1) r(i)
 """
 
+PART_COLOUR_USAGE_SQL_TAIL = """
+SELECT rgb, COALESCE(SUM(quantity), 0)::BIGINT AS quantity, COUNT(*) AS lines, COUNT(DISTINCT part_num) AS parts,
+       COUNT(DISTINCT set_num) AS sets
+FROM l WHERE rgb IS NOT NULL GROUP BY rgb
+"""
+
 _CURRENT_PAGES = """
 (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY set_num, page ORDER BY fetched_at DESC) AS rn
                FROM set_inventory) WHERE rn = 1)
@@ -216,3 +237,5 @@ SELECT (SELECT COUNT(*) FROM v) AS nodes, (SELECT COUNT(*) FROM e) AS edges,
        CASE WHEN (SELECT COUNT(*) FROM v) > 0 THEN 2.0 * (SELECT COUNT(*) FROM e) / (SELECT COUNT(*) FROM v) END
          AS avg_degree
 """
+
+PART_COLOUR_USAGE_SQL = f"WITH l AS ({INVENTORY_CURRENT_SQL})" + PART_COLOUR_USAGE_SQL_TAIL

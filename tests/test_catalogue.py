@@ -42,3 +42,15 @@ def test_unknown_theme_reasons(spark):
     themes = spark.createDataFrame([(1, "x", None)], "id long, name string, parent_id long")
     got = sorted(cat.unknown_theme_sets(sets, themes).collect())
     assert [tuple(r) for r in got] == [("b", None, "missing"), ("c", 9000, "unknown")]
+
+
+def test_rollup_matches_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_matches_sql(cat.theme_rollup_set_counts(spark, d), d, cat.THEME_ROLLUP_SET_COUNTS_SQL)
+
+
+def test_rollup_on_a_small_hierarchy(spark):
+    themes = spark.createDataFrame([(1, "root", None), (2, "child", 1), (3, "grandchild", 2), (4, "other", None)],
+                                   "id long, name string, parent_id long")
+    pairs = sorted(tuple(r) for r in cat.ancestor_pairs(themes).collect())
+    assert pairs == [(1, 1, 0), (2, 1, 1), (2, 2, 0), (3, 1, 2), (3, 2, 1), (3, 3, 0), (4, 4, 0)]

@@ -69,3 +69,8 @@ def test_inventory_merge_replay_is_harmless(spark, sf_dir, scratch_dir):
     again = sg.merge_pages(table, pages.sample(0.5, seed=3)).collect()
     assert_rows_equal(again, first)
     assert_matches_sql(sg.current_lines(table.current()), sf_dir, sg.INVENTORY_CURRENT_SQL)
+
+
+def test_colour_usage_matches_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_matches_sql(sg.part_colour_usage(spark, d), d, sg.PART_COLOUR_USAGE_SQL)
