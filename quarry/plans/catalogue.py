@@ -141,7 +141,8 @@ def theme_rollup_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "theme_id", "theme", F.coalesce("direct_sets", F.lit(0)).alias("direct_sets"), "total_sets")
 
 
-# Reference SQL (DuckDB) for the catalogue jobs, over views named after the tables.
+# DuckDB SQL (over views named after the tables) stating what the catalogue jobs return; the tests compare
+# each job with it.
 CATALOGUE_COUNTS_SQL = """
 SELECT 'themes' AS table_name, COUNT(*) AS row_count, COUNT(*) FILTER (WHERE id IS NULL) AS null_keys FROM themes
 UNION ALL

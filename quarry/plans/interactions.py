@@ -143,7 +143,7 @@ def qa_graph_paths_sampled(spark: SparkSession, data_dir: str, sources: int = 64
     return spark.createDataFrame([stats], "sources bigint, diameter_lower int, avg_path double, exact boolean")
 
 
-# Reference SQL (DuckDB) for the interaction jobs.
+# DuckDB SQL stating what the interaction jobs return; the tests compare each job with it.
 _VALID = ("(SELECT questioner AS src, answerer AS dst, timestamp FROM qa_interactions "
           "WHERE answerer IS NOT NULL AND questioner IS NOT NULL AND answerer <> questioner)")
 

@@ -44,7 +44,7 @@ def part_proximity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# Reference SQL (DuckDB) for the search jobs.
+# DuckDB SQL stating what the search jobs return; the tests compare each job with it.
 _POSTINGS = r"""
 (SELECT part_num, t.term, CAST(t.pos - 1 AS INTEGER) AS pos FROM (
   SELECT part_num, regexp_extract_all(translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

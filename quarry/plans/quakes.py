@@ -123,7 +123,7 @@ def quake_death_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditional_share(ev, ["year"], "deaths", m >= 7.0, m.isNotNull())
 
 
-# Reference SQL (DuckDB) for the quake jobs.
+# DuckDB SQL stating what the quake jobs return; the tests compare each job with it.
 _EVENTS = "(SELECT DISTINCT * FROM quake_events)"
 _YEARLY = f"""
 SELECT CAST(year(ts) AS INTEGER) AS year,

@@ -133,7 +133,7 @@ def monthly_review_running_total(spark: SparkSession, data_dir: str) -> DataFram
     return running_total(per_month, ["year", "month"], "reviews").orderBy("year", "month")
 
 
-# Reference SQL (DuckDB) for the review jobs.
+# DuckDB SQL stating what the review jobs return; the tests compare each job with it.
 TOP_RATED_CATEGORIES_SQL = """
 SELECT product_category, COALESCE(SUM(star_rating), 0) / COUNT(*) AS avg_rating
 FROM product_reviews

@@ -175,7 +175,7 @@ def set_part_graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
                            node_attributes=[("type", "type", "string")])
 
 
-# Reference SQL (DuckDB) for the inventory and set-part graph jobs.
+# DuckDB SQL stating what the inventory and set-part graph jobs return; the tests compare each job with it.
 INVENTORY_FLATTEN_SQL = """
 WITH p AS (SELECT DISTINCT ON (set_num, page, fetched_at) * FROM set_inventory)
 SELECT set_num, page, fetched_at, CAST(i - 1 AS INTEGER) AS line, results[i].quantity AS quantity,

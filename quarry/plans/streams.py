@@ -153,7 +153,7 @@ def quake_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_events(table, read_table(spark, data_dir, "quake_events")).select(*EVENT_COLUMNS)
 
 
-# Reference SQL (DuckDB): the final tables of the streaming jobs equal these batch results.
+# DuckDB SQL for the final tables of the streaming jobs (they equal these batch results); used by the tests.
 QUAKE_EVENT_CATALOGUE_SQL = "SELECT DISTINCT event_id, ts, state, region, magnitude, deaths FROM quake_events"
 
 QA_MONTHLY_STREAM_SQL = """

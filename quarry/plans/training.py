@@ -322,7 +322,7 @@ def cross_validate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("rfold").cast("int").alias("fold"), "rows", "rmse", "r2")
 
 
-# Reference SQL (DuckDB) for the training-data jobs.
+# DuckDB SQL stating what the training-data jobs return; the tests compare each job with it.
 _TRAINING = ("(SELECT * FROM labelled_features WHERE f1 IS NOT NULL AND f2 IS NOT NULL AND f3 IS NOT NULL AND "
              "f4 IS NOT NULL AND f5 IS NOT NULL AND f6 IS NOT NULL AND f7 IS NOT NULL AND f8 IS NOT NULL)")
 _SIDE = ("CASE WHEN CAST(((sample_id::HUGEINT + 100) * 2654435769) % 4294967296 AS DOUBLE) / 4294967296 < 0.3 "

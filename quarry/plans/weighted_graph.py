@@ -99,7 +99,7 @@ def pagerank_mass(spark: SparkSession, data_dir: str, steps: int = 25) -> DataFr
     return masses.crossJoin(F.broadcast(sinks)).orderBy("step")
 
 
-# Reference SQL (DuckDB) for the edge-list jobs.
+# DuckDB SQL stating what the edge-list jobs return; the tests compare each job with it.
 HEAVIEST_OUT_EDGE_SQL = """
 SELECT src, arg_max(dst, (weight, -dst)) AS dst, max(weight) AS weight
 FROM graph_edges WHERE weight IS NOT NULL GROUP BY src
