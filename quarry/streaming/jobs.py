@@ -8,7 +8,7 @@ replayed after a failure appends the same changes under the same batch id, which
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +53,3 @@ def run_available(updates: DataFrame, table: KeyedTable, checkpoint: str, output
         writer = writer.queryName(name)
     query = writer.start()
     query.awaitTermination()
-
-
-def current(table: KeyedTable, columns: Sequence[str]) -> DataFrame | None:
-    cur = table.current()
-    return None if cur is None else cur.select(*columns)
