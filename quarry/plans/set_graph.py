@@ -7,7 +7,7 @@ set to the part-colour members among its 20 largest current lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.colors import hex_to_rgb
@@ -99,6 +99,48 @@ def part_colour_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return colour_usage(current_lines(latest_pages(read_table(spark, data_dir, "set_inventory"))))
 
 
+def fetch_history(pages: DataFrame) -> DataFrame:
+    """Every distinct fetch of each set page against the fetch before it.
+
+    Returns ``(set_num, page, fetch_no, fetched_at, lines, quantity, changed_parts, quantity_delta)``:
+    ``changed_parts`` counts part-colour entries whose total quantity differs from the previous fetch (all
+    entries for the first fetch), ``quantity_delta`` is the change of the page's total quantity.  Windows run
+    per set page, whose refetches are few.
+    """
+    fetches = pages.dropDuplicates(["set_num", "page", "fetched_at"])
+    order = Window.partitionBy("set_num", "page").orderBy("fetched_at")
+    numbered = fetches.select("set_num", "page", "fetched_at", "results",
+                              F.row_number().over(order).alias("fetch_no"),
+                              F.lead("fetched_at").over(order).alias("next_at"))
+    flat = flatten_results(numbered, ["set_num", "page", "fetched_at", "next_at"])
+    items = flat.groupBy("set_num", "page", "fetched_at", "next_at",
+                         F.col("_item.part.part_num").alias("part_num"),
+                         F.upper(F.col("_item.color.rgb")).alias("rgb")).agg(
+        F.coalesce(F.sum("_item.quantity"), F.lit(0)).alias("qty"))
+    keys = ["set_num", "page", "fetched_at", "part_num", "rgb"]
+    prev = items.where(F.col("next_at").isNotNull()).select(
+        "set_num", "page", F.col("next_at").alias("fetched_at"), "part_num", "rgb", F.col("qty").alias("prev_qty"))
+    diff = items.drop("next_at").join(prev, keys, "full").where(
+        F.coalesce("qty", F.lit(0)) != F.coalesce("prev_qty", F.lit(0)))
+    changed = diff.groupBy("set_num", "page", "fetched_at").agg(F.count(F.lit(1)).alias("changed_parts"))
+    totals = flat.groupBy("set_num", "page", "fetched_at").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("_item.quantity"), F.lit(0)).alias("quantity"))
+    out = numbered.select("set_num", "page", "fetched_at", "fetch_no") \
+        .join(totals, ["set_num", "page", "fetched_at"], "left") \
+        .join(changed, ["set_num", "page", "fetched_at"], "left")
+    out = out.select("set_num", "page", "fetch_no", "fetched_at",
+                     F.coalesce("lines", F.lit(0)).alias("lines"),
+                     F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
+                     F.coalesce("changed_parts", F.lit(0)).alias("changed_parts"))
+    lag = F.lag("quantity", 1, 0).over(Window.partitionBy("set_num", "page").orderBy("fetch_no"))
+    return out.withColumn("quantity_delta", F.col("quantity") - lag)
+
+
+def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each set page changed from one landed fetch to the next."""
+    return fetch_history(read_table(spark, data_dir, "set_inventory"))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sets = select_large_sets(read_table(spark, data_dir, "toy_sets"))
     return sets, top_set_lines(sets, read_table(spark, data_dir, "set_inventory"))
@@ -239,3 +281,27 @@ SELECT (SELECT COUNT(*) FROM v) AS nodes, (SELECT COUNT(*) FROM e) AS edges,
 """
 
 PART_COLOUR_USAGE_SQL = f"WITH l AS ({INVENTORY_CURRENT_SQL})" + PART_COLOUR_USAGE_SQL_TAIL
+
+INVENTORY_HISTORY_SQL = """
+WITH f AS (SELECT DISTINCT ON (set_num, page, fetched_at) set_num, page, fetched_at, results FROM set_inventory),
+n AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY set_num, page ORDER BY fetched_at) AS fetch_no FROM f),
+l AS (SELECT n.set_num, n.page, n.fetch_no, n.fetched_at, r.x.part.part_num AS part_num, upper(r.x.color.rgb) AS rgb,
+             r.x.quantity AS quantity
+      FROM n, (SELECT unnest(n.results) AS x) r),
+i AS (SELECT set_num, page, fetch_no, part_num, rgb, COALESCE(SUM(quantity), 0) AS qty FROM l GROUP BY ALL),
+d AS (SELECT COALESCE(a.set_num, b.set_num) AS set_num, COALESCE(a.page, b.page) AS page,
+             COALESCE(a.fetch_no, b.fetch_no + 1) AS fetch_no
+      FROM i a FULL JOIN (SELECT * FROM i) b
+        ON a.set_num = b.set_num AND a.page = b.page AND a.fetch_no = b.fetch_no + 1
+       AND a.part_num IS NOT DISTINCT FROM b.part_num AND a.rgb IS NOT DISTINCT FROM b.rgb
+      WHERE COALESCE(a.qty, 0) <> COALESCE(b.qty, 0)),
+dm AS (SELECT d.set_num, d.page, d.fetch_no, COUNT(*) AS changed FROM d
+       JOIN n ON n.set_num = d.set_num AND n.page = d.page AND n.fetch_no = d.fetch_no GROUP BY ALL),
+t AS (SELECT n.set_num, n.page, n.fetch_no, n.fetched_at, len(n.results) AS lines,
+             COALESCE((SELECT SUM(x.quantity) FROM (SELECT unnest(n.results) AS x)), 0) AS quantity FROM n)
+SELECT t.set_num, t.page, CAST(t.fetch_no AS INTEGER) AS fetch_no, t.fetched_at, t.lines::BIGINT AS lines,
+       t.quantity::BIGINT AS quantity, COALESCE(dm.changed, 0)::BIGINT AS changed_parts,
+       (t.quantity - COALESCE(LAG(t.quantity) OVER (PARTITION BY t.set_num, t.page ORDER BY t.fetch_no), 0))::BIGINT
+         AS quantity_delta
+FROM t LEFT JOIN dm ON dm.set_num = t.set_num AND dm.page = t.page AND dm.fetch_no = t.fetch_no
+"""

@@ -74,3 +74,8 @@ def test_inventory_merge_replay_is_harmless(spark, sf_dir, scratch_dir):
 def test_colour_usage_matches_sql(spark, sf_dir, odd_dir):
     for d in (sf_dir, odd_dir):
         assert_matches_sql(sg.part_colour_usage(spark, d), d, sg.PART_COLOUR_USAGE_SQL)
+
+
+def test_inventory_history_matches_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_matches_sql(sg.inventory_history(spark, d), d, sg.INVENTORY_HISTORY_SQL)
