@@ -39,7 +39,7 @@ def root_set_counts(themes: DataFrame, sets: DataFrame) -> DataFrame:
 def catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three catalogues, register them as named views and report row and NULL-key counts."""
     frames = {name: read_table(spark, data_dir, name) for name in CATALOGUE_TABLES}
-    register_tables(spark, frames)
+    write_table(register_tables(spark, frames), output_path(spark, "catalogue_columns"))
     counts = [row_and_null_key_counts(spark.table(name), name) for name in CATALOGUE_TABLES]
     out = counts[0]
     for extra in counts[1:]:
