@@ -96,3 +96,15 @@ def test_event_upsert_replay_is_harmless(spark, sf_dir, scratch_dir):
     assert_rows_equal(again, first)
     assert len(first) == events.select("event_id").distinct().count()
     assert set(st.quake_event_upsert(spark, sf_dir).columns) == set(st.EVENT_COLUMNS)
+
+
+def test_keyed_table_compaction_keeps_current_rows(spark, scratch_dir):
+    table = KeyedTable(spark, scratch_dir + "/kt", ["k"], ["v"])
+    assert table.current() is None
+    table.append(spark.createDataFrame([(1, 5, "a"), (2, 1, "b")], "k int, v int, note string"))
+    table.append(spark.createDataFrame([(1, 3, "old"), (2, 4, "c"), (3, 0, "d")], "k int, v int, note string"))
+    before = sorted(tuple(r) for r in table.current().collect())
+    assert before == [(1, 5, "a"), (2, 4, "c"), (3, 0, "d")]
+    table.compact()
+    table.append(spark.createDataFrame([(2, 4, "c")], "k int, v int, note string"))
+    assert sorted(tuple(r) for r in table.current().collect()) == before
