@@ -15,11 +15,12 @@ nodes and NULL feature and threshold at leaves.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.ml.stats import entropy_from_counts, exact_median, long_features
@@ -156,14 +157,20 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth: i
         return grow_subtree(pdf, feats, label, max_depth)
 
     for depth in range(max_depth + 1):
+        # Node sizes are observed while the node table is checkpointed, so empty steps launch no job.
+        sizes = Observation(f"tree-level-{uuid.uuid4().hex}")
         nodes = cut_lineage(node_entropy(active, label).join(
-            active.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("records")), ["tree", "node"]))
-        small = nodes.where(F.col("records") <= local_rows).select("tree", "node")
-        local = active.join(small, ["tree", "node"], "left_semi").withColumn("depth0", F.lit(depth))
-        levels.append(cut_lineage(local.groupBy("tree", "node").applyInPandas(grow, MODEL_SCHEMA)))
-        big = nodes.where(F.col("records") > local_rows)
-        if big.isEmpty():
+            active.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("records")), ["tree", "node"])
+            .observe(sizes, F.count_if(F.col("records") <= local_rows).alias("small"),
+                     F.count_if(F.col("records") > local_rows).alias("big")))
+        counts = sizes.get
+        if counts["small"] > 0:
+            small = nodes.where(F.col("records") <= local_rows).select("tree", "node")
+            local = active.join(small, ["tree", "node"], "left_semi").withColumn("depth0", F.lit(depth))
+            levels.append(cut_lineage(local.groupBy("tree", "node").applyInPandas(grow, MODEL_SCHEMA)))
+        if counts["big"] == 0:
             break
+        big = nodes.where(F.col("records") > local_rows)
         active = active.join(big.select("tree", "node"), ["tree", "node"], "left_semi")
         if depth < max_depth:
             impure = big.where(F.col("classes") > 1)
@@ -186,8 +193,10 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth: i
         inner = level.where(F.col("label").isNull()).select("tree", "node", "fidx", "threshold")
         moved = active.join(inner, ["tree", "node"]).withColumn(
             "node", F.col("node") * 2 + F.when(_feature_value(feats) > F.col("threshold"), 1).otherwise(0))
-        active = cut_lineage(moved.select("tree", "node", "w", label, *feats))
-        if active.isEmpty():
+        remaining = Observation(f"tree-rows-{uuid.uuid4().hex}")
+        active = cut_lineage(moved.select("tree", "node", "w", label, *feats)
+                             .observe(remaining, F.count(F.lit(1)).alias("rows")))
+        if remaining.get["rows"] == 0:
             break
     model = levels[0]
     for lv in levels[1:]:
