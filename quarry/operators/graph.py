@@ -7,12 +7,11 @@ the edge table cached and partitioned by the join key, and checkpoint the small
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.checkpoint import cut_lineage
@@ -168,11 +167,8 @@ def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int
             # from the last two frontiers (tag 1).
             known = cur.unionByName(prev).select("src", "node", F.lit(1).alias("seen"))
             tagged = reached.unionByName(known).groupBy("src", "node").agg(F.max("seen").alias("seen"))
-            # The level's size is observed while the checkpoint job runs, so no second job counts it.
-            size = Observation(f"bfs-level-{uuid.uuid4().hex}")
-            nxt = cut_lineage(tagged.where(F.col("seen") == 0).select("src", "node")
-                              .observe(size, F.count(F.lit(1)).alias("n")))
-            n = size.get["n"]
+            nxt = cut_lineage(tagged.where(F.col("seen") == 0).select("src", "node"))
+            n = nxt.count()
             if n == 0:
                 return levels
             levels.append((d, n))
