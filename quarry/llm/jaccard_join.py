@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from quarry.llm import exchange
 from quarry.llm.components import components
@@ -111,8 +112,8 @@ def posted_sets(docs: DataFrame, percent: int, size: int, id_col: str, text_col:
         return _with_posts(group, id_col, sets, _prefixes(sets, percent)[0], exchange.answers(answered), percent)
 
     answered = exchange.combine(texts.groupBy("grp").applyInArrow(ask, exchange.ASK_SCHEMA), "sum")
-    return texts.groupBy("grp").cogroup(answered.groupBy("grp")).applyInArrow(
-        choose, f"`{id_col}` {dict(docs.dtypes)[id_col]}, n_shingles long, set_id long, posts array<long>, shingles binary")
+    schema = StructType([docs.schema[id_col]]).add("n_shingles", "long").add("set_id", "long").add("posts", ArrayType(LongType())).add("shingles", "binary")
+    return texts.groupBy("grp").cogroup(answered.groupBy("grp")).applyInArrow(choose, schema)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
