@@ -15,6 +15,7 @@ def components(edges: DataFrame) -> DataFrame:
     ones.  Steps grow with the logarithm of the longest chain.  An empty edge table gives no rows.
     """
     links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
+    links = cut_lineage(links)
     before = None
     while True:
         both = links.union(links.select("v", "u"))

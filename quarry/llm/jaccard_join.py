@@ -116,8 +116,8 @@ def posted_sets(docs: DataFrame, percent: int, size: int, id_col: str, text_col:
     return texts.groupBy("grp").cogroup(answered.groupBy("grp")).applyInArrow(choose, schema)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs (a, b)`` whose sets reach the similarity, compared exactly."""
+def linked(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """The ``pairs (a, b)`` whose sets reach the similarity, compared exactly; written below ``path``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,8 +129,11 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left, right = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long")
+    pairs = write_table(pairs.select("a", "b"), f"{path}/pairs")
+    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
+    sets = write_table(sets.join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]), f"{path}/sets")
+    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+    return write_table(pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long"), f"{path}/links")
 
 
 def _bound(n: str, percent: int, field: str) -> F.Column:
@@ -143,17 +146,17 @@ def similar_size(a: str, b: str, percent: int) -> F.Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def similarity_links(posts: DataFrame, sets: DataFrame, percent: int, spark_dir: str) -> DataFrame:
+def similarity_links(posts: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
     """Links ``(a, b)`` between sets that join all similar sets into the right components."""
     lists = posts.groupBy("post").agg(F.min(F.struct("set_id", "n")).alias("lead"), F.max("set_id").alias("last")).where("lead.set_id < last")
     led = posts.join(lists, "post").select("set_id", "n", F.col("lead.set_id").alias("lead"), F.col("lead.n").alias("lead_n"))
     led = led.where(F.col("set_id") != F.col("lead")).where(similar_size("n", "lead_n", percent))
     led = led.groupBy("set_id", "lead").count().groupBy("set_id").agg(F.max_by("lead", F.struct("count", "lead")).alias("b"))
-    near = write_table(linked(led.withColumnRenamed("set_id", "a"), sets, percent), f"{spark_dir}/near")
+    near = linked(led.withColumnRenamed("set_id", "a"), sets, percent, f"{path}/led")
     groups = components(near)
 
     placed = posts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("grp", F.coalesce("component", "set_id")).drop("component")
-    placed = write_table(placed, f"{spark_dir}/placed")
+    placed = write_table(placed, f"{path}/placed")
     matrix = placed.groupBy("post", "grp").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"))
     several = matrix.groupBy("post").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y").select("post")
     queries = placed.join(several, "post", "left_semi")
@@ -166,7 +169,7 @@ def similarity_links(posts: DataFrame, sets: DataFrame, percent: int, spark_dir:
     pairs = queries.join(opened, "set_id").join(members, ["post", "other"]).where(similar_size("n", "b_n", percent))
     pairs = pairs.groupBy(F.col("set_id").alias("a"), "b", "n", "b_n").count()
     pairs = pairs.where(F.col("count") >= F.least(_bound("n", percent, "bound"), _bound("b_n", percent, "bound")))
-    return near.union(linked(pairs, sets, percent))
+    return near.union(linked(pairs, sets, percent, f"{path}/opened"))
 
 
 def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,11 +180,11 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, id_col: str =
     ``component_id`` is the smallest id that links lead to, the document's own included.  Null and blank texts have
     an empty set and no link.  Rows that repeat an id keep their own sets; other columns are ignored.
     """
-    spark_dir = output_path(docs.sparkSession, "near_copies")
-    all_sets = write_table(posted_sets(docs, percent, size, id_col, text_col), f"{spark_dir}/sets")
+    path = output_path(docs.sparkSession, "near_copies")
+    all_sets = write_table(posted_sets(docs, percent, size, id_col, text_col), f"{path}/sets")
     some = all_sets.where("posts IS NOT NULL")
     posts = some.select("set_id", F.col("n_shingles").alias("n"), F.explode("posts").alias("post")).distinct()
-    links = similarity_links(posts, some.select("set_id", "shingles").dropDuplicates(["set_id"]), percent, spark_dir)
+    links = similarity_links(write_table(posts, f"{path}/posts"), some.select("set_id", "shingles"), percent, path)
     joined = all_sets.select(id_col, "n_shingles", "set_id").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
     joined = joined.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
     first = joined.where("component IS NOT NULL").groupBy("component").agg(F.min(id_col).alias("component_id"))
