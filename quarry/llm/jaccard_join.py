@@ -28,6 +28,7 @@ from quarry.sources.tables import read_table, write_table
 
 SAMPLED = 48  # shingles that two linked documents are sure to share among their smallest hashes, if they have as many
 BOUND = 8  # posts that they are sure to share, if they have as many
+CROWD = 8  # documents in a post's list from which all their shingles are counted
 
 
 class Bounds:
@@ -146,27 +147,53 @@ def similar_size(a: str, b: str, percent: int) -> F.Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def size_limits(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``posts`` with ``fame``, the share of a set's shingles that others have, and ``most_n``, the largest partner.
+
+    Versions of one text can fill long lists without being similar enough.  For documents in lists of more than
+    ``CROWD``, all shingles are counted: what no other such document has cannot be in common with any, and the fewer
+    shingles can be in common, the smaller a partner has to be.  Other lists set no limit.
+    """
+    listed = posts.join(posts.groupBy("post").agg((F.count("*") > CROWD).alias("crowded")), "post")
+    crowd = sets.join(listed.where("crowded").select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # half of a hash is enough here: where two shingles meet, the count is only less strict
+            found = [np.unique(np.frombuffer(x.as_buffer(), np.int32)[::2]) for x in batch["shingles"]]
+            owner = np.repeat(batch["set_id"].to_numpy(), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate([np.zeros(0, np.int32), *found]))], names=["set_id", "shingle"])
+
+    rows = crowd.mapInArrow(each, "set_id long, shingle int")
+    several = rows.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = rows.join(several, "shingle").groupBy("set_id").agg(F.count("*").alias("shared"))
+    most = F.when(F.col("crowded"), F.col("shared") * (100 + percent) / percent - F.col("n") + 2).otherwise(F.col("n") * 2.0 * 100 / percent)
+    return listed.join(shared, "set_id", "left").select(
+        "set_id", "n", "post", F.coalesce(F.col("shared") / F.col("n"), F.lit(0.0)).alias("fame"), F.coalesce(most, F.lit(0.0)).alias("most_n"))
+
+
 def similarity_links(posts: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
     """Links ``(a, b)`` between sets that join all similar sets into the right components."""
-    lists = posts.groupBy("post").agg(F.min(F.struct("set_id", "n")).alias("lead"), F.max("set_id").alias("last")).where("lead.set_id < last")
+    posts = write_table(size_limits(posts, sets, percent), f"{path}/limits")
+    lists = posts.groupBy("post").agg(F.max(F.struct("fame", "set_id", "n")).alias("lead"), F.count("*").alias("docs")).where("docs > 1")
     led = posts.join(lists, "post").select("set_id", "n", F.col("lead.set_id").alias("lead"), F.col("lead.n").alias("lead_n"))
     led = led.where(F.col("set_id") != F.col("lead")).where(similar_size("n", "lead_n", percent))
     led = led.groupBy("set_id", "lead").count().groupBy("set_id").agg(F.max_by("lead", F.struct("count", "lead")).alias("b"))
     near = linked(led.withColumnRenamed("set_id", "a"), sets, percent, f"{path}/led")
     groups = components(near)
 
-    placed = posts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("grp", F.coalesce("component", "set_id")).drop("component")
-    placed = write_table(placed, f"{path}/placed")
-    matrix = placed.groupBy("post", "grp").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"))
+    placed = posts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = write_table(placed.select("set_id", "n", "post", "most_n", F.coalesce("component", "set_id").alias("grp")), f"{path}/placed")
+    matrix = placed.groupBy("post", "grp").agg(F.min("n").alias("from_n"), F.max("n").alias("to_n"), F.max("most_n").alias("limit"))
     several = matrix.groupBy("post").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).where("x < y").select("post")
     queries = placed.join(several, "post", "left_semi")
-    other = matrix.select("post", F.col("grp").alias("other"), "least_n", "most_n")
-    reach = F.expr(f"least_n * {percent} <= n * 100 AND most_n * 100 >= n * {percent}")
-    opened = queries.join(other, "post").where("other < grp").where(reach).groupBy("set_id", "n", "other").count()
+    other = matrix.withColumnRenamed("grp", "other")
+    reach = F.expr(f"other < grp AND from_n * {percent} <= n * 100 AND to_n * 100 >= n * {percent} AND from_n <= most_n AND n <= limit")
+    opened = queries.join(other, "post").where(reach).groupBy("set_id", "n", "other").count()
     opened = opened.where(F.col("count") >= _bound("n", percent, "least_bound")).select("set_id", "other")
 
-    members = placed.select("post", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("b_n"))
-    pairs = queries.join(opened, "set_id").join(members, ["post", "other"]).where(similar_size("n", "b_n", percent))
+    members = placed.select("post", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("b_n"), F.col("most_n").alias("limit"))
+    pairs = queries.join(opened, "set_id").join(members, ["post", "other"]).where(similar_size("n", "b_n", percent)).where("b_n <= most_n AND n <= limit")
     pairs = pairs.groupBy(F.col("set_id").alias("a"), "b", "n", "b_n").count()
     pairs = pairs.where(F.col("count") >= F.least(_bound("n", percent, "bound"), _bound("b_n", percent, "bound")))
     return near.union(linked(pairs, sets, percent, f"{path}/opened"))
