@@ -29,6 +29,7 @@ KNOWN_WORDS = 1 << 17  # most frequent words, whose counts go to every task
 SAMPLE_ROWS, SAMPLE_PASSES = 500, 12  # documents, about, and passes for the first guess of the parameters
 PASSES = 2  # over the whole training corpus
 SEQUENCE = 256  # words that are learned from together
+PIECE = 2 << 20  # bytes of text that are worked on at a time
 LANE = 1024  # words of a long text that are scored in one go
 
 COUNTED = "word long, ending int, n long"
@@ -130,7 +131,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, words in words_in_pieces(batch["text"], limit=8 << 20):
+            for _, words in words_in_pieces(batch["text"], limit=PIECE):
                 word, first, n = np.unique(words.hash, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(endings(words)[first].astype(np.int32)), pa.array(n)], names=["word", "ending", "n"])
 
@@ -160,7 +161,7 @@ def expected_counts(texts: DataFrame, words: Vocabulary, chain: Chain) -> np.nda
         vocab, now = Vocabulary(**shared.value[0]), Chain(**shared.value[1])
         total = np.zeros((len(now.moves), 1 + len(now.moves) + vocab.size))
         for batch in batches:
-            for _, found in words_in_pieces(batch["text"], limit=4 << 20):
+            for _, found in words_in_pieces(batch["text"], limit=PIECE):
                 total += now.expected(*vocab.sequences(found, vocab.look_up(found)[0]))
         state, item = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(state.astype(np.int32)), pa.array(item.astype(np.int32)), pa.array(total[state, item])], names=["state", "item", "n"])
@@ -192,7 +193,7 @@ def score_parts(docs: DataFrame, words: Vocabulary, chain: Chain) -> DataFrame:
         vocab, model = Vocabulary(**shared.value[0]), Chain(**shared.value[1])
         for batch in batches:
             parts = []
-            for _, found in words_in_pieces(batch["text"], limit=4 << 20):
+            for _, found in words_in_pieces(batch["text"], limit=PIECE):
                 classes, count = vocab.look_up(found)
                 add = lambda weights, found=found: np.bincount(found.row, weights, found.n_rows)
                 known, by_ending = count >= 0, classes >= vocab.size - 1 - ENDINGS

@@ -44,7 +44,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 .. n - 1 of the base and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = n + n // 8
         for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             table = np.full(size, base, np.uint64)
             table[0] = 1
