@@ -5,7 +5,7 @@
 2. Similar documents form groups: each document is compared with the first one that shares most of its posts.
 3. The matrix holds, for every post, the groups whose documents have it: each group's union of posts.  A document's
    overlap with a group's union bounds its overlap with every member, so only groups that reach the bound are opened.
-4. Opened members that pass the same bound are compared exactly.
+4. Members of opened groups are compared exactly, but for pairs whose sets differ in too many bits of a short digest.
 
 Every pair of linked documents ends up in one component, and a group of near copies costs one comparison per copy.
 """
@@ -169,7 +169,7 @@ def size_limits(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shared = rows.join(several, "shingle").groupBy("set_id").agg(F.count("*").alias("shared"))
     most = F.when(F.col("crowded"), F.col("shared") * (100 + percent) / percent - F.col("n") + 2).otherwise(F.col("n") * 2.0 * 100 / percent)
     return listed.join(shared, "set_id", "left").select(
-        "set_id", "n", "post", "crowded", F.coalesce(F.col("shared") / F.col("n"), F.lit(0.0)).alias("fame"), F.coalesce(most, F.lit(0.0)).alias("most_n"))
+        "set_id", "n", "post", F.coalesce(F.col("shared") / F.col("n"), F.lit(0.0)).alias("fame"), F.coalesce(most, F.lit(0.0)).alias("most_n"))
 
 
 def similarity_links(posts: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
@@ -180,24 +180,20 @@ def similarity_links(posts: DataFrame, sets: DataFrame, percent: int, path: str)
     led = led.where(F.col("set_id") != F.col("lead")).where(similar_size("n", "lead_n", percent))
     led = led.groupBy("set_id", "lead").count().groupBy("set_id").agg(F.max_by("lead", F.struct("count", "lead")).alias("b"))
     near = linked(led.withColumnRenamed("set_id", "a"), sets, percent, f"{path}/led")
-    _, opened = open_groups(place(posts, near, f"{path}/placed"), percent)
+    opened = open_groups(place(posts, near, f"{path}/placed"), percent)
     # one comparison for each group that may hold a partner joins most of those that belong together
     near = near.union(linked(opened.select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")), sets, percent, f"{path}/leads"))
 
     placed = place(posts, near, f"{path}/placed_again")
-    queries, opened = open_groups(placed, percent)
-    opened = write_table(opened.select("set_id", "other"), f"{path}/open")
-    members = placed.withColumnRenamed("grp", "other").join(opened.select("other").distinct(), "other", "left_semi")
-    crowded = queries.join(opened, "set_id").where("crowded").select("set_id").union(members.where("crowded").select("set_id")).distinct()
-    parity = write_table(parities(sets.join(crowded, "set_id", "left_semi").dropDuplicates(["set_id"])), f"{path}/parities")
-    members = members.join(parity, "set_id", "left").select("post", "other", *(F.col(c).alias(f"b_{c}") for c in ("set_id", "n", "most_n", "parity")))
+    opened = write_table(open_groups(placed, percent).select("set_id", "other"), f"{path}/open")
+    members = placed.select("set_id", "n", F.col("grp").alias("other")).distinct().join(opened.select("other").distinct(), "other", "left_semi")
+    needed = members.select("set_id").union(opened.select("set_id")).distinct()
+    parity = write_table(parities(sets.join(needed, "set_id", "left_semi").dropDuplicates(["set_id"])), f"{path}/parities")
     differ = F.aggregate(F.zip_with("parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    near_enough = F.coalesce(differ * (100 + percent) <= (F.col("n") + F.col("b_n")) * (100 - percent), F.lit(True))
-    pairs = queries.join(opened, "set_id").join(parity, "set_id", "left").join(members, ["post", "other"])
-    pairs = pairs.where(similar_size("n", "b_n", percent)).where("b_n <= most_n AND n <= b_most_n").where(near_enough)
-    pairs = pairs.groupBy(F.col("set_id").alias("a"), F.col("b_set_id").alias("b"), "n", "b_n").count()
-    pairs = pairs.where(F.col("count") >= F.least(_bound("n", percent, "bound"), _bound("b_n", percent, "bound")))
-    return near.union(linked(pairs, sets, percent, f"{path}/opened"))
+    members = members.join(parity.select("set_id", "parity"), "set_id").select("other", *(F.col(c).alias(f"b_{c}") for c in ("set_id", "n", "parity")))
+    pairs = opened.join(parity, "set_id").join(members, "other").where(similar_size("n", "b_n", percent))
+    pairs = pairs.where(differ * (100 + percent) <= (F.col("n") + F.col("b_n")) * (100 - percent))
+    return near.union(linked(pairs.select(F.col("set_id").alias("a"), F.col("b_set_id").alias("b")), sets, percent, f"{path}/opened"))
 
 
 def place(posts: DataFrame, links: DataFrame, path: str) -> DataFrame:
@@ -206,8 +202,8 @@ def place(posts: DataFrame, links: DataFrame, path: str) -> DataFrame:
     return write_table(placed.withColumn("grp", F.coalesce("component", "set_id")).drop("component"), path)
 
 
-def open_groups(placed: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Posts of sets that meet other groups, and the groups ``other`` in which each may have a partner.
+def open_groups(placed: DataFrame, percent: int) -> DataFrame:
+    """``(set_id, n, other, shared, lead)``: the groups ``other`` in which a set may have a partner.
 
     ``lead`` is the best known member of the group that shares a post.  Of two groups only the later one asks.
     """
@@ -218,11 +214,11 @@ def open_groups(placed: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     reach = F.expr(f"other < grp AND from_n * {percent} <= n * 100 AND to_n * 100 >= n * {percent} AND from_n <= most_n AND n <= limit")
     opened = queries.join(matrix.withColumnRenamed("grp", "other"), "post").where(reach)
     opened = opened.groupBy("set_id", "n", "other").agg(F.count("*").alias("shared"), F.max("lead").alias("lead"))
-    return queries, opened.where(F.col("shared") >= _bound("n", percent, "least_bound"))
+    return opened.where(F.col("shared") >= _bound("n", percent, "least_bound"))
 
 
 def parities(sets: DataFrame) -> DataFrame:
-    """``(set_id, parity)``: 512 bits, each flipped by every shingle that falls on it.
+    """``(set_id, n, parity)``: 512 bits, each flipped by every shingle that falls on it.
 
     Two sets differ in at least as many shingles as their parities differ in bits, so many pairs need no comparison.
     """
@@ -231,9 +227,10 @@ def parities(sets: DataFrame) -> DataFrame:
         for batch in batches:
             odd = [np.bincount((np.frombuffer(x.as_buffer(), np.uint64) & np.uint64(511)).astype(int), minlength=512) & 1 for x in batch["shingles"]]
             bits = [np.packbits(x.astype(np.uint8)).view(np.int64) for x in odd]
-            yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(bits, pa.list_(pa.int64()))], names=["set_id", "parity"])
+            n = pa.array([len(x.as_buffer()) // 8 for x in batch["shingles"]], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["set_id"], n, pa.array(bits, pa.list_(pa.int64()))], names=["set_id", "n", "parity"])
 
-    return sets.mapInArrow(flip, "set_id long, parity array<long>")
+    return sets.mapInArrow(flip, "set_id long, n long, parity array<long>")
 
 
 def near_copies(docs: DataFrame, percent: int = 80, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
