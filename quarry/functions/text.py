@@ -48,10 +48,13 @@ def tokens(col: Column) -> Column:
 @functools.lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
     """Pairs (accented letter, base letter) for every BMP letter whose compatibility decomposition is one
-    base character followed only by combining marks."""
-    src, dst = [], []
-    for cp in range(0xC0, 0x3000):
+    base character followed only by combining marks, and after them the marks themselves without a counterpart."""
+    src, dst, loose = [], [], []
+    for cp in (*range(0xC0, 0xD800), *range(0xE000, 0x10000)):
         ch = chr(cp)
+        if unicodedata.combining(ch):
+            loose.append(ch)
+            continue
         decomposed = unicodedata.normalize("NFKD", ch)
         if len(decomposed) < 2 or decomposed == ch:
             continue
@@ -59,11 +62,11 @@ def _accent_table() -> tuple[str, str]:
         if all(unicodedata.combining(m) for m in marks) and not unicodedata.combining(base):
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+    return "".join(src + loose), "".join(dst)
 
 
 def fold_accents(col: Column) -> Column:
-    """Replace accented letters by their base letter (é -> e, Å -> A)."""
+    """Replace accented letters by their base letter (é -> e, Å -> A), also where the accent is a mark of its own."""
     src, dst = _accent_table()
     return F.translate(col, src, dst)
 
@@ -94,7 +97,7 @@ def split_key(key: Column, sep: str = "|") -> Column:
 
 def format_fixed(x: Column, digits: int = 2) -> Column:
     """Fixed-point text rounded half up (``12.5`` -> ``'12.50'``), exact for decimals and integers."""
-    return F.round(x.cast("decimal(38,10)"), digits).cast(f"decimal(38,{digits})").cast("string")
+    return F.round(x.cast("decimal(38,18)"), digits).cast(f"decimal(38,{digits})").cast("string")
 
 
 def fill_missing(col: Column, default) -> Column:

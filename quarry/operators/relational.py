@@ -82,12 +82,12 @@ def share_of_total(counts: DataFrame, count_col: str, min_pct: int) -> DataFrame
     """
     total = counts.agg(F.sum(count_col).alias("total"))
     n = F.col(count_col)
-    from quarry.functions.text import format_fixed
-    pct = n.cast("decimal(38,0)") * 100 / F.col("total").cast("decimal(38,0)")
+    # hundredths of a percent in whole numbers, so nothing is rounded twice
+    hundredths = F.expr(f"CAST((20000 * CAST(`{count_col}` AS DECIMAL(38,0)) + total) DIV (2 * total) AS BIGINT)")
     return (
         counts.crossJoin(F.broadcast(total))
         .where((F.col("total") > 0) & (n * 100 >= F.col("total") * min_pct))
-        .withColumn("percentage", format_fixed(pct, 2))
+        .withColumn("percentage", (hundredths.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(20,2)").cast("string"))
     )
 
 

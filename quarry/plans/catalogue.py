@@ -169,7 +169,8 @@ WITH c AS (
   WHERE t.parent_id IS NULL GROUP BY t.id, t.name),
 tot AS (SELECT SUM(num_sets) AS total FROM c)
 SELECT theme_id, theme, num_sets,
-       CAST(ROUND(CAST(num_sets AS DECIMAL(38,6)) * 100 / total, 2) AS DECIMAL(38,2))::VARCHAR AS percentage
+       (((20000 * num_sets + total) // (2 * total)) // 100)::BIGINT::VARCHAR || '.' ||
+       lpad((((20000 * num_sets + total) // (2 * total)) % 100)::BIGINT::VARCHAR, 2, '0') AS percentage
 FROM c, tot
 WHERE total > 0 AND 100 * num_sets >= 5 * total
 ORDER BY num_sets DESC, theme_id

@@ -118,10 +118,9 @@ def fetch_history(pages: DataFrame) -> DataFrame:
                          F.upper(F.col("_item.color.rgb")).alias("rgb")).agg(
         F.coalesce(F.sum("_item.quantity"), F.lit(0)).alias("qty"))
     keys = ["set_num", "page", "fetched_at", "part_num", "rgb"]
-    prev = items.where(F.col("next_at").isNotNull()).select(
-        "set_num", "page", F.col("next_at").alias("fetched_at"), "part_num", "rgb", F.col("qty").alias("prev_qty"))
-    diff = items.drop("next_at").join(prev, keys, "full").where(
-        F.coalesce("qty", F.lit(0)) != F.coalesce("prev_qty", F.lit(0)))
+    before = items.where(F.col("next_at").isNotNull()).select(
+        "set_num", "page", F.col("next_at").alias("fetched_at"), "part_num", "rgb", (-F.col("qty")).alias("qty"))
+    diff = items.select(*keys, "qty").unionByName(before).groupBy(*keys).agg(F.sum("qty").alias("change")).where("change <> 0")
     changed = diff.groupBy("set_num", "page", "fetched_at").agg(F.count(F.lit(1)).alias("changed_parts"))
     totals = flat.groupBy("set_num", "page", "fetched_at").agg(
         F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("_item.quantity"), F.lit(0)).alias("quantity"))
