@@ -75,6 +75,9 @@ def top_degrees(degrees: DataFrame, value: str, k: int) -> DataFrame:
     return ranked(degrees, [F.desc(value), F.asc("id")], k)
 
 
+SOURCE_PARTITIONS = 64  # sources are numbered per partition, so fewer partitions leave fewer half-filled blocks
+
+
 @dataclass
 class PageRankStep:
     step: int
@@ -89,36 +92,36 @@ def pagerank_steps(edges: DataFrame, iterations: int, damping: float = 0.85,
     at vertices without out-edges is lost (nothing renormalises).  ``teleport`` is ``(id, t)`` with ``t``
     summing to 1; the default is uniform.
 
-    The edge table is collapsed to ``(src, dst, share)`` with ``share = multiplicity / outdeg(src)``, cached and
-    partitioned by ``src`` so each step only moves the per-vertex scores and the partially summed contributions.
+    Edges are collapsed to ``(src, dst, m)`` with their multiplicity, cached and partitioned by ``src``.  A vertex
+    keeps its out-degree and sends ``score / outdeg``, so each step only moves per-vertex values and the partially
+    summed contributions.
     """
-    spark = edges.sparkSession
     e = edges.select("src", "dst")
     pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("od"))
-    shares = pairs.join(outdeg, "src").select("src", "dst", (F.col("m") / F.col("od")).alias("share"))
     # A source with a huge out-degree is spread over salt buckets; its score is repeated per bucket.
-    hot = hot_keys_or_none(shares, "src")
-    links = (salt_big(shares, "src", "dst", hot).repartition("src", "salt")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    vertices = vertices_from_edges(e)
+    hot = hot_keys_or_none(pairs, "src")
+    links = salt_big(pairs, "src", "dst", hot).repartition("src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    ends = F.inline(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("out")),
+                            F.struct(F.col("dst").alias("id"), F.lit(0).alias("out"))))
+    vertices = cut_lineage(e.select(ends).groupBy("id").agg(F.sum("out").alias("outdeg")))
     n = vertices.count()
     if teleport is None:
-        base = vertices.select("id", F.lit(1.0 / n).alias("t"))
+        base = vertices.withColumn("t", F.lit(1.0 / n))
     else:
-        base = vertices.join(teleport, "id", "left").select("id", F.coalesce("t", F.lit(0.0)).alias("t"))
+        base = vertices.join(teleport, "id", "left").withColumn("t", F.coalesce("t", F.lit(0.0)))
     # The teleport term enters each step as one more contribution per vertex, so a step is one join of the
     # scores to the links and one grouped sum (map-side partial sums, then a single shuffle by vertex).
-    base = cut_lineage(base.select("id", ((1 - damping) * F.col("t")).alias("c")))
-    ranks = cut_lineage(vertices.select("id", F.lit(1.0 / n).alias("score")))
+    base = cut_lineage(base.select("id", "outdeg", ((1 - damping) * F.col("t")).alias("c")))
+    ranks = vertices.withColumn("score", F.lit(1.0 / n))
     try:
         for step in range(1, iterations + 1):
-            scores = replicate_small(ranks.withColumnRenamed("id", "src"), "src", hot)
-            flow = (links.join(scores, ["src", "salt"])
-                    .select(F.col("dst").alias("id"), (damping * F.col("share") * F.col("score")).alias("c")))
-            nxt = base.unionByName(flow).groupBy("id").agg(F.sum("c").alias("score"))
-            ranks = cut_lineage(nxt)
-            yield PageRankStep(step, ranks)
+            sent = ranks.where("outdeg > 0").select(F.col("id").alias("src"), (F.col("score") / F.col("outdeg")).alias("s"))
+            flow = (links.join(replicate_small(sent, "src", hot), ["src", "salt"])
+                    .select(F.col("dst").alias("id"), F.lit(0).cast("long").alias("outdeg"),
+                            (damping * F.col("m") * F.col("s")).alias("c")))
+            ranks = cut_lineage(base.unionByName(flow).groupBy("id").agg(F.max("outdeg").alias("outdeg"),
+                                                                         F.sum("c").alias("score")))
+            yield PageRankStep(step, ranks.select("id", "score"))
     finally:
         links.unpersist()
 
@@ -144,34 +147,34 @@ def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int
     """``[(distance, pairs), ...]``: how many (source, vertex) pairs lie at each shortest-path distance >= 1.
 
     Multi-source breadth-first search over an undirected adjacency ``(u, v)``; ``sources`` has a column ``id``.
-    In an undirected graph the neighbours of level ``d - 1`` lie in levels ``d - 2``, ``d - 1`` or ``d``, so
-    only the last two frontiers are kept: memory is two levels of (source, vertex) pairs, never the whole
-    visited set.  Each level is checkpointed.  The returned list has one entry per level (the eccentricity
-    bound), which is all that reaches the driver.
+    Sources are numbered and kept as bits: a row is a vertex with the sources of one block of 64 that reach it.
+    In an undirected graph the neighbours of level ``d - 1`` lie in levels ``d - 2``, ``d - 1`` or ``d``, so only
+    the last two levels are kept, never the whole visited set.  Each level is checkpointed.  The returned list has
+    one entry per level (the eccentricity bound), which is all that reaches the driver.
     """
     base = adjacency.select("u", "v")
-    # A hub's adjacency list is spread over salt buckets; frontier pairs at a hub are repeated per bucket.
+    # A hub's adjacency list is spread over salt buckets; its frontier rows are repeated per bucket.
     hot = hot_keys_or_none(base, "u")
     adj = salt_big(base, "u", "v", hot).repartition("u", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cur = cut_lineage(sources.select(F.col("id").alias("src"), F.col("id").alias("node")).distinct())
+        numbered = sources.select(F.col("id").alias("node")).distinct().coalesce(SOURCE_PARTITIONS) \
+            .withColumn("i", F.monotonically_increasing_id())
+        cur = cut_lineage(numbered.selectExpr("node", "i div 64 AS block", "shiftleft(1L, cast(i % 64 AS int)) AS bits"))
         prev = cur.limit(0)
         levels = []
-        d = 0
         while True:
-            d += 1
             front = replicate_small(cur.withColumnRenamed("node", "u"), "u", hot)
-            reached = front.join(adj, ["u", "salt"]).select("src", F.col("v").alias("node"),
-                                                            F.lit(0).alias("seen"))
-            # One grouped pass replaces distinct plus two anti-joins: a pair is new when no copy of it comes
-            # from the last two frontiers (tag 1).
-            known = cur.unionByName(prev).select("src", "node", F.lit(1).alias("seen"))
-            tagged = reached.unionByName(known).groupBy("src", "node").agg(F.max("seen").alias("seen"))
-            nxt = cut_lineage(tagged.where(F.col("seen") == 0).select("src", "node"))
-            n = nxt.count()
-            if n == 0:
+            reached = front.join(adj, ["u", "salt"]).select(F.col("v").alias("node"), "block", "bits",
+                                                            F.lit(0).cast("long").alias("seen"))
+            known = cur.unionByName(prev).select("node", "block", F.lit(0).cast("long").alias("bits"),
+                                                 F.col("bits").alias("seen"))
+            merged = reached.unionByName(known).groupBy("node", "block").agg(
+                F.bit_or("bits").bitwiseAND(F.bitwise_not(F.bit_or("seen"))).alias("bits"))
+            nxt = cut_lineage(merged.where("bits != 0"))
+            n = nxt.agg(F.sum(F.bit_count("bits"))).first()[0]
+            if not n:
                 return levels
-            levels.append((d, n))
+            levels.append((len(levels) + 1, n))
             prev, cur = cur, nxt
     finally:
         adj.unpersist()

@@ -1,9 +1,9 @@
 """Salting for joins on keys that may hold a large share of the rows.
 
-A key is hot when it holds more than ``share`` of the big side's rows (and at least ``min_rows``), so there are
-at most ``1 / share`` hot keys: a proven bound that makes the hot-key table safe to broadcast.  A hot key's
-big-side rows are spread over ``ceil(rows / limit)`` salt buckets (capped at ``max_salt``) by a hash of another
-column, and its small-side rows are repeated once per bucket; every other key keeps salt 0.
+A key is hot when it holds more than ``share`` of the big side's rows, so there are at most ``1 / share`` hot keys: a
+proven bound that makes the hot-key table safe to broadcast.  A hot key's big-side rows are spread over salt buckets
+of about that share by a hash of another column, and its small-side rows are repeated once per bucket; every other key
+keeps salt 0.
 """
 
 from __future__ import annotations
@@ -12,18 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SHARE = 0.001
-DEFAULT_MIN_ROWS = 100_000
-DEFAULT_MAX_SALT = 512
 
 
-def hot_keys(big: DataFrame, key: str, share: float = DEFAULT_SHARE, min_rows: int = DEFAULT_MIN_ROWS,
-             max_salt: int = DEFAULT_MAX_SALT) -> DataFrame:
-    """``(key, salts)`` for keys holding more than ``max(share * rows, min_rows)`` rows of ``big``."""
+def hot_keys(big: DataFrame, key: str, share: float = DEFAULT_SHARE) -> DataFrame:
+    """``(key, salts)`` for keys holding more than ``share`` of the rows of ``big``."""
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
-    limit = F.greatest(F.col("_total") * share, F.lit(float(min_rows)))
+    limit = F.col("_total") * share
     hot = counts.crossJoin(F.broadcast(total)).where(F.col("_n") > limit)
-    return hot.select(key, F.least(F.ceil(F.col("_n") / limit), F.lit(max_salt)).cast("int").alias("salts"))
+    return hot.select(key, F.ceil(F.col("_n") / limit).cast("int").alias("salts"))
 
 
 def hot_keys_or_none(big: DataFrame, key: str, **kw) -> DataFrame | None:
