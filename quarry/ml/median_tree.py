@@ -16,13 +16,12 @@ nodes and NULL feature and threshold at leaves.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.ml.stats import entropy_from_counts, exact_median, long_features
+from quarry.ml.stats import exact_medians, feature_name, long_features, n_log_n
 from quarry.operators.checkpoint import cut_lineage
 
 GAIN_DIGITS = 9
@@ -32,167 +31,65 @@ def _feature_value(features: Sequence[str]) -> Column:
     return F.element_at(F.array(*[F.col(f).cast("double") for f in features]), F.col("fidx") + 1)
 
 
-def node_entropy(active: DataFrame, label: str) -> DataFrame:
-    """``(tree, node, rows, classes, majority, h)`` for every node holding rows."""
-    counts = active.groupBy("tree", "node", label).agg(F.sum("w").alias("n"))
-    h = entropy_from_counts(counts, ["tree", "node"])
-    info = counts.groupBy("tree", "node").agg(
-        F.count(F.lit(1)).alias("classes"),
-        F.min_by(F.col(label), F.struct(-F.col("n"), F.col(label))).alias("majority"))
-    return info.join(h, ["tree", "node"]).select("tree", "node", F.col("total").alias("rows"), "classes",
-                                                 "majority", F.col("entropy").alias("h"))
-
-
-def split_candidates(active: DataFrame, features: Sequence[str], label: str,
-                     nodes: DataFrame | None = None) -> DataFrame:
-    """Per (tree, node, feature): median threshold, side sizes and information gain.
+def split_candidates(active: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Per (tree, node, feature): median threshold, side sizes and information gain, and the node's majority label.
 
     ``active`` has ``tree, node, w, label`` and the feature columns.  Returns
-    ``(tree, node, fidx, feature, threshold, n_left, n_right, gain)``.
+    ``(tree, node, fidx, threshold, n_left, n_right, gain, classes, majority, feature)``.
     """
-    nodes = nodes if nodes is not None else node_entropy(active, label)
-    long = long_features(active, ["tree", "node", label, "w"], features)
-    med = long.groupBy("tree", "node", "fidx", "feature").agg(
-        exact_median(F.col("value"), F.col("w")).alias("threshold"))
-    sided = long.join(med, ["tree", "node", "fidx", "feature"]).withColumn("left", F.col("value") <= F.col("threshold"))
-    counts = sided.groupBy("tree", "node", "fidx", "feature", "threshold", "left", label).agg(F.sum("w").alias("n"))
-    side_h = entropy_from_counts(counts, ["tree", "node", "fidx", "feature", "threshold", "left"])
-    per_feature = side_h.groupBy("tree", "node", "fidx", "feature", "threshold").agg(
-        F.coalesce(F.sum(F.when(F.col("left"), F.col("total"))), F.lit(0)).alias("n_left"),
-        F.coalesce(F.sum(F.when(~F.col("left"), F.col("total"))), F.lit(0)).alias("n_right"),
-        F.sum(F.col("total") * F.col("entropy")).alias("weighted_h"))
-    out = per_feature.join(nodes.select("tree", "node", "rows", "h"), ["tree", "node"])
-    gain = F.col("h") - F.col("weighted_h") / F.col("rows")
-    return out.select("tree", "node", "fidx", "feature", "threshold", "n_left", "n_right",
-                      F.round(gain, GAIN_DIGITS).alias("gain"))
+    group = ["tree", "node", "fidx"]
+    values = long_features(active, ["tree", "node", label, "w"], features) \
+        .groupBy(*group, label, "value").agg(F.sum("w").alias("n"))
+    medians = exact_medians(values, group).withColumnRenamed("median", "threshold")
+    left = F.when(F.col("value") <= F.col("threshold"), F.col("n")).otherwise(0)
+    sides = values.join(medians, group).groupBy(*group, "threshold", label).agg(
+        F.sum("n").alias("n"), F.sum(left).alias("l"), F.sum(F.col("n") - left).alias("r"))
+
+    def spread(n: str) -> Column:
+        """Entropy of the classes among these rows, times their number."""
+        return n_log_n(F.sum(n)) - F.sum(n_log_n(F.col(n)))
+
+    gain = (spread("n") - spread("l") - spread("r")) / F.sum("n")
+    return sides.groupBy(*group, "threshold").agg(
+        F.sum("l").alias("n_left"), F.sum("r").alias("n_right"), F.round(gain, GAIN_DIGITS).alias("gain"),
+        F.count(F.lit(1)).alias("classes"),
+        F.min_by(F.col(label), F.struct(-F.col("n"), F.col(label))).alias("majority"),
+    ).withColumn("feature", feature_name(features))
 
 
 def best_splits(candidates: DataFrame) -> DataFrame:
     """The winning candidate per (tree, node): greatest rounded gain, ties to the earlier feature."""
-    best = F.max_by(F.struct("fidx", "feature", "threshold", "n_left", "n_right", "gain"),
+    best = F.max_by(F.struct("fidx", "feature", "threshold", "n_left", "n_right", "gain", "classes", "majority"),
                     F.struct(F.col("gain"), -F.col("fidx")))
     return candidates.groupBy("tree", "node").agg(best.alias("b")).select("tree", "node", "b.*")
 
 
-MODEL_SCHEMA = ("tree int, node long, depth int, fidx int, feature string, threshold double, label int, "
-                "rows long")
-LOCAL_ROWS = 100_000
-
-
-def _entropy(counts: np.ndarray) -> float:
-    total = counts.sum()
-    p = counts[counts > 0] / total
-    return float(-(p * np.log2(p)).sum()) + 0.0
-
-
-def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
-    """Median of the multiset where each value occurs ``weight`` times; mean of the two middle values."""
-    order = np.argsort(values, kind="stable")
-    v, cw = values[order], np.cumsum(weights[order])
-    total = int(cw[-1])
-    lo = v[np.searchsorted(cw, (total - 1) // 2, side="right")]
-    hi = v[np.searchsorted(cw, total // 2, side="right")]
-    return float(0.5 * lo + 0.5 * hi)
-
-
-def grow_subtree(rows: pd.DataFrame, features: Sequence[str], label: str, max_depth: int) -> pd.DataFrame:
-    """Grow the subtree below one node from its rows, with the same rules as the distributed levels.
-
-    ``rows`` holds one (tree, node) with columns ``tree, node, depth0, w``, the label and the features.
-    """
-    tree, first, depth0 = int(rows["tree"].iat[0]), int(rows["node"].iat[0]), int(rows["depth0"].iat[0])
-    x = rows[list(features)].to_numpy(dtype=float)
-    classes, y = np.unique(rows[label].to_numpy(), return_inverse=True)
-    w = rows["w"].to_numpy(dtype=np.int64)
-    out = []
-    stack = [(first, depth0, np.arange(len(rows)))]
-    while stack:
-        node, depth, idx = stack.pop()
-        yi, wi = y[idx], w[idx]
-        counts = np.bincount(yi, weights=wi, minlength=len(classes))
-        n = counts.sum()
-        majority = classes[int(np.argmax(counts))].item()
-        split = None
-        if np.count_nonzero(counts) > 1 and depth < max_depth:
-            h = _entropy(counts)
-            for f in range(len(features)):
-                v = x[idx, f]
-                thr = _weighted_median(v, wi)
-                left = v <= thr
-                cl = np.bincount(yi[left], weights=wi[left], minlength=len(classes))
-                cr = counts - cl
-                nl, nr = cl.sum(), cr.sum()
-                weighted = (nl * _entropy(cl) if nl > 0 else 0.0) + (nr * _entropy(cr) if nr > 0 else 0.0)
-                gain = round(h - weighted / n, GAIN_DIGITS)
-                if split is None or gain > split[3]:
-                    split = (f, thr, left, gain, nl, nr)
-        if split is None or split[4] == 0 or split[5] == 0:
-            out.append((tree, node, depth, None, None, None, majority, int(n)))
-            continue
-        f, thr, left, _, _, _ = split
-        out.append((tree, node, depth, f, features[f], thr, None, int(n)))
-        stack.append((node * 2 + 1, depth + 1, idx[~left]))
-        stack.append((node * 2, depth + 1, idx[left]))
-    frame = pd.DataFrame(out, columns=["tree", "node", "depth", "fidx", "feature", "threshold", "label", "rows"])
-    return frame.astype({"fidx": "Int32", "label": "Int32", "threshold": "float64"})
-
-
-def fit_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth: int = 20,
-              local_rows: int = LOCAL_ROWS) -> DataFrame:
+def fit_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth: int = 20) -> DataFrame:
     """Grow one median tree per ``tree`` value of ``rows`` (columns ``tree``, ``w``, label, features).
 
-    Nodes holding more than ``local_rows`` rows split through distributed aggregations, one pass per level for
-    all such nodes of all trees.  A node with at most ``local_rows`` rows grows its whole subtree inside one
-    task (``applyInPandas`` grouped by tree and node), so no task ever holds more than ``local_rows`` rows.
-    Returns the model table; each level's open rows and model rows are checkpointed.
+    Each level splits all open nodes of all trees together.  Its part of the model and the rows that move on are
+    checkpointed.
     """
     feats = list(features)
     active = cut_lineage(rows.where(F.col("w") > 0)
                          .select(F.col("tree").cast("int").alias("tree"), F.lit(1).cast("long").alias("node"),
                                  F.col("w").cast("long").alias("w"), label, *feats))
     levels = []
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        return grow_subtree(pdf, feats, label, max_depth)
-
     for depth in range(max_depth + 1):
-        nodes = cut_lineage(node_entropy(active, label).join(
-            active.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("records")), ["tree", "node"]))
-        small = nodes.where(F.col("records") <= local_rows).select("tree", "node")
-        local = active.join(small, ["tree", "node"], "left_semi").withColumn("depth0", F.lit(depth))
-        levels.append(cut_lineage(local.groupBy("tree", "node").applyInPandas(grow, MODEL_SCHEMA)))
-        big = nodes.where(F.col("records") > local_rows)
-        if big.isEmpty():
-            break
-        active = active.join(big.select("tree", "node"), ["tree", "node"], "left_semi")
-        if depth < max_depth:
-            impure = big.where(F.col("classes") > 1)
-            open_rows = active.join(impure.select("tree", "node"), ["tree", "node"], "left_semi")
-            chosen = best_splits(split_candidates(open_rows, feats, label, impure))
-            decided = big.join(chosen, ["tree", "node"], "left")
-            leaf = (F.col("classes") == 1) | (F.col("n_left") == 0) | (F.col("n_right") == 0) | \
-                F.col("fidx").isNull()
-        else:
-            decided = big.select("*", F.lit(None).cast("int").alias("fidx"),
-                                 F.lit(None).cast("string").alias("feature"),
-                                 F.lit(None).cast("double").alias("threshold"))
-            leaf = F.lit(True)
-        level = cut_lineage(decided.select(
+        nodes = best_splits(split_candidates(active, feats, label))
+        split = (F.col("classes") > 1) & (F.col("n_left") > 0) & (F.col("n_right") > 0) & F.lit(depth < max_depth)
+        level = cut_lineage(nodes.select(
             "tree", "node", F.lit(depth).alias("depth"),
-            F.when(~leaf, F.col("fidx")).alias("fidx"), F.when(~leaf, F.col("feature")).alias("feature"),
-            F.when(~leaf, F.col("threshold")).alias("threshold"),
-            F.when(leaf, F.col("majority")).cast("int").alias("label"), F.col("rows").cast("long").alias("rows")))
+            *[F.when(split, F.col(c)).alias(c) for c in ("fidx", "feature", "threshold")],
+            F.when(~split, F.col("majority")).cast("int").alias("label"), (F.col("n_left") + F.col("n_right")).alias("rows")))
         levels.append(level)
-        inner = level.where(F.col("label").isNull()).select("tree", "node", "fidx", "threshold")
-        moved = active.join(inner, ["tree", "node"]).withColumn(
-            "node", F.col("node") * 2 + F.when(_feature_value(feats) > F.col("threshold"), 1).otherwise(0))
-        active = cut_lineage(moved.select("tree", "node", "w", label, *feats))
-        if active.isEmpty():
+        splits = level.where("fidx IS NOT NULL").select("tree", "node", "fidx", "threshold")
+        if splits.isEmpty():
             break
-    model = levels[0]
-    for lv in levels[1:]:
-        model = model.unionByName(lv)
-    return model
+        right = _feature_value(feats) > F.col("threshold")
+        active = cut_lineage(active.join(splits, ["tree", "node"]).select(
+            "tree", (F.col("node") * 2 + right.cast("long")).alias("node"), "w", label, *feats))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def predict(rows: DataFrame, model: DataFrame, features: Sequence[str], key: Sequence[str],

@@ -1,27 +1,33 @@
-"""Label entropy, exact medians and information gain as grouped aggregates."""
+"""Label entropy and exact medians as grouped aggregates."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def long_features(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """``(*keys, fidx, feature, value)``: one row per row and feature (``fidx`` keeps the feature order)."""
-    items = [F.struct(F.lit(i).alias("fidx"), F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-             for i, f in enumerate(features)]
+    """``(*keys, fidx, value)``: one row per row and feature, ``fidx`` being the feature's position."""
+    items = [F.struct(F.lit(i).alias("fidx"), F.col(f).cast("double").alias("value")) for i, f in enumerate(features)]
     return df.select(*keys, F.inline(F.array(*items)))
 
 
+def feature_name(features: Sequence[str]) -> Column:
+    """The name of feature ``fidx``."""
+    return F.element_at(F.array(*[F.lit(f) for f in features]), F.col("fidx") + 1)
+
+
+def n_log_n(n: Column) -> Column:
+    return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
+
+
 def entropy_from_counts(counts: DataFrame, by: Sequence[str], n: str = "n") -> DataFrame:
     """``(*by, total, entropy)``: base-2 Shannon entropy of the class counts ``n`` in each group."""
-    tot = counts.groupBy(*by).agg(F.sum(n).alias("total"))
-    j = counts.join(tot, list(by)) if by else counts.crossJoin(tot)
-    p = F.col(n) / F.col("total")
-    return j.groupBy(*by).agg(F.first("total").alias("total"),
-                              (-F.sum(F.when(p > 0, p * F.log2(p)).otherwise(0.0)) + F.lit(0.0)).alias("entropy"))
+    total = F.sum(n)
+    entropy = F.when(F.count_if(F.col(n) > 0) > 1, F.log2(total) - F.sum(n_log_n(F.col(n))) / total).otherwise(0.0)
+    return counts.groupBy(*by).agg(total.alias("total"), entropy.alias("entropy"))
 
 
 def label_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -29,27 +35,31 @@ def label_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     return entropy_from_counts(counts, by)
 
 
-def exact_median(col: Column, weight: Column | None = None) -> Column:
-    """Middle value, or the mean of the two middle values for an even count (weights are integer copies)."""
-    if weight is None:
-        return F.percentile(col, 0.5)
-    return F.percentile(col, F.lit(0.5), weight)
-
-
-def feature_medians(df: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """``(*by, feature, median)`` over non-NULL values."""
-    long = long_features(df, by, features).where(F.col("value").isNotNull())
-    return long.groupBy(*by, "fidx", "feature").agg(exact_median(F.col("value")).alias("median")) \
-        .select(*by, "feature", "median", "fidx")
+def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(*by, median)`` of values that occur ``n`` times: the middle value, or the mean of the two middle ones.
 
+    ``counts`` has the columns ``by``, ``value`` and ``n``, and may repeat a value; NULL values don't count.  The
+    values are first counted by their single-precision neighbour, which keeps their order, and then exactly among
+    those with the neighbours that hold the middle ranks.  So no task sorts all values of a large group.
+    """
+    group = Window.partitionBy("group")
+    values = counts.where("value IS NOT NULL AND n > 0").select(
+        F.struct(*by).alias("group"), F.col("value").cast("float").alias("near"), "value", "n")
 
-def split_side(value: Column, threshold: Column) -> Column:
-    """``left`` when a number is ``<=`` the threshold, else ``right``.
+    def middle(sizes: DataFrame, order: str) -> DataFrame:
+        upto = F.col("skipped") + F.sum("n").over(group.orderBy(order))
+        return sizes.withColumn("upto", upto).where("upto > (total - 1) div 2 AND upto - n <= total div 2")
 
-    For text columns the test is equality, as for a categorical split.
-    """
-    return F.when(value <= threshold, "left").otherwise("right")
+    near = values.groupBy("group", "near").agg(F.sum("n").alias("n")).select(
+        "*", F.sum("n").over(group).alias("total"), F.lit(0).alias("skipped"))
+    kept = middle(near, "near").select("group", "near", "total",
+                                       F.min(F.col("upto") - F.col("n")).over(group).alias("skipped"))
+    exact = values.join(kept, ["group", "near"]).groupBy("group", "total", "skipped", "value").agg(F.sum("n").alias("n"))
+    median = 0.5 * F.min("value") + 0.5 * F.max("value")
+    return middle(exact, "value").groupBy("group").agg(median.alias("median")).select("group.*", "median")
 
 
-def categorical_side(value: Column, category: Column) -> Column:
-    return F.when(value == category, "left").otherwise("right")
+def feature_medians(df: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """``(*by, feature, median)`` over non-NULL values."""
+    counts = long_features(df, by, features).groupBy(*by, "fidx", "value").agg(F.count(F.lit(1)).alias("n"))
+    return exact_medians(counts, [*by, "fidx"]).select(*by, feature_name(features).alias("feature"), "median")

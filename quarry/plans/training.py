@@ -66,7 +66,7 @@ def label_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_medians_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of each feature per class, over non-NULL values of all rows."""
-    return feature_medians(features_table(spark, data_dir), [LABEL], FEATURES).drop("fidx")
+    return feature_medians(features_table(spark, data_dir), [LABEL], FEATURES)
 
 
 def tree_rows(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quarry.ml import median_tree as mt
 from quarry.ml.models import regression_errors
 from quarry.ml.split import FEATURES
-from quarry.ml.stats import entropy_from_counts
+from quarry.ml.stats import entropy_from_counts, exact_medians
 from quarry.plans import training as tr
 from tests.oracle import assert_matches_sql, assert_rows_equal, duckdb_rows
 
@@ -100,12 +100,14 @@ def test_median_tree_matches_brute_force(spark, small_dir, odd_dir):
         assert_rows_equal(got, exp, ordered=True)
 
 
-def test_distributed_levels_match_local_growth(spark, small_dir):
-    rows = tr.tree_rows(tr.training(spark, small_dir))
-    local = mt.fit_trees(rows, FEATURES, "y", max_depth=4)
-    distributed = mt.fit_trees(rows, FEATURES, "y", max_depth=4, local_rows=0)
-    cols = ["tree", "node", "depth", "fidx", "feature", "threshold", "label", "rows"]
-    assert_rows_equal(distributed.select(*cols).collect(), local.select(*cols).collect())
+def test_exact_medians(spark):
+    cases = {"even": [1.0, 2.0, 4.0, 9.0], "odd": [3.0, -1.0, 2.0], "repeated": [5.0, 5.0, 5.0, 7.0],
+             "negative": [-3.5, -1e300, -0.0, 0.0, -2.5, -1e-300], "two apart": [-1e9, 1e9], "one": [0.1], None: [8.0, 6.0]}
+    rows = [(g, v, 1) for g, values in cases.items() for v in values]
+    rows += [("weighted", 1.0, 3), ("weighted", 2.0, 2), ("weighted", 9.0, 1), ("even", None, 5)]
+    got = exact_medians(spark.createDataFrame(rows, "g string, value double, n long"), ["g"]).collect()
+    assert {r.g: r.median for r in got} == {"even": 3.0, "odd": 2.0, "repeated": 5.0, "negative": -1.25 - 5e-301,
+                                            "two apart": 0.0, "one": 0.1, None: 7.0, "weighted": 1.5}
 
 
 def test_prediction_routes_like_brute_force(spark, small_dir):
