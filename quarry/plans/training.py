@@ -182,38 +182,17 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_fold_scores(df: DataFrame) -> list[tuple]:
-    """``(search, setting, max_depth, trees, kernel, c, fold, accuracy, fit_seconds)`` for the forest grid.
-
-    Per (fold, tree count) the forest is fit at the deepest grid depth first.  Tree growth is deterministic for
-    a fixed seed, and a depth limit above the deepest level any tree reached never comes into play, so that
-    fit is exactly the model of every such limit; only limits at or below the reached depth are fit again.
-    """
+    """``(search, setting, max_depth, trees, kernel, c, fold, accuracy, fit_seconds)`` for the forest grid."""
     train = _train(df)
-    deepest = max(GRID_DEPTHS)
-
-    def accuracy(model, held: DataFrame) -> float:
-        scored = model.transform(held)
-        return float(scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0])
 
-    def task(f: int, trees: int):
+    def task(f: int, trees: int, depth: int):
         def run():
-            fit_rows = train.where(F.col("fold") != f)
-            held = train.where(F.col("fold") == f)
-            seed = FOREST_SEED + f
-            model, seconds = timed(lambda: forest(trees, deepest, LABEL, seed).fit(fit_rows))
-            reached = max(t.depth for t in model.trees)
-            full = accuracy(model, held)
-            out = []
-            for depth in GRID_DEPTHS:
-                if depth > reached or depth == deepest:
-                    acc, secs = full, seconds
-                else:
-                    m, secs = timed(lambda: forest(trees, depth, LABEL, seed).fit(fit_rows))
-                    acc = accuracy(m, held)
-                out.append(("forest", f"max_depth={depth},trees={trees}", depth, trees, None, None, f, acc, secs))
-            return out
+            model, seconds = timed(lambda: forest(trees, depth, LABEL, FOREST_SEED + f).fit(train.where(F.col("fold") != f)))
+            scored = model.transform(train.where(F.col("fold") == f))
+            accuracy = scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
+            return [("forest", f"max_depth={depth},trees={trees}", depth, trees, None, None, f, float(accuracy), seconds)]
         return run
-    return run_parallel([task(f, k) for f in range(GRID_FOLDS) for k in GRID_TREES])
+    return run_parallel([task(f, k, d) for f in range(GRID_FOLDS) for k in GRID_TREES for d in GRID_DEPTHS])
 
 
 SCORE_SCHEMA = ("search string, setting string, max_depth int, trees int, kernel string, c double, fold int, "
