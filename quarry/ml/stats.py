@@ -1,4 +1,4 @@
-"""Label entropy and exact medians as grouped aggregates."""
+"""Label entropy, exact medians and information gain as grouped aggregates."""
 
 from __future__ import annotations
 
@@ -9,25 +9,19 @@ from pyspark.sql import functions as F
 
 
 def long_features(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """``(*keys, fidx, value)``: one row per row and feature, ``fidx`` being the feature's position."""
-    items = [F.struct(F.lit(i).alias("fidx"), F.col(f).cast("double").alias("value")) for i, f in enumerate(features)]
+    """``(*keys, fidx, feature, value)``: one row per row and feature (``fidx`` keeps the feature order)."""
+    items = [F.struct(F.lit(i).alias("fidx"), F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+             for i, f in enumerate(features)]
     return df.select(*keys, F.inline(F.array(*items)))
 
 
-def feature_name(features: Sequence[str]) -> Column:
-    """The name of feature ``fidx``."""
-    return F.element_at(F.array(*[F.lit(f) for f in features]), F.col("fidx") + 1)
-
-
-def n_log_n(n: Column) -> Column:
-    return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
-
-
 def entropy_from_counts(counts: DataFrame, by: Sequence[str], n: str = "n") -> DataFrame:
     """``(*by, total, entropy)``: base-2 Shannon entropy of the class counts ``n`` in each group."""
-    total = F.sum(n)
-    entropy = F.when(F.count_if(F.col(n) > 0) > 1, F.log2(total) - F.sum(n_log_n(F.col(n))) / total).otherwise(0.0)
-    return counts.groupBy(*by).agg(total.alias("total"), entropy.alias("entropy"))
+    tot = counts.groupBy(*by).agg(F.sum(n).alias("total"))
+    j = counts.join(tot, list(by)) if by else counts.crossJoin(tot)
+    p = F.col(n) / F.col("total")
+    return j.groupBy(*by).agg(F.first("total").alias("total"),
+                              (-F.sum(F.when(p > 0, p * F.log2(p)).otherwise(0.0)) + F.lit(0.0)).alias("entropy"))
 
 
 def label_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -35,6 +29,13 @@ def label_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     return entropy_from_counts(counts, by)
 
 
+def exact_median(col: Column, weight: Column | None = None) -> Column:
+    """Middle value, or the mean of the two middle values for an even count (weights are integer copies)."""
+    if weight is None:
+        return F.percentile(col, 0.5)
+    return F.percentile(col, F.lit(0.5), weight)
+
+
 def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``(*by, median)`` of values that occur ``n`` times: the middle value, or the mean of the two middle ones.
 
@@ -61,5 +62,5 @@ def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def feature_medians(df: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """``(*by, feature, median)`` over non-NULL values."""
-    counts = long_features(df, by, features).groupBy(*by, "fidx", "value").agg(F.count(F.lit(1)).alias("n"))
-    return exact_medians(counts, [*by, "fidx"]).select(*by, feature_name(features).alias("feature"), "median")
+    counts = long_features(df, by, features).groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    return exact_medians(counts, [*by, "feature"])
