@@ -61,7 +61,7 @@ def merge_pages(table: KeyedTable, pages: DataFrame) -> DataFrame:
     A later fetch of a (set, page) replaces all of that page's lines; replaying pages already merged changes
     nothing.
     """
-    table.append(pages.select("set_num", "page", "fetched_at", "results"))
+    table.merge(pages.select("set_num", "page", "fetched_at", "results"))
     return current_lines(table.current())
 
 

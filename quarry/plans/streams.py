@@ -119,7 +119,7 @@ def incremental_heaviest_edges(spark: SparkSession, source: str, table_dir: str,
                                max_files: int | None = None) -> DataFrame:
     """Each source's heaviest out-edge kept current as edge batches arrive.
 
-    Every micro-batch reduces its own edges to one winner per source (no state store) and appends it; the
+    Every micro-batch reduces its own edges to one winner per source (no state store) and merges it; the
     table keeps, per source, the winner under (weight, then smaller dst), so a later batch only replaces a row
     it beats and replays change nothing.
     """
@@ -143,7 +143,7 @@ EVENT_COLUMNS = ("event_id", "ts", "state", "region", "magnitude", "deaths")
 
 def merge_events(table: KeyedTable, arriving: DataFrame) -> DataFrame:
     """Merge arriving events by event id; repeated deliveries are identical and collapse into one row."""
-    table.append(arriving)
+    table.merge(arriving)
     return table.current()
 
 

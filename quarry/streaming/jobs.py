@@ -3,7 +3,7 @@
 Each job reads landed parquet files as a stream, keeps its running aggregate in Spark's state store and
 upserts every micro-batch's changed rows into a :class:`KeyedTable` through ``foreachBatch``.  Progress
 (offsets and state) lives in the checkpoint folder, so a stopped job resumes where it left off; a batch that is
-replayed after a failure appends the same changes under the same batch id, which the keyed table absorbs.
+replayed after a failure merges the same rows under the same batch id, which changes nothing.
 """
 
 from __future__ import annotations
@@ -37,10 +37,10 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
 
 def upsert_sink(table: KeyedTable, per_batch: Callable[[DataFrame], DataFrame] | None = None
                 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending the batch's rows (after ``per_batch``) tagged with the batch id."""
+    """``foreachBatch`` function merging the batch's rows (after ``per_batch``) tagged with the batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = per_batch(batch) if per_batch is not None else batch
-        table.append(rows.withColumn(BATCH, F.lit(batch_id).cast("long")))
+        table.merge(rows.withColumn(BATCH, F.lit(batch_id).cast("long")))
     return write
 
 

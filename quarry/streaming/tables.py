@@ -1,58 +1,111 @@
-"""Keyed tables maintained by appending changes.
+"""Keyed tables on plain parquet: one stored row per key, replaced bucket by bucket.
 
-A keyed table is a folder of parquet change sets.  Each change carries an ordering value (a batch number, a
-fetch time); the current table holds, per key, the change that is greatest under that order.  Writing a change
-set twice, or out of order, leaves the current table as it was, which is what makes a replayed micro-batch or
-a re-run merge harmless.  Appends never delete files, and a change set only becomes visible once Spark's
-output committer has finished the write.
+A keyed table is a folder.  Its keys are dealt to a fixed number of buckets by hash.  Merging a change set rewrites
+only the buckets it touches, each into a new folder, and then publishes a manifest: one small row that names the
+folder of every bucket.  Readers open just the folders of the newest manifest, so a merge that stops early leaves the
+table as it was, and the next one starts from there.  One job at a time may merge into a table.
 
-Without a transactional table format this is the merge that plain parquet allows: cost per merge is the size of
-the change set, and reading the current table groups the changes by key.  ``compact`` folds the changes into
-one base change set when the log grows long.
+Per key the row that is greatest under the ordering columns (a batch number, a fetch time) wins.  So merging a change
+set twice, or out of order, changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
+
+MANIFEST = "version long, columns string, dealt int, buckets map<int, string>"
 
 
 class KeyedTable:
-    """Current-value table over appended change sets; ``order`` picks the winning change per key."""
+    """One row per key; ``order`` picks the winner among rows of a key, then the other columns do.
+
+    ``buckets`` is fixed when the table is first written: more of them make a small change set rewrite less.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
+        self.buckets = buckets
+        self._made: set[str] = set()
+        self._replaced: list[str] = []
+
+    def current(self) -> DataFrame | None:
+        """The table as of now, or None before the first merge.  It stays readable until the second merge after it."""
+        manifest = self._manifest()
+        return None if manifest is None else self._read(manifest, list(manifest.buckets))
+
+    def merge(self, changes: DataFrame) -> None:
+        """Merge rows that have the key and ordering columns; every merge must bring the same columns."""
+        manifest = self._manifest()
+        version, dealt, kept = (manifest.version, manifest.dealt, manifest.buckets) if manifest else (0, self.buckets, {})
+        if manifest and _types(_schema(manifest)) != _types(changes.schema):
+            raise ValueError(f"the table has {_types(_schema(manifest))}, the change set {_types(changes.schema)}")
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(dealt)).cast("int")
+        rows, staged = changes.withColumn("_bucket", bucket), []
+        if manifest:
+            staged = [self._write(rows)]
+            arriving = self._read_folder(staged[0], changes.schema)
+            stored = self._read(manifest, [b for b in self._buckets_in(arriving) if b in kept])
+            rows = stored.withColumn("_bucket", bucket).unionByName(arriving)
+        folder = self._write(self._winners(rows, changes.columns))
+        written = {b: f"{folder}/_bucket={b}" for b in self._buckets_in(self._read_folder(folder, changes.schema))}
+        entry = (version + 1, changes.schema.json(), dealt, kept | written)
+        self.spark.createDataFrame([entry], MANIFEST).coalesce(1).write.parquet(f"{self.path}/manifests/{uuid.uuid4().hex}")
+        self._remove(staged + self._replaced)
+        self._replaced = [kept[b] for b in written if b in kept and kept[b].rsplit("/", 1)[0] in self._made]
+
+    def _winners(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        others = [c for c in columns if c not in self.keys]
+        rank = F.struct(*self.order, *[c for c in others if c not in self.order])
+        best = rows.groupBy("_bucket", *self.keys).agg(F.max_by(F.struct(*others), rank).alias("_row"))
+        return best.select(*self.keys, *[F.col("_row")[c].alias(c) for c in others], "_bucket")
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        self._made.add(folder)
+        # Spark evens out the files of a rebalanced write, so a large bucket isn't left to one task.
+        rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+        return folder
 
-    def append(self, changes: DataFrame) -> None:
-        """Add a change set (must carry the key and order columns)."""
-        folder = f"{self.path}/changes/{uuid.uuid4().hex}"
-        changes.write.mode("errorifexists").parquet(folder)
+    def _read_folder(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(StructType(list(schema)).add("_bucket", "integer")).parquet(folder)
 
-    def changes(self) -> DataFrame | None:
+    def _buckets_in(self, rows: DataFrame) -> list[int]:
+        return [r[0] for r in rows.select("_bucket").distinct().collect()]  # at most as many as there are buckets
+
+    def _manifest(self):
         try:
-            return self.spark.read.parquet(f"{self.path}/changes/*")
-        except AnalysisException:
-            return None
+            found = self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifests/*")
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return found.orderBy(F.desc("version")).first()
 
-    def current(self) -> DataFrame | None:
-        """One row per key: the change greatest under ``order``, then under the remaining columns."""
-        log = self.changes()
-        if log is None:
-            return None
-        others = [c for c in log.columns if c not in self.keys]
-        rank = F.struct(*[F.col(c) for c in self.order], *[F.col(c) for c in others if c not in self.order])
-        best = F.max_by(F.struct(*[F.col(c) for c in others]), rank).alias("_row")
-        return log.groupBy(*self.keys).agg(best).select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-
-    def compact(self) -> None:
-        """Fold all change sets into one; older change sets stay on disk and still agree with it."""
-        cur = self.current()
-        if cur is not None:
-            self.append(cur)
+    def _read(self, manifest, buckets: Sequence[int]) -> DataFrame:
+        schema = _schema(manifest)
+        folders = [manifest.buckets[b] for b in buckets]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _remove(self, folders: Sequence[str]) -> None:
+        """Delete folders that this object wrote and no readable version names any more."""
+        for folder in folders:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _schema(manifest) -> StructType:
+    return StructType.fromJson(json.loads(manifest.columns))
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema}

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import interactions as qa
@@ -98,13 +99,38 @@ def test_event_upsert_replay_is_harmless(spark, sf_dir, scratch_dir):
     assert set(st.quake_event_upsert(spark, sf_dir).columns) == set(st.EVENT_COLUMNS)
 
 
-def test_keyed_table_compaction_keeps_current_rows(spark, scratch_dir):
-    table = KeyedTable(spark, scratch_dir + "/kt", ["k"], ["v"])
+def test_keyed_table_keeps_one_row_per_key(spark, scratch_dir):
+    columns = "k int, v int, note string"
+    path = scratch_dir + "/kt"
+    table = KeyedTable(spark, path, ["k"], ["v"], buckets=4)
     assert table.current() is None
-    table.append(spark.createDataFrame([(1, 5, "a"), (2, 1, "b")], "k int, v int, note string"))
-    table.append(spark.createDataFrame([(1, 3, "old"), (2, 4, "c"), (3, 0, "d")], "k int, v int, note string"))
-    before = sorted(tuple(r) for r in table.current().collect())
-    assert before == [(1, 5, "a"), (2, 4, "c"), (3, 0, "d")]
-    table.compact()
-    table.append(spark.createDataFrame([(2, 4, "c")], "k int, v int, note string"))
-    assert sorted(tuple(r) for r in table.current().collect()) == before
+    table.merge(spark.createDataFrame([(1, 5, "a"), (2, 1, "b"), (None, 1, "n")], columns))
+    before = table.current()
+    table.merge(spark.createDataFrame([(1, 3, "old"), (2, 4, "c"), (3, 0, "d"), (3, 0, "d")], columns))
+    expected = [(None, 1, "n"), (1, 5, "a"), (2, 4, "c"), (3, 0, "d")]
+    assert_rows_equal(before.collect(), [(None, 1, "n"), (1, 5, "a"), (2, 1, "b")])
+    for _ in range(3):
+        KeyedTable(spark, path, ["k"], ["v"]).merge(spark.createDataFrame([(2, 4, "c"), (3, -1, "e")], columns))
+        assert_rows_equal(table.current().collect(), expected)
+    table.merge(spark.createDataFrame([], columns))
+    assert_rows_equal(table.current().collect(), expected)
+    with pytest.raises(ValueError):
+        table.merge(spark.createDataFrame([("1", 5, "a")], "k string, v int, note string"))
+
+
+def test_keyed_table_ignores_a_merge_that_stopped_early(spark, scratch_dir, monkeypatch):
+    table = KeyedTable(spark, scratch_dir + "/stopped", ["k"], ["v"])
+    table.merge(spark.createDataFrame([(1, 1)], "k int, v int"))
+    with monkeypatch.context() as m:
+        m.setattr(table, "_winners", lambda rows, columns: rows.select(F.raise_error(F.lit("lost")).alias("k"), "_bucket"))
+        with pytest.raises(Exception, match="lost"):
+            table.merge(spark.createDataFrame([(1, 2)], "k int, v int"))
+    assert_rows_equal(table.current().collect(), [(1, 1)])
+    table.merge(spark.createDataFrame([(1, 3)], "k int, v int"))
+    assert_rows_equal(table.current().collect(), [(1, 3)])
+
+
+def test_keyed_table_of_an_empty_change_set(spark, scratch_dir):
+    table = KeyedTable(spark, scratch_dir + "/empty", ["k"], ["v"])
+    table.merge(spark.createDataFrame([], "k int, v int"))
+    assert table.current().collect() == [] and table.current().columns == ["k", "v"]
