@@ -85,10 +85,11 @@ class PageRankStep:
 
 
 def pagerank_steps(edges: DataFrame, iterations: int, damping: float = 0.85,
-                   teleport: DataFrame | None = None) -> Iterator[PageRankStep]:
+                   teleport: DataFrame | None = None, vertices: DataFrame | None = None) -> Iterator[PageRankStep]:
     """Power iteration ``r'(v) = (1 - d) * t(v) + d * sum(r(u) / outdeg(u))`` over edges ``u -> v``.
 
-    Vertices are the ids in ``edges``; the start vector is uniform.  Repeated edges count each time, and mass
+    Vertices are the ids in ``edges`` and those in ``vertices``, an optional table ``(id, start)`` that also gives start
+    scores; other vertices start with an equal share.  Repeated edges count each time, and mass
     at vertices without out-edges is lost (nothing renormalises).  ``teleport`` is ``(id, t)`` with ``t``
     summing to 1; the default is uniform.
 
@@ -103,16 +104,19 @@ def pagerank_steps(edges: DataFrame, iterations: int, damping: float = 0.85,
     links = salt_big(pairs, "src", "dst", hot).repartition("src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     ends = F.inline(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("out")),
                             F.struct(F.col("dst").alias("id"), F.lit(0).alias("out"))))
-    vertices = cut_lineage(e.select(ends).groupBy("id").agg(F.sum("out").alias("outdeg")))
+    found = e.select(ends).withColumn("start", F.lit(None).cast("double"))
+    if vertices is not None:
+        found = found.unionByName(vertices.select("id", F.lit(0).alias("out"), "start"))
+    vertices = cut_lineage(found.groupBy("id").agg(F.sum("out").alias("outdeg"), F.max("start").alias("start")))
     n = vertices.count()
     if teleport is None:
-        base = vertices.withColumn("t", F.lit(1.0 / n))
+        base = vertices.withColumn("t", F.lit(1.0 / max(n, 1)))
     else:
         base = vertices.join(teleport, "id", "left").withColumn("t", F.coalesce("t", F.lit(0.0)))
     # The teleport term enters each step as one more contribution per vertex, so a step is one join of the
     # scores to the links and one grouped sum (map-side partial sums, then a single shuffle by vertex).
     base = cut_lineage(base.select("id", "outdeg", ((1 - damping) * F.col("t")).alias("c")))
-    ranks = vertices.withColumn("score", F.lit(1.0 / n))
+    ranks = vertices.withColumn("score", F.coalesce("start", F.lit(1.0 / max(n, 1))))
     try:
         for step in range(1, iterations + 1):
             sent = ranks.where("outdeg > 0").select(F.col("id").alias("src"), (F.col("score") / F.col("outdeg")).alias("s"))

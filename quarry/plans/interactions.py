@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import (bfs_level_counts, in_degrees, out_degrees, path_statistics,
@@ -55,9 +55,9 @@ def edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return interaction_edges(read_table(spark, data_dir, "qa_interactions"))
 
 
-def qa_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw interactions: write the edge table and a rejects table with a reason per dropped row."""
-    raw = read_table(spark, data_dir, "qa_interactions")
+def load_interactions(spark: SparkSession, path: str) -> DataFrame:
+    """Clean a raw interaction file: write the edge table and a rejects table with a reason per dropped row."""
+    raw = read_interactions_csv(spark, path)
     write_table(raw.withColumn("reason", reject_reason(raw)).where(F.col("reason").isNotNull()),
                 output_path(spark, "qa_rejects"))
     return write_table(with_time(interaction_edges(raw)), output_path(spark, "qa_edges"))
@@ -106,6 +106,24 @@ def qa_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
     return e.groupBy(year).agg(F.approx_count_distinct("dst", rsd).alias("users"))
 
 
+def answerer_retention(e: DataFrame) -> DataFrame:
+    """``(cohort, months_later, users, share)``: users by the month of their first answer who answer again later.
+
+    A user's active months are few, so they are kept as one set per user, and no second pass over the rows is needed.
+    """
+    month = F.trunc(F.to_date(F.timestamp_seconds("timestamp")), "month")
+    months = e.where("timestamp IS NOT NULL").groupBy("dst").agg(F.collect_set(month).alias("active"))
+    seen = months.select(F.array_min("active").alias("cohort"), F.explode("active").alias("month"))
+    later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    users = seen.groupBy("cohort", later).agg(F.count(F.lit(1)).alias("users"))
+    return users.withColumn("share", F.col("users") / F.max("users").over(Window.partitionBy("cohort")))
+
+
+def qa_answerer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each first month answer again in each later month."""
+    return answerer_retention(edges(spark, data_dir))
+
+
 def user_roles(e: DataFrame) -> DataFrame:
     """``(id, asks, answers)`` for every id that is a questioner or an answerer."""
     roles = e.select(F.inline(F.array(
@@ -182,6 +200,16 @@ SELECT CAST(year(to_timestamp(timestamp)) AS INTEGER) AS year, COUNT(DISTINCT ds
 FROM {_VALID} WHERE timestamp IS NOT NULL GROUP BY 1
 """
 
+QA_ANSWERER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT dst, date_trunc('month', to_timestamp(timestamp)::TIMESTAMP)::DATE AS month
+           FROM {_VALID} WHERE timestamp IS NOT NULL),
+     f AS (SELECT dst, MIN(month) AS cohort FROM a GROUP BY dst),
+     s AS (SELECT cohort, COUNT(*) AS size FROM f GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, COUNT(*) AS users,
+       COUNT(*) / ANY_VALUE(size) AS share
+FROM a JOIN f USING (dst) JOIN s USING (cohort) GROUP BY ALL
+"""
+
 QA_USER_ROLES_SQL = f"""
 SELECT id, bool_or(asks) AS asks, bool_or(answers) AS answers FROM (
   SELECT src AS id, true AS asks, false AS answers FROM {_VALID}

@@ -26,7 +26,7 @@ def part_name_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def part_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the term index over part names and store it, clustered by term for lookups."""
     postings = part_name_postings(spark, data_dir)
-    stored = postings.repartitionByRange("term").sortWithinPartitions("term", "part_num", "pos")
+    stored = postings.repartitionByRange("term", "part_num", "pos").sortWithinPartitions("term", "part_num", "pos")
     return write_table(stored, output_path(spark, "part_postings"))
 
 

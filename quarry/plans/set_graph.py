@@ -140,6 +140,32 @@ def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_history(read_table(spark, data_dir, "set_inventory"))
 
 
+def reconcile_inventory(sets: DataFrame, pages: DataFrame, parts: DataFrame) -> DataFrame:
+    """``(set_num, declared, reported_lines, lines, listed, unknown_parts)`` for every set of ``sets`` or ``pages``.
+
+    ``declared`` parts come from the catalogue, ``reported_lines`` from the page service; ``lines`` and the ``listed``
+    quantity are what its current pages hold.  ``unknown_parts`` counts their parts that ``parts`` lacks.
+    """
+    current = latest_by_key(pages.select("set_num", "page", "fetched_at", "result_count",
+                                         F.col("results.quantity").alias("quantities"),
+                                         F.col("results.part.part_num").alias("part_nums")), PAGE_KEYS, ["fetched_at"])
+    quantity = F.aggregate("quantities", F.lit(0).cast("long"), lambda total, q: total + F.coalesce(q, F.lit(0)))
+    landed = current.groupBy("set_num").agg(F.max("result_count").alias("reported_lines"),
+                                            F.sum(F.size("quantities")).alias("lines"), F.sum(quantity).alias("listed"))
+    used = current.select("set_num", F.explode("part_nums").alias("part_num")).where("part_num IS NOT NULL").distinct()
+    unknown = used.join(parts.select("part_num"), "part_num", "left_anti").groupBy("set_num").agg(
+        F.count(F.lit(1)).alias("unknown_parts"))
+    known = F.when(F.col("lines").isNotNull(), F.coalesce("unknown_parts", F.lit(0)))
+    return sets.select("set_num", F.col("num_parts").alias("declared")).join(landed, "set_num", "full") \
+        .join(unknown, "set_num", "left").select("set_num", "declared", "reported_lines", "lines", "listed",
+                                                 known.alias("unknown_parts"))
+
+
+def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the set catalogue, the page service and the part catalogue disagree about a set's contents."""
+    return reconcile_inventory(*[read_table(spark, data_dir, t) for t in ("toy_sets", "set_inventory", "brick_parts")])
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sets = select_large_sets(read_table(spark, data_dir, "toy_sets"))
     return sets, top_set_lines(sets, read_table(spark, data_dir, "set_inventory"))
@@ -304,3 +330,18 @@ SELECT t.set_num, t.page, CAST(t.fetch_no AS INTEGER) AS fetch_no, t.fetched_at,
          AS quantity_delta
 FROM t LEFT JOIN dm ON dm.set_num = t.set_num AND dm.page = t.page AND dm.fetch_no = t.fetch_no
 """
+
+INVENTORY_RECONCILIATION_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY set_num, page ORDER BY fetched_at DESC) AS n
+                          FROM set_inventory) WHERE n = 1),
+     l AS (SELECT set_num, unnest(results) AS x FROM p),
+     c AS (SELECT set_num, COUNT(*) AS lines, COALESCE(SUM(x.quantity), 0)::BIGINT AS listed,
+                  COUNT(DISTINCT x.part.part_num) FILTER (WHERE x.part.part_num NOT IN (SELECT part_num FROM brick_parts
+                                                          WHERE part_num IS NOT NULL)) AS unknown_parts
+           FROM l GROUP BY set_num),
+     r AS (SELECT set_num, MAX(result_count) AS reported_lines FROM p GROUP BY set_num),
+     k AS (SELECT r.*, COALESCE(lines, 0) AS lines, COALESCE(listed, 0) AS listed,
+                  COALESCE(unknown_parts, 0) AS unknown_parts FROM r LEFT JOIN c USING (set_num))
+SELECT set_num, num_parts AS declared, reported_lines, lines, listed, unknown_parts
+FROM toy_sets FULL JOIN k USING (set_num)
+"""

@@ -1,12 +1,14 @@
+import datetime as dt
+
 import pytest
 
 from quarry.operators import graph as g
 from quarry.plans import interactions as qa
 from quarry.plans import weighted_graph as wg
-from tests.oracle import assert_matches_sql, duckdb_rows
+from tests.oracle import assert_matches_sql, assert_rows_equal, duckdb_rows
 
 CASES = [
-    (qa.qa_load, qa.QA_CLEAN_EDGES_SQL, False),
+    (qa.qa_answerer_retention, qa.QA_ANSWERER_RETENTION_SQL, False),
     (qa.qa_top_answerers, qa.QA_TOP_ANSWERERS_SQL, True),
     (qa.qa_top_askers, qa.QA_TOP_ASKERS_SQL, True),
     (qa.qa_top_pairs, qa.QA_TOP_PAIRS_SQL, True),
@@ -69,3 +71,19 @@ def test_pagerank_mass_never_exceeds_one(spark, small_dir):
     assert [r.step for r in rows] == list(range(1, 26))
     assert all(r.mass <= 1 + 1e-12 for r in rows)
     assert len({r.sinks for r in rows}) == 1
+
+
+def test_load_interactions_from_a_raw_file(spark, scratch_dir):
+    path = scratch_dir + "/interactions.csv"
+    with open(path, "w") as f:
+        f.write("7,8,1283299200\n7,7,1283299200\nnull,8,1\n7,null,1\n9,7,null\n7,8,1283299200\n")
+    day = dt.datetime(2010, 9, 1)
+    assert_rows_equal(qa.load_interactions(spark, path).collect(),
+                      [(8, 7, day, day.date()), (8, 7, day, day.date()), (7, 9, None, None)])
+
+
+def test_pagerank_with_vertices_without_edges(spark):
+    edges = spark.createDataFrame([("a", "b")], "src string, dst string")
+    start = spark.createDataFrame([(v, 0.25) for v in "abcd"], "id string, start double")
+    step = next(iter(g.pagerank_steps(edges, 1, vertices=start)))
+    assert_rows_equal(step.ranks.collect(), [("a", 0.0375), ("b", 0.0375 + 0.85 * 0.25), ("c", 0.0375), ("d", 0.0375)])

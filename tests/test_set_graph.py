@@ -79,3 +79,8 @@ def test_colour_usage_matches_sql(spark, sf_dir, odd_dir):
 def test_inventory_history_matches_sql(spark, sf_dir, odd_dir):
     for d in (sf_dir, odd_dir):
         assert_matches_sql(sg.inventory_history(spark, d), d, sg.INVENTORY_HISTORY_SQL)
+
+
+def test_reconciliation_matches_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_matches_sql(sg.inventory_reconciliation(spark, d), d, sg.INVENTORY_RECONCILIATION_SQL)
