@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.ml.stats import entropy_from_counts, exact_median, long_features
+from quarry.ml.stats import entropy_from_counts, exact_medians, long_features
 from quarry.operators.checkpoint import cut_lineage
 
 GAIN_DIGITS = 9
@@ -52,8 +52,9 @@ def split_candidates(active: DataFrame, features: Sequence[str], label: str,
     """
     nodes = nodes if nodes is not None else node_entropy(active, label)
     long = long_features(active, ["tree", "node", label, "w"], features)
-    med = long.groupBy("tree", "node", "fidx", "feature").agg(
-        exact_median(F.col("value"), F.col("w")).alias("threshold"))
+    group = ["tree", "node", "fidx", "feature"]
+    med = exact_medians(long.groupBy(*group, "value").agg(F.sum("w").alias("n")), group) \
+        .withColumnRenamed("median", "threshold")
     sided = long.join(med, ["tree", "node", "fidx", "feature"]).withColumn("left", F.col("value") <= F.col("threshold"))
     counts = sided.groupBy("tree", "node", "fidx", "feature", "threshold", "left", label).agg(F.sum("w").alias("n"))
     side_h = entropy_from_counts(counts, ["tree", "node", "fidx", "feature", "threshold", "left"])
@@ -76,7 +77,7 @@ def best_splits(candidates: DataFrame) -> DataFrame:
 
 MODEL_SCHEMA = ("tree int, node long, depth int, fidx int, feature string, threshold double, label int, "
                 "rows long")
-LOCAL_ROWS = 100_000
+LOCAL_ROWS = 10_000  # most rows of a node whose subtree one task grows
 
 
 def _entropy(counts: np.ndarray) -> float:

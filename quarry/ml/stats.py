@@ -29,13 +29,6 @@ def label_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     return entropy_from_counts(counts, by)
 
 
-def exact_median(col: Column, weight: Column | None = None) -> Column:
-    """Middle value, or the mean of the two middle values for an even count (weights are integer copies)."""
-    if weight is None:
-        return F.percentile(col, 0.5)
-    return F.percentile(col, F.lit(0.5), weight)
-
-
 def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``(*by, median)`` of values that occur ``n`` times: the middle value, or the mean of the two middle ones.
 
