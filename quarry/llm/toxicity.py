@@ -4,12 +4,15 @@ Many voters look at a text: terms (words and word beginnings) found to be typica
 of insults, and patterns of how many terms a text has.  None of them is right alone.  A generative model estimates
 how often each fires on toxic and on clean texts, discounting voters that fire together, and gives each training
 document a probability of being toxic.  A linear classifier learns from these, and scores all documents.
+
+The longer a text, the more voters fire on it by chance.  Long texts are therefore scored in passages, and a text's odds
+are the mean of its passages' odds: chance votes don't add up, and a clearly toxic passage still counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ LEAST_SHARE = 0.01  # of the toxic documents, that a term is found in
 LEAST_LIFT = 6.0  # times as frequent in toxic documents as in clean ones
 PREFIXES = (4, 5, 6, 7, 8)
 COUNTS = (1, 2, 3, 5, 8)  # different voters that a text has, as patterns of their own
+PASSAGE_WORDS = 500  # most words that are scored together
 
 
 def letter_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
@@ -70,6 +74,15 @@ def votes(words: Words, voters: np.ndarray) -> np.ndarray:
     return fired
 
 
+def passages(words: Words) -> tuple[Words, np.ndarray]:
+    """The words with each long text cut into even passages as rows of their own, and the number of passages by text."""
+    length = words.per_row
+    count = np.maximum(1, -(-length // PASSAGE_WORDS))
+    place = np.arange(len(words.row)) - words.row_start[words.row]
+    row = (np.cumsum(count) - count)[words.row] + place * count[words.row] // length[words.row]
+    return replace(words, row=row, n_rows=int(count.sum())), count
+
+
 def find_voters(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Hashes of the terms that are typical of the toxic texts, with the insults."""
     counts = []
@@ -140,8 +153,13 @@ class Scorer:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        found = [votes(words, self.voters) @ self.weights[:-1] for _, words in letter_words(texts)]
-        return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *found]) + self.weights[-1], -30, 30)))
+        found = [np.zeros(0)]
+        for _, words in letter_words(texts):
+            parts, count = passages(words)
+            odds = np.exp(np.clip(votes(parts, self.voters) @ self.weights[:-1] + self.weights[-1], -30, 30))
+            found.append(np.add.reduceat(odds, np.cumsum(count) - count) / count)
+        odds = np.concatenate(found)
+        return odds / (1 + odds)
 
 
 def fit(texts: list[str], toxic: list[int]) -> Scorer:

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,19 @@ def test_toxicity_learns_new_terms(spark):
     assert scores[1] > 0.5 > max(scores[0], scores[2], scores[3])
 
 
+def test_toxicity_of_long_texts():
+    # made-up words: each marked text has three of 40, one plain text in ten has one by chance
+    rng = random.Random(3)
+    marked = ["".join(rng.choices("bdfgkz", k=3)) + f"{a}{b}x" for a in "aeiou" for b in "lmnprstv"]
+    plain = lambda: " ".join(rng.choice(["the", "sun", "is", "warm", "and", "trees", "grow"]) for _ in range(60))
+    clean = [plain() + (" " + rng.choice(marked) if k % 10 == 0 else "") for k in range(2000)]
+    toxic = [plain() + " " + " ".join(rng.sample(marked, 3)) for _ in range(300)]
+    scorer = toxicity.fit(clean + toxic, [0] * len(clean) + [1] * len(toxic))
+    long_clean, one_inside = " ".join(clean), " ".join(clean[:100] + [" ".join(toxic[:8])] + clean[100:200])
+    scores = scorer.scores(pa.array([clean[1], toxic[0], long_clean, one_inside, None]))
+    assert min(scores[1], scores[3]) > 0.5 > max(scores[0], scores[2], scores[4])
+
+
 def test_mix_stays_within_a_block(spark):
     docs = spark.createDataFrame([(i, "abc"[min(2, i % 7)], i) for i in range(1400)], "doc_id long, source string, mix_row int")
     rows = mixing.mix_sources(docs, {"a": 5.0, "b": 3.0, "c": 2.0}, block_rows=4, period=10).collect()
