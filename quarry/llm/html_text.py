@@ -1,8 +1,9 @@
 """Main text of web pages by two passes of rules over their text blocks.
 
 The first pass decides the clear blocks by stop-word density, length and link density; blocks in places that never
-hold an article's text, such as menus or footers, are out.  The second pass gives each undecided short block the
-label of its nearest decided neighbour, inside the same article first.
+hold an article's text, such as menus or footers, are out.  An article keeps all its blocks but lists of links.  On
+pages without one, the second pass gives each undecided block the label of its nearest decided neighbour.  Where no block
+is clearly text, as on pages of short blocks or in a language without known stop words, undecided blocks stay.
 """
 
 from __future__ import annotations
@@ -49,10 +50,13 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*
 ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 SPACE = re.compile(r"\s+")
 WORD = re.compile(r"[^\W\d_]+")
+HEADING = re.compile(r"h[1-6]")
+SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'»”’)\]]*$")
 
 LINKS = 0.3  # share of characters inside links from which a block is no text
 STOPS = 0.1  # share of stop words from which a long enough block is text
 LONG = 60  # characters of a block that can be decided by its words
+KNOWN = 0.2  # share of stop words in a page's long blocks from which its language is a known one
 
 
 @dataclass
@@ -62,12 +66,34 @@ class Block:
     outside: bool = False
     article: int = 0  # number of the article or main part around it, 0 if none
     parts: list[str] = field(default_factory=list)
+    unlinked: list[str] = field(default_factory=list)  # the parts outside links
     linked: int = 0
+    heading: bool = False
 
     @cached_property
     def text(self) -> str:
         return SPACE.sub(" ", unescape("".join(self.parts))).strip()
 
+    @cached_property
+    def words(self) -> tuple[int, int]:
+        """Number of stop words and of all words."""
+        return count_words(self.text)
+
+    @property
+    def is_long(self) -> bool:
+        return len(self.text) >= LONG
+
+    @property
+    def has_links(self) -> bool:
+        """Whether links make up much of the text."""
+        return self.linked > LINKS * len(self.text)
+
+
+def count_words(text: str) -> tuple[int, int]:
+    """Number of stop words and of all words."""
+    words = WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words), len(words)
+
 
 def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in OUTSIDE_TAGS or tag == "header" and not in_article:
@@ -96,6 +122,8 @@ def blocks(html: str) -> list[Block]:
                 found[-1].parts.append(m[4])
                 if open_tags and open_tags[-1][4]:
                     found[-1].linked += len(m[4].strip())
+                else:
+                    found[-1].unlinked.append(m[4])
             continue
         if not m[2]:
             continue
@@ -120,35 +148,46 @@ def blocks(html: str) -> list[Block]:
             found[-1].parts.append(" ")
         if tag in BLOCK_TAGS:
             found.append(Block(*open_tags[-1][2:4]) if open_tags else Block())
+            found[-1].heading = not m[1] and HEADING.fullmatch(tag) is not None
     return [b for b in found if b.text]
 
 
+def _is_text(stops: int, words: int) -> bool:
+    return words > 0 and stops >= STOPS * words
+
+
+def _runs_through_links(block: Block, known: bool) -> bool:
+    """Whether a block with many links is running text and no list of them.
+
+    In an article a sentence around the links is enough; elsewhere the words outside them must be text on their own.
+    """
+    around = unescape(" ".join(block.unlinked))
+    stops, words = count_words(around)
+    if block.article:
+        return (stops if known else words) > 0 or block.is_long and _is_text(*block.words)
+    return len(SPACE.sub(" ", around).strip()) >= LONG and (not known or _is_text(stops, words))
+
+
 def classify(found: list[Block]) -> list[bool]:
     """Whether each block belongs to the main text."""
     has_article = any(b.article and not b.outside for b in found)
+    inside = [not b.outside and (b.article > 0 or not has_article) for b in found]
+    long = [b.words for b, x in zip(found, inside) if x and b.is_long and not b.has_links]
+    known = sum(stops for stops, _ in long) >= KNOWN * sum(words for _, words in long)
     labels: list[bool | None] = []
-    for b in found:
-        text = b.text
-        if b.outside or has_article and not b.article or b.linked > LINKS * len(text):
+    for b, x in zip(found, inside):
+        if not x or b.has_links and not _runs_through_links(b, known):
             labels.append(False)
-            continue
-        words = WORD.findall(text.lower())
-        stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-        if len(text) >= LONG and stops >= STOPS:
+        elif b.article:
             labels.append(True)
-        elif len(text) >= LONG and not b.article:
-            labels.append(False)
-        else:
-            labels.append(None)
-    decided = [i for i, x in enumerate(labels) if x is not None]
-    result = []
-    for i, label in enumerate(labels):
-        if label is None:
-            own = [k for k in decided if found[k].article == found[i].article and not found[k].outside]
-            near = min(own or decided, key=lambda k: (abs(k - i), not labels[k]), default=None)
-            label = bool(found[i].article) if near is None or not own else labels[near]
-        result.append(label)
-    return result
+        elif b.is_long and known and _is_text(*b.words):
+            labels.append(True)
+        else:  # headings and sentences can do without stop words, or be in another language than the page
+            labels.append(False if b.is_long and known and not b.heading and not SENTENCE_END.search(b.text) else None)
+    decided = [i for i, x in enumerate(labels) if x is not None and inside[i]]
+    if not any(labels):
+        return [x is None for x in labels]
+    return [labels[min(decided, key=lambda k: (abs(k - i), not labels[k]))] if x is None else x for i, x in enumerate(labels)]
 
 
 def main_text(html: str | None) -> str:

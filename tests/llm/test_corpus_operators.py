@@ -184,6 +184,18 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>the of and</script>") == ""
 
 
+@pytest.mark.parametrize("body, text", [
+    ("<nav>Menu</nav><h1>Title</h1><p>Short one.</p><p>Short two.</p>", "Title\nShort one.\nShort two."),
+    ("<ul><li><a href='x'>Home</a></ul><h1>Title</h1><p>Short.</p>", "Title\nShort."),
+    ("<h1>Kissa</h1><p>" + "Kissa istuu matolla ja katselee lintuja ikkunasta. " * 2, "Kissa\n" + " ".join(["Kissa istuu matolla ja katselee lintuja ikkunasta."] * 2)),
+    ("<article><p>He wrote <a href='x'>The Long Book of Cats</a>.</p><p>Short.</p><ul><li><a href='x'>More cats</a></ul></article>", "He wrote The Long Book of Cats.\nShort."),
+    ("<h1>Title</h1><p>The cat is on the mat and it is in the house of the king and the queen.</p><p>Copyright Example Company, Imprint, Contact, Privacy, Terms, Sitemap</p>",
+     "Title\nThe cat is on the mat and it is in the house of the king and the queen."),
+])
+def test_main_text_without_clear_blocks(body, text):
+    assert html_text.main_text(f"<html><body>{body}</body></html>") == text
+
+
 def test_neighbours_against_all(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16)) + 2 * rng.normal(size=(20, 16))[np.arange(600) % 20]
