@@ -164,6 +164,19 @@ def test_mix_stays_within_a_block(spark):
         assert all(abs(done[s] - (slot + 1) * w) < 1 for s, w in (("a", 0.5), ("b", 0.3), ("c", 0.2)))
 
 
+@pytest.mark.parametrize("weights", [{"a": 19.0, **{f"s{k}": 2.0 for k in range(19)}}, {"a": 7.3, "b": 2**0.5, "c": 0.011, "d": 1.0, "e": 3.1}])
+def test_mix_holds_any_weights(spark, weights):
+    total = sum(weights.values())
+    sizes = {s: int(3000 * w / total) + 1 for s, w in weights.items()}
+    docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id long, source string")
+    rows = mixing.mix_sources(docs, weights, block_rows=1, period=100).select("mix_slot", "source").collect()
+    assert len(rows) == len({r.mix_slot for r in rows}) == docs.count()
+    done = dict.fromkeys(weights, 0)
+    for t, (slot, source) in enumerate(rows[:2900]):
+        done[source] += 1
+        assert slot == t and all(abs(done[s] - (t + 1) * w / total) < 1 for s, w in weights.items())
+
+
 def test_secrets_need_structure():
     # made-up credentials
     der = bytes([0x30, 0x26, 0x02, 1, 0, 0x04, 0x21]) + b"x" * 33
