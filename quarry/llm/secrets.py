@@ -27,12 +27,13 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG_WORD = re.compile(r"(?<!\S)\S{20}")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:\s|\\[rn])*+(?:[A-Z][A-Za-z-]*+:\s*+[^\s\\]++(?:\s|\\[rn])++)++)?+([A-Za-z0-9+/=\s\\]+)-----END \1-----")
 SIGNED = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.(eyJ[\w-]+)\.([\w-]*)", re.A)
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX_ANY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 
 SSH_KEY = b"openssh-key-v1\x00"
+PASSWORD_CIPHERS = tuple(b"\x2a\x86\x48\x86\xf7\x0d\x01" + end for end in (b"\x05", b"\x0c\x01"))  # object ids of PKCS 5 and 12
 
 
 def _decoded(text: str) -> bytes:
@@ -69,6 +70,9 @@ def is_der_key(data: bytes) -> bool:
             return False
         tags.append(inner[0])
         at = inner[2]
+    if tags == [0x30, 0x04]:  # a password cipher and what it encrypted; with other algorithms it is a digest
+        name = _element(data, _element(data, outer[1])[1])
+        return name is not None and name[0] == 0x06 and data[name[1]:name[2]].startswith(PASSWORD_CIPHERS)
     # version and numbers or an octet string; or an algorithm and a bit string
     return len(tags) >= 2 and (tags[0] == 0x02 or tags[:2] == [0x30, 0x03])
 
@@ -90,6 +94,12 @@ def is_key(data: bytes) -> bool:
     return is_der_key(data) or is_ssh_key(data)
 
 
+def is_pem_key(headers: str | None, body: str) -> bool:
+    """Whether a PEM block holds a key; an encrypted one without structure is known by its headers."""
+    data = _decoded(re.sub(r"\\[rn]|\s", "", body))
+    return is_key(data) or len(data) >= 32 and "ENCRYPTED" in (headers or "") and "DEK-Info:" in headers
+
+
 def is_signed_header(text: str) -> bool:
     """Whether ``text`` is the encoded header of a signed web token."""
     try:
@@ -115,8 +125,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         found += [(m.start(), 4, m.end()) for m in BASE64.finditer(text) if is_key(_decoded(m[0]))]
         found += [(m.start(), 4, m.end()) for m in HEX_ANY.finditer(text) if is_key(unhexlify(m[0]))]
     if "PRIVATE KEY-----" in text:
-        bodies = ((m, re.sub(r"\\n|\s", "", m[2])) for m in PEM.finditer(text))
-        found += [(m.start(), 4, m.end()) for m, body in bodies if is_key(_decoded(body))]
+        found += [(m.start(), 4, m.end()) for m in PEM.finditer(text) if is_pem_key(m[2], m[3])]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(set(found))]
 
 

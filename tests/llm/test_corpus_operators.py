@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from base64 import b64encode
 
 import numpy as np
 import pyarrow as pa
@@ -185,6 +186,19 @@ def test_secrets_need_structure():
     assert secrets.find_secrets(None) == secrets.find_secrets("tokens of trust") == []
 
 
+@pytest.mark.parametrize("newline", ["\n", "\\n", " "])
+def test_encrypted_keys_are_secrets(newline):
+    # made-up keys: the encrypted parts are one repeated byte
+    wrap = lambda data: newline.join(re.findall(".{1,64}", b64encode(data).decode()))
+    pem = lambda kind, body: newline.join([f"-----BEGIN {kind}PRIVATE KEY-----", body, f"-----END {kind}PRIVATE KEY-----"])
+    named = lambda name: bytes([0x30, len(name) + 4 + 64 + 2, 0x30, len(name) + 2, 0x06, len(name)]) + name + bytes([0x04, 64]) + b"\xa7" * 64
+    cipher, digest = bytes.fromhex("2a864886f70d01050d"), bytes.fromhex("608648016503040201")
+    headers = newline.join(["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF", "", ""])
+    for key in (pem("ENCRYPTED ", wrap(named(cipher))), pem("RSA ", headers + wrap(b"\xa7" * 160))):
+        assert ("key", 2, 2 + len(key)) in secrets.find_secrets(f"a {key} b")
+    assert not secrets.is_key(named(digest)) and not secrets.find_secrets(pem("RSA ", wrap(b"\xa7" * 160)))
+
+
 def test_mask_secrets_keeps_clean_rows(spark):
     docs = spark.createDataFrame([(1, "a secret=abcdef1 b", "x"), (2, None, "y"), (3, "plain", "z")], "doc_id long, text string, doc string")
     assert sorted(map(tuple, secrets.mask_secrets(docs).collect())) == [(1, "a [SECRET] b", "x"), (2, None, "y"), (3, "plain", "z")]
