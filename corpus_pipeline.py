@@ -17,6 +17,7 @@ from quarry.session import output_path
 from quarry.sources.tables import read_table, write_table
 
 SURE = 0.5  # least share of a document in one language
+ITEM_WORDS = 5  # least length of a benchmark item that is cut from documents
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of the benchmark, and without those that are mostly such passages."""
-    return _with_length(remove_items(docs, read_table(spark, data_dir, "benchmark")))
+    return _with_length(remove_items(docs, read_table(spark, data_dir, "benchmark"), least=ITEM_WORDS))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

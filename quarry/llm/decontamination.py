@@ -170,6 +170,10 @@ def _look(items: Items, text_col: str):
     return look
 
 
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+ITEM_WORD = rf"[{UNSPACED}]|[0-9A-Za-z\x{{80}}-\x{{10FFFF}}&&[^{UNSPACED}]]+"
+
+
 def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, the word spans ``hits`` and the ``items`` found there.
@@ -194,9 +198,15 @@ def n_hit() -> F.Column:
     return F.aggregate("hits", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
 
 
-def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, most: float = 0.5, text_col: str = "text", **columns) -> DataFrame:
+def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, most: float = 0.5, text_col: str = "text", least: int = 1,
+                 **columns) -> DataFrame:
     """``docs`` without benchmark passages: hit spans are cut out of the text, and documents of which more than the
-    share ``most`` is hit go as a whole.  Documents without a hit stay as they are, null and empty texts included."""
+    share ``most`` is hit go as a whole.  Documents without a hit stay as they are, null and empty texts included.
+
+    Items of fewer than ``least`` words are left in the texts, as a few common words are no sign of the benchmark.  For
+    this, each character of a script without spaces between words counts as one.
+    """
+    items = items.where(F.regexp_count(columns.get("item_text_col", "text"), F.lit(ITEM_WORD)) >= least)
     packed = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("body"))
     found = find_items(packed, items, window, "body", **columns).where(n_hit() <= F.col("n_words") * most)
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import decontamination, html_text, jaccard_join, language_id, language_model, mixing, nearest, secrets, substring_dedup, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, items string, score string"
@@ -98,6 +99,15 @@ def test_benchmark_items_are_found_and_cut(spark):
     assert sorted(cut) == [1, 2, 4, 5] and cut[1].text.startswith("Before. ! After") and cut[2].text == rows[1][1] and cut[1].hits == "x"
 
 
+def test_common_words_are_no_benchmark_passage(spark, tmp_path):
+    items = [(1, "of the"), (2, "Which river runs through Vienna?"), (3, "\u54ea\u6761\u6cb3\u6d41\u7ecf\u7ef4\u4e5f\u7eb3")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rest = "The end of the day came, and all of the people went home by the old road."
+    rows = [(1, rest, 0), (2, "of the", 0), (3, f"{rest} {items[1][1]}", 0), (4, f"{rest} {items[2][1]}", 0)]
+    kept = corpus_pipeline.remove_benchmarks(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), str(tmp_path))
+    assert {r.doc_id: r.text.rstrip(" ?") for r in kept.collect()} == {1: rest, 2: "of the", 3: rest, 4: rest}
+
+
 def test_language_scores_on_unseen_texts(spark):
     words = {"aa": ["kalo", "kami", "tako", "mika"], "bb": ["struft", "glumpf", "brunft", "zwolf"]}
     rng = random.Random(1)
