@@ -21,6 +21,8 @@ from quarry.sources.tables import read_table
 
 UNKNOWN = "und"
 FIT_ROWS = 2000  # labelled documents that the model is fitted on, about
+LANGUAGE_ROWS = 200  # of each language at least, or all it has
+HASHES = 10**15
 TABLE = 1 << 17  # feature weights per language
 SEQUENCE = 128  # words that are labelled together
 SWITCHES = 0.004  # share of words assumed to change the language in labelled documents
@@ -114,10 +116,15 @@ def predict(model: Field, texts: pa.Array) -> tuple[list[str], list[float]]:
 
 
 def fit_on(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", rows: int = FIT_ROWS) -> Field:
-    """Fit on about ``rows`` of the labelled documents, chosen by a hash of their id; null texts and labels don't count."""
+    """Fit on about ``rows`` of the labelled documents, chosen by a hash of their id, and more of languages that would
+    have fewer than ``LANGUAGE_ROWS`` among them; null texts and labels don't count."""
     known = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    share = rows / max(rows, known.count())
-    chosen = known.where(F.pmod(F.xxhash64(id_col, F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = dict(map(tuple, known.groupBy(lang_col).count().collect()))
+    if not sizes:
+        return fit([], [])
+    even = rows / max(rows, sum(sizes.values()))
+    most = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, int(min(1, max(even, LANGUAGE_ROWS / n)) * HASHES))))
+    chosen = known.where(F.pmod(F.xxhash64(id_col, F.lit("fit")), F.lit(HASHES)) < most[F.col(lang_col)])
     sample = sorted(tuple(r) for r in chosen.select(text_col, lang_col).collect())
     return fit([t for t, _ in sample], [x for _, x in sample])
 

@@ -118,6 +118,12 @@ def test_language_scores_on_unseen_texts(spark):
     assert [r.lang_pred for r in found] == [x for x, _ in rows] and all(0 <= r.score <= 1 for r in found)
 
 
+def test_rare_languages_are_known(spark):
+    rows = [(i, "the sun is warm", "en") for i in range(5000)] + [(i, "aurinko on nyt korkealla", "fi") for i in range(5000, 5010)]
+    model = language_id.fit_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=20)
+    assert sorted(model.languages) == ["en", "fi"]
+
+
 def test_forward_recursion_is_exact():
     rng = np.random.default_rng(0)
     chain = language_model.Chain.from_counts(rng.random((3, 1 + 3 + 5)))
