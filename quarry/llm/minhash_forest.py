@@ -8,7 +8,8 @@ do, only those that share more stand near enough.
 
 Candidates whose signatures agree too little are passed over, and the others are compared on their full sets.  Each set is
 first compared with its best candidate and with one that all its neighbours choose; this joins a large group of copies at
-the cost of two comparisons a copy.  Then what is still apart is compared pair by pair.
+the cost of two comparisons a copy.  Then what is still apart is compared pair by pair, but for pairs that differ in too many
+parities: bits that are flipped by each shingle that falls on them, so that sets differ in at least as many shingles.
 
 A pair of similarity 0.8 that stands alone is missed once in 100,000 times, more similar ones are missed more rarely.
 """
@@ -33,6 +34,7 @@ LENGTH = 64  # bytes of a signature
 STEP = 4  # an order begins so many bytes after the one before
 PREFIX = 3  # bytes that neighbours share at least
 REACH = 256  # places in an order within which sets are neighbours
+PARITIES = 1024  # bits
 SURE = 0.875  # share of equal bytes from which a neighbour may lead a group
 
 _FACTORS = np.random.default_rng(64).integers(2**31, 2**32, LENGTH, dtype=np.uint32) | np.uint32(1)
@@ -70,10 +72,10 @@ def signed_documents(docs: DataFrame, size: int, id_col: str, text_col: str) ->
 
 
 def in_orders(sets: DataFrame) -> DataFrame:
-    """``sets (set_id, n, grp, signature)`` once in each order, sorted and cut into ranges of about equal size."""
+    """``sets (set_id, n, grp, parity, signature)`` once in each order, sorted and cut into ranges of about equal size."""
     turn = lambda k: F.concat(F.expr(f"substring(signature, {k + 1}, {LENGTH})"), F.expr(f"substring(signature, 1, {k})"))
     turned = F.array(*(turn(k) for k in range(0, LENGTH, STEP)))
-    rows = sets.select("set_id", "n", "grp", F.posexplode(turned).alias("nth", "signature"))
+    rows = sets.select("set_id", "n", "grp", "parity", F.posexplode(turned).alias("nth", "signature"))
     order = ("nth", "signature", "set_id")
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -81,16 +83,17 @@ def in_orders(sets: DataFrame) -> DataFrame:
 def neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """``(ids, one, other, agreement)`` for the candidates at each distance in a sorted range; the two are places in ``ids``.
 
-    Candidates are of different groups, and neither their sizes nor their signatures rule out the similarity.
+    Candidates are of different groups, and neither their sizes nor their signatures nor their parities, if they have any,
+    rule out the similarity.
     """
     share = percent / 100
     least = LENGTH * share - 4.5 * sqrt(LENGTH * share * (1 - share))
     kept = None
-    for batch in batches:
+    for batch in filter(len, batches):
         now = [batch[c].to_numpy() for c in ("nth", "set_id", "n", "grp")]
-        now.append(np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, LENGTH))
+        now += [np.frombuffer(b"".join(batch[c].to_pylist()), kind).reshape(batch.num_rows, -1) for c, kind in (("parity", np.uint64), ("signature", np.uint8))]
         old = len(kept[0]) if kept else 0
-        nth, ids, n, grp, signature = kept = [np.concatenate(x) for x in zip(kept, now)] if kept else now
+        nth, ids, n, grp, parity, signature = kept = [np.concatenate(x) for x in zip(kept, now)] if kept else now
         alike = (nth[1:] == nth[:-1]) & (signature[1:, :PREFIX] == signature[:-1, :PREFIX]).all(axis=1)
         ends = np.append(np.flatnonzero(~alike), len(ids) - 1)  # last place of each region
         end = ends[np.searchsorted(ends, np.arange(len(ids)))]
@@ -104,7 +107,8 @@ def neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tupl
             fits = (grp[a] != grp[b]) & (np.minimum(n[a], n[b]) * 100 >= np.maximum(n[a], n[b]) * percent)
             a, b = a[fits], b[fits]
             agreement = (signature[a] == signature[b]).sum(axis=1)
-            fits = agreement >= least
+            differ = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+            fits = (agreement >= least) & (differ * (100 + percent) <= (n[a] + n[b]) * (100 - percent))
             yield ids, a[fits], b[fits], agreement[fits]
         kept = [x[-REACH:] for x in kept]
 
@@ -150,7 +154,7 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, signed: DataFrame, wanted: DataFrame, size: int, text_col: str) -> DataFrame:
-    """``(set_id, shingles)`` of the ``wanted (set_id)``, from one text of each."""
+    """``(set_id, shingles, parity)`` of the ``wanted (set_id)``, from one text of each."""
     keys = signed.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
     texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     texts = texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
@@ -160,10 +164,12 @@ def full_sets(docs: DataFrame, signed: DataFrame, wanted: DataFrame, size: int,
             for _, words in words_in_pieces(batch["text"]):
                 hashes, start = shingle_sets(words, size)
                 ids = RunHasher(hashes)(start[:-1], start[1:]).view(np.int64)
-                packed = [hashes[a:b].tobytes() for a, b in zip(start[:-1], start[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(packed, pa.binary())], names=["set_id", "shingles"])
+                found = [hashes[a:b] for a, b in zip(start[:-1], start[1:])]
+                odd = [np.bincount((x % np.uint64(PARITIES)).astype(int), minlength=PARITIES) & 1 for x in found]
+                packed = [pa.array([x.tobytes() for x in part], pa.binary()) for part in (found, [np.packbits(x.astype(np.uint8)) for x in odd])]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), *packed], names=["set_id", "shingles", "parity"])
 
-    return texts.mapInArrow(collect, "set_id long, shingles binary")
+    return texts.mapInArrow(collect, "set_id long, shingles binary, parity binary")
 
 
 def group_copies(docs: DataFrame, percent: int = 80, size: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,11 +187,12 @@ def group_copies(docs: DataFrame, percent: int = 80, size: int = 4, id_col: str
         F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.min("id").alias("least_id"))
     sets = write_table(sets, f"{path}/distinct")
 
-    pairs = write_table(chosen_candidates(sets.withColumn("grp", F.col("set_id")), percent), f"{path}/chosen")
+    pairs = write_table(chosen_candidates(sets.withColumns({"grp": F.col("set_id"), "parity": F.lit(b"")}), percent), f"{path}/chosen")
     wanted = write_table(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id"), f"{path}/wanted")
-    shingles = write_table(full_sets(docs, signed, wanted, size, text_col), f"{path}/full")
+    full = write_table(full_sets(docs, signed, wanted, size, text_col), f"{path}/full")
+    shingles = full.select("set_id", "shingles")
     links = linked(pairs, shingles, percent, f"{path}/first")
-    near = sets.join(wanted, "set_id", "left_semi")
+    near = sets.join(full.select("set_id", "parity"), "set_id")
     for candidates, name in ((chosen_candidates, "second"), (all_candidates, "rest")):
         joined = near.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("grp", F.coalesce("component", "set_id"))
         links = links.union(linked(candidates(joined, percent), shingles, percent, f"{path}/{name}"))
