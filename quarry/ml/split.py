@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = tuple(f"f{i}" for i in range(1, 9))
@@ -51,13 +51,21 @@ def fold(id_col: Column, folds: int, seed: int = 0) -> Column:
     return F.least(F.floor(golden_uniform(id_col, seed) * folds), F.lit(folds - 1)).cast("int")
 
 
-def random_fold(id_col: Column, folds: int, seed: int) -> Column:
-    """Fold number ``0 .. folds - 1`` independent of the train/test side (md5 of seed and id).
+def stratified_folds(df: DataFrame, label: str, id_col: str, folds: int, seed: int, slices: int = 65536) -> DataFrame:
+    """``df`` with ``fold``, 0 to ``folds - 1``, drawn at random but evenly from each class: sizes differ by one at most.
 
-    Golden-ratio values of one id under two seeds are shifts of each other, so folds inside one side must
-    come from an independent hash.
+    Each class is ordered by a hash of the id and cut at equal ranks.  Ranks are counted in slices of the hash range, so no
+    task orders a whole class.  The hash doesn't depend on the train and test sides.
     """
-    return F.least(F.floor(hash_uniform(seed, id_col) * folds), F.lit(folds - 1)).cast("int")
+    value = hash_uniform(seed, F.col(id_col))
+    rows = df.withColumn("_value", value).withColumn("_slice", F.floor(F.col("_value") * slices))
+    counts = rows.groupBy(label, "_slice").agg(F.count("*").alias("_n"))
+    ordered = Window.partitionBy(label)
+    before = F.sum("_n").over(ordered.orderBy("_slice")) - F.col("_n")
+    counts = counts.select(label, "_slice", before.alias("_before"), F.sum("_n").over(ordered).alias("_all"))
+    rank = F.row_number().over(Window.partitionBy(label, "_slice").orderBy("_value", id_col)) - 1 + F.col("_before")
+    fold_of = F.floor(rank * folds / F.col("_all")).cast("int")
+    return rows.join(counts, [label, "_slice"]).withColumn("fold", fold_of).select(*df.columns, "fold")
 
 
 def poisson_one(u: Column, max_k: int = 16) -> Column:

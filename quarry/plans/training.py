@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.ml import median_tree as mt
+from quarry.ml.forest_search import setting_scores, trees_of
 from quarry.ml.models import (assemble, forest, importances, least_squares, random_fourier_features,
                                regression_errors, rff_column, run_parallel, side_accuracy, svm,
                                threshold_classifier, timed)
 from quarry.ml.models import pca_summary as summary
-from quarry.ml.split import FEATURES, ID, LABEL, bootstrap_weights, fold, random_fold, side, training_rows
+from quarry.ml.split import FEATURES, ID, LABEL, bootstrap_weights, fold, side, stratified_folds, training_rows
 from quarry.ml.stats import feature_medians, label_entropy as entropy_of
 from quarry.session import output_path
 from quarry.sources.tables import read_table, write_table
@@ -144,9 +145,8 @@ TARGET = "amount"
 
 
 def assembled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows with side, fold and the feature vector, persisted for repeated fits."""
-    rows = with_side(training(spark, data_dir)).withColumn("fold", random_fold(F.col(ID), GRID_FOLDS, FOLD_SEED))
-    return assemble(rows, FEATURES).select(ID, "side", "fold", LABEL, TARGET, "features").persist()
+    """Training rows with side and feature vector, persisted for repeated fits."""
+    return assemble(with_side(training(spark, data_dir)), FEATURES).select(ID, "side", LABEL, TARGET, "features").persist()
 
 
 def normalized(df: DataFrame) -> DataFrame:
@@ -181,77 +181,98 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importances(fitted_forest(assembled(spark, data_dir)), FEATURES, spark)
 
 
-def forest_fold_scores(df: DataFrame) -> list[tuple]:
-    """``(search, setting, max_depth, trees, kernel, c, fold, accuracy, fit_seconds)`` for the forest grid."""
-    train = _train(df)
+def search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train side as one written table with features, their vector and stratified folds, for all fits of a search."""
+    train = _train(with_side(training(spark, data_dir)))
+    rows = assemble(stratified_folds(train, LABEL, ID, GRID_FOLDS, FOLD_SEED), FEATURES)
+    return write_table(rows.select(ID, "fold", LABEL, *FEATURES, "features"), output_path(spark, "search_rows"))
 
-    def task(f: int, trees: int, depth: int):
-        def run():
-            model, seconds = timed(lambda: forest(trees, depth, LABEL, FOREST_SEED + f).fit(train.where(F.col("fold") != f)))
-            scored = model.transform(train.where(F.col("fold") == f))
-            accuracy = scored.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
-            return [("forest", f"max_depth={depth},trees={trees}", depth, trees, None, None, f, float(accuracy), seconds)]
-        return run
-    return run_parallel([task(f, k, d) for f in range(GRID_FOLDS) for k in GRID_TREES for d in GRID_DEPTHS])
 
+def ranked_settings(scores: DataFrame, *ties: F.Column | str) -> DataFrame:
+    """Mean accuracy over the folds per setting, and its rank from 1; ``ties`` say which of two equal settings is first."""
+    keys = [c for c in scores.columns if c not in ("fold", "accuracy", "fit_seconds")]
+    # rounded, as the order in which the folds are added up must not decide between equal settings
+    means = scores.groupBy(*keys).agg(F.round(F.avg("accuracy"), 12).alias("mean_accuracy"), F.avg("fit_seconds").alias("fit_seconds"))
+    return means.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_accuracy"), *ties)))  # a row per setting
 
-SCORE_SCHEMA = ("search string, setting string, max_depth int, trees int, kernel string, c double, fold int, "
-                "accuracy double, fit_seconds double")
 
+def forest_settings(spark: SparkSession, train: DataFrame, depths: tuple = GRID_DEPTHS, trees: tuple = GRID_TREES) -> DataFrame:
+    """``(max_depth, trees, mean_accuracy, fit_seconds, rank)`` for every setting over all folds.
 
-def ranked_settings(scores: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean fold accuracy and fit time per setting, ranked (1 = best; ties keep grid order)."""
-    per = scores.groupBy("search", "setting", *keys).agg(
-        F.avg("accuracy").alias("mean_accuracy"), F.avg("fit_seconds").alias("mean_fit_seconds"))
-    w = Window.partitionBy("search").orderBy(F.desc("mean_accuracy"), *[F.asc(k) for k in keys])
-    return per.withColumn("rank", F.row_number().over(w))
+    Each fold has one fit of the deepest and largest forest, which holds the others; ``fit_seconds`` is its time.
+    """
+    rows = train.persist()
 
+    def task(held: int):
+        def run():
+            model, seconds = timed(lambda: forest(max(trees), max(depths), LABEL, FOREST_SEED + held).fit(rows.where(F.col("fold") != held)))
+            grown = trees_of(spark, model, output_path(spark, "search_forest"))
+            scores = setting_scores(rows.where(F.col("fold") == held), grown, depths, trees, FEATURES, LABEL)
+            return [(r.max_depth, r.trees, held, r.hits / r.rows, seconds) for r in scores.collect()]
+        return run
 
-def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10-fold search over depth 17-25 and 40-160 trees; the best setting is refit on all train rows."""
-    df = assembled(spark, data_dir)
-    scores = spark.createDataFrame(forest_fold_scores(df), SCORE_SCHEMA)
-    ranked = ranked_settings(scores, ["max_depth", "trees"]).cache()
-    best = ranked.where(F.col("rank") == 1).first()
-    model = forest(best.trees, best.max_depth, LABEL, FOREST_SEED).fit(_train(df))
-    acc = side_accuracy(model.transform(df), LABEL).where(F.col("side") == "test") \
-        .select(F.lit(best.max_depth).alias("max_depth"), F.lit(best.trees).alias("trees"),
-                F.col("accuracy").alias("test_accuracy"))
-    write_table(acc, output_path(spark, "forest_grid_best"))
-    return ranked.select("max_depth", "trees", "mean_accuracy", F.col("rank").cast("int").alias("rank"))
-
-
-def svm_fold_scores(df: DataFrame) -> list[tuple]:
-    """Fold accuracies of the linear and approximate-RBF classifiers for every C of the grid."""
-    base = normalized(_train(df))
+    found = run_parallel([task(held) for held in range(GRID_FOLDS)])
+    rows.unpersist()
+    scores = spark.createDataFrame(found, "max_depth int, trees int, fold int, accuracy double, fit_seconds double")
+    return ranked_settings(scores, "max_depth", "trees")
+
+
+def svm_settings(spark: SparkSession, train: DataFrame, penalties: tuple = SVM_GRID_C) -> DataFrame:
+    """``(kernel, c, mean_accuracy, fit_seconds, rank)`` for every setting over all folds."""
+    base = normalized(train).select("fold", LABEL, "features")
     inputs = {"linear": base.persist(), "rbf": with_rff(base).persist()}
-    n_fit = {k: v.count() * (GRID_FOLDS - 1) // GRID_FOLDS for k, v in inputs.items()}
+    sizes = dict(map(tuple, inputs["linear"].groupBy("fold").count().collect()))
+    n_rows = sum(sizes.values())
 
-    def task(kernel: str, c: float, f: int):
+    def task(kernel: str, c: float, held: int):
         def run():
-            data = inputs[kernel]
-            model, seconds = timed(lambda: svm(c, n_fit[kernel], LABEL).fit(data.where(F.col("fold") != f)))
-            held = model.transform(data.where(F.col("fold") == f))
-            acc = held.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
-            return [("svm", f"kernel={kernel},c={c:g}", None, None, kernel, c, f, float(acc), seconds)]
+            fitted, rest = (inputs[kernel].where(F.col("fold") != held), inputs[kernel].where(F.col("fold") == held))
+            model, seconds = timed(lambda: svm(c, n_rows - sizes[held], LABEL).fit(fitted))
+            hit = (F.col("prediction") == F.col(LABEL)).cast("double")
+            return [(kernel, c, held, model.transform(rest).agg(F.avg(hit)).first()[0], seconds)]
         return run
-    return run_parallel([task(k, c, f) for k in inputs for c in SVM_GRID_C for f in range(GRID_FOLDS)])
 
+    found = run_parallel([task(k, c, held) for k in inputs for c in penalties for held in range(GRID_FOLDS)])
+    for rows in inputs.values():
+        rows.unpersist()
+    scores = spark.createDataFrame(found, "kernel string, c double, fold int, accuracy double, fit_seconds double")
+    return ranked_settings(scores, "c", F.desc("kernel"))
 
-def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10-fold search over kernel (linear, approximate RBF) and penalty C."""
-    scores = spark.createDataFrame(svm_fold_scores(assembled(spark, data_dir)), SCORE_SCHEMA)
-    ranked = ranked_settings(scores, ["kernel", "c"])
-    return ranked.select("kernel", "c", "mean_accuracy", F.col("rank").cast("int").alias("rank"))
+
+def refitted(scored: DataFrame, best: DataFrame) -> DataFrame:
+    """The best setting with the accuracy of its refitted model on either side."""
+    sides = side_accuracy(scored, LABEL)
+    accuracy = [F.max(F.when(F.col("side") == x, F.col("accuracy"))).alias(f"{x}_accuracy") for x in ("train", "test")]
+    return best.crossJoin(sides.agg(*accuracy))
+
+
+def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forests of depth 17 to 25 and 40 to 160 trees, ranked by their mean accuracy over ten folds."""
+    return forest_settings(spark, search_rows(spark, data_dir)).select("max_depth", "trees", "mean_accuracy", "rank")
 
 
-def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank, mean accuracy and mean fit time of every setting of both grid searches."""
+def forest_grid_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best forest of the search, fitted again on the whole train side, with its accuracy on both sides."""
+    best = forest_settings(spark, search_rows(spark, data_dir)).where("rank = 1").select("max_depth", "trees", "mean_accuracy")
+    best = write_table(best, output_path(spark, "best_forest"))
+    depth, trees, _ = best.first()
     df = assembled(spark, data_dir)
-    scores = spark.createDataFrame(forest_fold_scores(df) + svm_fold_scores(df), SCORE_SCHEMA)
-    ranked = ranked_settings(scores, ["max_depth", "trees", "kernel", "c"])
-    return ranked.select("search", "setting", F.col("rank").cast("int").alias("rank"), "mean_accuracy",
-                         "mean_fit_seconds")
+    return refitted(forest(trees, depth, LABEL, FOREST_SEED).fit(_train(df)).transform(df), best)
+
+
+def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support vector classifiers by kernel and penalty, ranked by their mean accuracy over ten folds."""
+    return svm_settings(spark, search_rows(spark, data_dir)).select("kernel", "c", "mean_accuracy", "rank")
+
+
+def svm_grid_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best support vector classifier of the search, fitted again on the whole train side, with its accuracy on both."""
+    best = svm_settings(spark, search_rows(spark, data_dir)).where("rank = 1").select("kernel", "c", "mean_accuracy")
+    best = write_table(best, output_path(spark, "best_svm"))
+    kernel, c, _ = best.first()
+    df = normalized(assembled(spark, data_dir))
+    df = with_rff(df) if kernel == "rbf" else df
+    return refitted(svm(c, _train(df).count(), LABEL).fit(_train(df)).transform(df), best)
 
 
 def _svm_sides(df: DataFrame) -> DataFrame:
