@@ -147,25 +147,27 @@ def undirected_adjacency(edges: DataFrame) -> DataFrame:
     return both.where(F.col("u") != F.col("v")).distinct()
 
 
-def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int, int]]:
-    """``[(distance, pairs), ...]``: how many (source, vertex) pairs lie at each shortest-path distance >= 1.
+def number_sources(nodes: DataFrame) -> DataFrame:
+    """``(node, block, bits)``: each row of ``nodes (node)`` as one bit of a block of 64."""
+    numbered = nodes.withColumn("i", F.monotonically_increasing_id())
+    return numbered.selectExpr("node", "i div 64 AS block", "shiftleft(1L, cast(i % 64 AS int)) AS bits")
+
+
+def bfs_levels(adjacency: DataFrame, sources: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Breadth-first search from all ``sources (node, block, bits)`` at once over an undirected adjacency ``(u, v)``.
 
-    Multi-source breadth-first search over an undirected adjacency ``(u, v)``; ``sources`` has a column ``id``.
-    Sources are numbered and kept as bits: a row is a vertex with the sources of one block of 64 that reach it.
-    In an undirected graph the neighbours of level ``d - 1`` lie in levels ``d - 2``, ``d - 1`` or ``d``, so only
-    the last two levels are kept, never the whole visited set.  Each level is checkpointed.  The returned list has
-    one entry per level (the eccentricity bound), which is all that reaches the driver.
+    Yields for each distance from 1 the number of (source, vertex) pairs at it, and the vertices with the sources that
+    reach them there: a row is a vertex with the sources of one block of 64.  In an undirected graph the neighbours of
+    level ``d - 1`` lie in levels ``d - 2``, ``d - 1`` or ``d``, so only the last two levels are kept, never the whole
+    visited set.  Each level is checkpointed.
     """
     base = adjacency.select("u", "v")
     # A hub's adjacency list is spread over salt buckets; its frontier rows are repeated per bucket.
     hot = hot_keys_or_none(base, "u")
     adj = salt_big(base, "u", "v", hot).repartition("u", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        numbered = sources.select(F.col("id").alias("node")).distinct().coalesce(SOURCE_PARTITIONS) \
-            .withColumn("i", F.monotonically_increasing_id())
-        cur = cut_lineage(numbered.selectExpr("node", "i div 64 AS block", "shiftleft(1L, cast(i % 64 AS int)) AS bits"))
+        cur = cut_lineage(sources)
         prev = cur.limit(0)
-        levels = []
         while True:
             front = replicate_small(cur.withColumnRenamed("node", "u"), "u", hot)
             reached = front.join(adj, ["u", "salt"]).select(F.col("v").alias("node"), "block", "bits",
@@ -177,13 +179,57 @@ def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int
             nxt = cut_lineage(merged.where("bits != 0"))
             n = nxt.agg(F.sum(F.bit_count("bits"))).first()[0]
             if not n:
-                return levels
-            levels.append((len(levels) + 1, n))
+                return
+            yield n, nxt
             prev, cur = cur, nxt
     finally:
         adj.unpersist()
 
 
+def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int, int]]:
+    """``[(distance, pairs), ...]``: how many (source, vertex) pairs lie at each shortest-path distance >= 1.
+
+    ``sources`` has a column ``id``.  The list has one entry per level, which is all that reaches the driver.
+    """
+    nodes = sources.select(F.col("id").alias("node")).distinct().coalesce(SOURCE_PARTITIONS)
+    return [(d, n) for d, (n, _) in enumerate(bfs_levels(adjacency, number_sources(nodes)), 1)]
+
+
+def network_statistics(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Size, components and path lengths of many undirected graphs at once, one row per ``grp``.
+
+    ``nodes (grp, id)`` and ``edges (grp, src, dst)`` give ``(grp, nodes, edges, avg_degree, components, largest, diameter,
+    avg_path)``.  Edges count if both ends are nodes of their graph, repeats and self-loops included; repeated nodes count
+    once and null ids not at all.  ``diameter`` and ``avg_path`` are over connected pairs, NULL without any.
+
+    All graphs take each step of the path search together.  It also gives the components: a vertex that k others reach lies
+    in one of k + 1.
+    """
+    vertex = lambda name: F.struct("grp", F.col(name).alias("id"))
+    own = cut_lineage(nodes.where("id IS NOT NULL").select(vertex("id").alias("node")).distinct())
+    inside = edges.select(vertex("src").alias("src"), vertex("dst").alias("dst"))
+    for end in ("src", "dst"):
+        inside = inside.join(own.withColumnRenamed("node", end), end, "left_semi")
+    inside = cut_lineage(inside)
+    adjacency = cut_lineage(undirected_adjacency(inside))
+    # sorted, so that the sources of a block mostly belong to one graph
+    levels = bfs_levels(adjacency, number_sources(adjacency.select(F.col("u").alias("node")).distinct().sort("node")))
+    reached = own.select("node", F.lit(0).alias("distance"), F.lit(0).cast("long").alias("pairs"))
+    for distance, (_, level) in enumerate(levels, 1):
+        counts = level.groupBy("node").agg(F.sum(F.bit_count("bits")).alias("pairs"))
+        reached = reached.unionByName(cut_lineage(counts.select("node", F.lit(distance).alias("distance"), "pairs")))
+
+    of_vertex = reached.groupBy("node").agg((F.sum("pairs") + 1).alias("size"), F.max("distance").alias("far"), F.sum("pairs").alias("pairs"),
+                                            F.sum(F.col("distance") * F.col("pairs")).alias("total"))
+    of_size = of_vertex.groupBy("node.grp", "size").agg(F.count("*").alias("n"), F.max("far").alias("far"), F.sum("pairs").alias("pairs"), F.sum("total").alias("total"))
+    counts = of_size.groupBy("grp").agg(
+        F.sum("n").alias("nodes"), F.sum(F.expr("n div size")).alias("components"), F.max("size").alias("largest"),
+        F.max(F.when(F.col("far") > 0, F.col("far"))).alias("diameter"), F.try_divide(F.sum("total"), F.sum("pairs")).alias("avg_path"))
+    sizes = inside.groupBy("src.grp").agg(F.count("*").alias("edges"))
+    found = counts.join(sizes, "grp", "left").withColumn("edges", F.coalesce("edges", F.lit(0)))
+    return found.select("grp", "nodes", "edges", (2 * F.col("edges") / F.col("nodes")).alias("avg_degree"), "components", "largest", "diameter", "avg_path")
+
+
 def path_statistics(levels: list[tuple[int, int]]) -> tuple[int | None, float | None, int]:
     """``(diameter, average path, pairs)`` from per-distance pair counts."""
     pairs = sum(n for _, n in levels)
