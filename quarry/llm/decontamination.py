@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import NOT_ALPHANUMERIC, words_in_pieces, words_of
+from quarry.llm.tokens import NOT_ALPHANUMERIC, numbered_columns, words_in_pieces, words_of
 from quarry.sources.tables import read_table
 
 WINDOW = 10
@@ -207,23 +207,26 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, most:
     this, each character of a script without spaces between words counts as one.
     """
     items = items.where(F.regexp_count(columns.get("item_text_col", "text"), F.lit(ITEM_WORD)) >= least)
-    packed = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("body"))
-    found = find_items(packed, items, window, "body", **columns).where(n_hit() <= F.col("n_words") * most)
+    numbered, body = numbered_columns(docs, text_col)
+    names = numbered.columns
+    found = find_items(numbered, items, window, body, **columns).where(n_hit() <= F.col("n_words") * most)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, hits = batch["body"].to_pylist(), batch["hits"].to_pylist()
-            for i, spans in enumerate(hits):
-                if spans:
-                    raw = texts[i].encode()
-                    words = words_of(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), NOT_ALPHANUMERIC)
-                    for span in reversed(spans):
-                        raw = raw[:words.start[span["first"]]] + raw[words.end[span["last"]]:]
-                    texts[i] = raw.decode()
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(texts, batch["body"].type)], names=["doc", "body"])
-
-    cleaned = found.mapInArrow(cut, packed.schema)
-    return cleaned.select(*(F.col("body").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
+            texts, hits = batch[body], batch["hits"].to_pylist()
+            if any(hits):
+                texts = texts.to_pylist()
+                for i, spans in enumerate(hits):
+                    if spans:
+                        raw = texts[i].encode()
+                        words = words_of(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), NOT_ALPHANUMERIC)
+                        for span in reversed(spans):
+                            raw = raw[:words.start[span["first"]]] + raw[words.end[span["last"]]:]
+                        texts[i] = raw.decode()
+                texts = pa.array(texts, batch[body].type)
+            yield pa.RecordBatch.from_arrays([texts if c == body else batch[c] for c in names], names=names)
+
+    return found.mapInArrow(cut, numbered.schema).toDF(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.tokens import numbered_columns
 from quarry.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "token", "key")
@@ -149,19 +150,20 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text_col`` replaced by ``mask``; overlapping ones by a single mask.  Documents
     without a secret, null texts included, stay as they are."""
-    packed = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("body"))
+    numbered, body = numbered_columns(docs, text_col)
+    names = numbered.columns
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["body"].to_pylist()
+            texts = batch[body].to_pylist()
             for i, text in enumerate(texts):
                 for _, start, stop in reversed(merged(find_secrets(text))):
                     text = text[:start] + mask + text[stop:]
                 texts[i] = text
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(texts, batch["body"].type)], names=["doc", "body"])
+            texts = pa.array(texts, batch[body].type)
+            yield pa.RecordBatch.from_arrays([texts if c == body else batch[c] for c in names], names=names)
 
-    masked = packed.mapInArrow(replace, packed.schema)
-    return masked.select(*(F.col("body").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
+    return numbered.mapInArrow(replace, numbered.schema).toDF(*docs.columns)
 
 
 def merged(found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 PIECE_BYTES = 1 << 20
 
@@ -93,6 +94,11 @@ class Words:
         return first, RunHasher(self.hash)(first, first + n)
 
 
+def numbered_columns(docs: DataFrame, text_col: str) -> tuple[DataFrame, str]:
+    """``docs`` with columns ``0``, ``1``, ..., which no new column clashes with, and the name of the text column."""
+    return docs.toDF(*map(str, range(len(docs.columns)))), str(docs.columns.index(text_col))
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, one after the other, and where each begins; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -141,3 +147,5 @@ def words_in_pieces(column, separators: np.ndarray = WHITE_SPACE, lower: bool =
     data, offsets = text_bytes(column)
     for first, last in pieces(offsets, limit):
         yield first, words_of(data, offsets[first:last + 1], separators, lower)
+    del data, offsets, column
+    pa.default_memory_pool().release_unused()  # workers live on, and would keep the memory of their largest batch
