@@ -13,10 +13,12 @@ from quarry.llm.jaccard_join import near_copies
 from quarry.llm.language_id import UNKNOWN, fit_on, label_language
 from quarry.llm.mixing import mix_sources
 from quarry.llm.secrets import mask_secrets
+from quarry.llm.tokens import numbered_columns
 from quarry.session import output_path
 from quarry.sources.tables import read_table, write_table
 
 SURE = 0.5  # least share of a document in one language
+BROADCAST_ROWS = 2_000_000  # copies to drop of which every executor may hold the ids, about 100 MB; more are joined by a shuffle
 ITEM_WORDS = 5  # least length of a benchmark item that is cut from documents
 
 
@@ -26,8 +28,9 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def keep_one_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in one known language for the most part."""
-    labelled = label_language(docs.select(F.struct("*").alias("doc"), "text"), fit_on(docs))
-    return labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= SURE)).select("doc.*")
+    numbered, text = numbered_columns(docs, "text")
+    labelled = label_language(numbered, fit_on(docs), text)
+    return labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= SURE)).select(*numbered.columns).toDF(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,11 +39,14 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     Rows without an id come last.
     """
     row = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("doc_id", "text").alias("content"))
-    rows = docs.select(row.alias("row"), F.struct("*").alias("doc"))
     groups = near_copies(docs.select(row.alias("row"), "text"), id_col="row")
-    first = groups.where("row = component_id").select("row").distinct()
+    marks = groups.groupBy("row").agg(F.bool_or(F.col("row") != F.col("component_id")).alias("copy"), F.count("*").alias("times"))
+    marks = write_table(marks.where("copy OR times > 1").select("row", "copy"), output_path(spark, "corpus/copies"))
+    marks = F.broadcast(marks) if marks.count() <= BROADCAST_ROWS else marks
+    marked = docs.withColumn("row", row).join(marks, "row", "left")
     nth = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    return rows.join(first, "row", "left_semi").withColumn("nth", nth).where("nth = 1").select("doc.*")
+    repeated = marked.where("NOT copy").withColumn("nth", nth).where("nth = 1")
+    return marked.where("copy IS NULL").select(*docs.columns).union(repeated.select(*docs.columns))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
