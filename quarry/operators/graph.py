@@ -195,6 +195,44 @@ def bfs_level_counts(adjacency: DataFrame, sources: DataFrame) -> list[tuple[int
     return [(d, n) for d, (n, _) in enumerate(bfs_levels(adjacency, number_sources(nodes)), 1)]
 
 
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """``(id, contacts, triangles, clustering)`` per vertex of the undirected graph of ``edges (src, dst)``.
+
+    ``clustering`` is the share of pairs of contacts that are contacts of each other, NULL for a single contact.  Repeated
+    edges count once, self-loops and null ends not at all.
+
+    Every edge leads to its end of higher degree, so no vertex has more than sqrt(2 * edges) edges leading out, hubs
+    included.  Two edges that lead out of one vertex make a triangle if an edge joins their ends.
+    """
+    pairs = cut_lineage(undirected_adjacency(edges.where("src IS NOT NULL AND dst IS NOT NULL")))
+    degree = cut_lineage(pairs.groupBy("u").agg(F.count("*").alias("contacts")))
+    placed = lambda end: degree.select(F.col("u").alias(end), F.struct("contacts", F.col("u").alias("id")).alias(f"{end}_place"))
+    out = pairs.where("u < v").join(placed("u"), "u").join(placed("v"), "v")
+    out = cut_lineage(out.select(F.least("u_place", "v_place").alias("low"), F.greatest("u_place", "v_place").alias("high")))
+    wedges = out.withColumnRenamed("high", "a").join(out.withColumnRenamed("high", "b"), "low").where("a < b")
+    closed = wedges.join(out.select(F.col("low").alias("a"), F.col("high").alias("b")), ["a", "b"])
+    found = closed.select(F.explode(F.array("low.id", "a.id", "b.id")).alias("u")).groupBy("u").agg(F.count("*").alias("triangles"))
+    triangles = F.coalesce("triangles", F.lit(0))
+    return degree.join(found, "u", "left").select(
+        F.col("u").alias("id"), "contacts", triangles.alias("triangles"),
+        F.try_divide(2.0 * triangles, F.col("contacts") * (F.col("contacts") - 1)).alias("clustering"))
+
+
+def common_members(pairs: DataFrame) -> DataFrame:
+    """``(item, other, shared)``: how many members two different items of ``pairs (member, item)`` have in common.
+
+    Both ways round; repeated pairs count once, nulls not at all.  A very active member is in a large part of all pairs of
+    items, so its items are dealt over several tasks.
+    """
+    pairs = cut_lineage(pairs.where("member IS NOT NULL AND item IS NOT NULL").distinct())
+    hot = hot_keys_or_none(pairs, "member")
+    others = replicate_small(pairs.withColumnRenamed("item", "other"), "member", hot)
+    both = salt_big(pairs, "member", "item", hot).join(others, ["member", "salt"]).where("item < other")
+    counts = both.groupBy("item", "other").agg(F.count("*").alias("shared"))
+    ways = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
+    return counts.select(F.explode(ways).alias("way"), "shared").select("way.item", "way.other", "shared")
+
+
 def network_statistics(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Size, components and path lengths of many undirected graphs at once, one row per ``grp``.
 

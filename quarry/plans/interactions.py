@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import (bfs_level_counts, in_degrees, out_degrees, path_statistics,
-                                    undirected_adjacency, vertices_from_edges)
+                                    triangle_counts, undirected_adjacency, vertices_from_edges)
 from quarry.operators.relational import count_rows, top_k
 from quarry.session import output_path
+from quarry.sources import graph_xml as gx
 from quarry.sources.delimited import scan_csv
 from quarry.sources.tables import read_table, write_table
 
@@ -161,6 +162,58 @@ def qa_graph_paths_sampled(spark: SparkSession, data_dir: str, sources: int = 64
     return spark.createDataFrame([stats], "sources bigint, diameter_lower int, avg_path double, exact boolean")
 
 
+def qa_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each user's contacts know each other."""
+    return triangle_counts(edges(spark, data_dir))
+
+
+def link_spells(interactions: DataFrame) -> DataFrame:
+    """``(src, dst, spell, start, end, answers)``: each link's longest runs of months with interactions.
+
+    ``interactions (src, dst, timestamp)`` count each time; those without a timestamp are left out.  Months are in UTC.
+    """
+    moment = F.timestamp_seconds("timestamp")
+    month = (F.year(moment) * 12 + F.month(moment) - 1).alias("month")
+    months = interactions.where("timestamp IS NOT NULL").groupBy("src", "dst", month).agg(F.count("*").alias("answers"))
+    # months in a row keep their distance to their number, so it tells the runs apart
+    run = F.col("month") - F.row_number().over(Window.partitionBy("src", "dst").orderBy("month"))
+    runs = months.withColumn("run", run).groupBy("src", "dst", "run").agg(
+        F.min("month").alias("first"), F.max("month").alias("last"), F.sum("answers").alias("answers"))
+    day = lambda name: F.make_date(F.floor(F.col(name) / 12).cast("int"), (F.col(name) % 12 + 1).cast("int"), F.lit(1))
+    spell = F.row_number().over(Window.partitionBy("src", "dst").orderBy("run")) - 1
+    return runs.select("src", "dst", spell.alias("spell"), day("first").alias("start"), F.last_day(day("last")).alias("end"), "answers")
+
+
+def write_link_network(spells: DataFrame, path: str) -> DataFrame:
+    """Write links with their spells as a dynamic graph document; returns its pieces, see ``gx.read_written``.
+
+    Every link is a directed edge with a spell element for each spell, and a value of the attribute ``answers`` for its time.
+    """
+    spark = spells.sparkSession
+    declared = [("edge", "dynamic", "answers", "answers", "integer", None)]
+    frame = spark.createDataFrame([(0, "dynamic", "directed", "date", declared)],
+                                  "doc_id long, mode string, edge_type string, time_format string, declared array<struct<"
+                                  "class: string, mode: string, id: string, title: string, type: string, default: string>>")
+    user = F.col("id").cast("string")
+    users = spells.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    nodes = users.select(F.lit(0).cast("long").alias("doc_id"), user.alias("id"), user.alias("label"))
+    text = [F.col(c).cast("string").alias(c) for c in ("start", "end")]
+    told = spells.select("src", "dst", F.struct(*text).alias("spell"),
+                         F.struct(F.lit("answers").alias("for"), F.col("answers").cast("string").alias("value"), *text).alias("count"))
+    in_order = lambda c: F.array_sort(F.collect_list(c), lambda a, b: F.when(a["start"] < b["start"], -1).otherwise(1))
+    links = told.groupBy("src", "dst").agg(in_order("spell").alias("spells"), in_order("count").alias("attvalues"))
+    links = links.select(F.lit(0).cast("long").alias("doc_id"), F.concat_ws("-", "src", "dst").alias("id"), "src", "dst", "attvalues", "spells")
+    gx.write_documents(gx.frame_lines(frame).unionByName(gx.node_lines(nodes)).unionByName(gx.edge_lines(links)), path)
+    return gx.read_written(spark, path)
+
+
+def qa_link_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each asker was answered by whom, as a table and as a dynamic graph document."""
+    spells = write_table(link_spells(edges(spark, data_dir)), output_path(spark, "link_spells"))
+    write_link_network(spells, output_path(spark, "link_network"))
+    return spells
+
+
 # DuckDB SQL stating what the interaction jobs return; the tests compare each job with it.
 _VALID = ("(SELECT questioner AS src, answerer AS dst, timestamp FROM qa_interactions "
           "WHERE answerer IS NOT NULL AND questioner IS NOT NULL AND answerer <> questioner)")
@@ -215,3 +268,23 @@ SELECT id, bool_or(asks) AS asks, bool_or(answers) AS answers FROM (
   SELECT src AS id, true AS asks, false AS answers FROM {_VALID}
   UNION ALL SELECT dst, false, true FROM {_VALID}) GROUP BY id
 """
+
+QA_CLUSTERING_SQL = f"""
+WITH e AS (SELECT DISTINCT unnest([src, dst]) AS u, unnest([dst, src]) AS v FROM {_VALID}),
+     d AS (SELECT u AS id, COUNT(*) AS contacts FROM e GROUP BY u),
+     t AS (SELECT a.u AS id, COUNT(*) AS triangles
+           FROM e a JOIN e b ON a.u = b.u AND a.v < b.v JOIN e c ON c.u = a.v AND c.v = b.v GROUP BY a.u)
+SELECT id, contacts, COALESCE(triangles, 0) AS triangles,
+       CASE WHEN contacts > 1 THEN COALESCE(triangles, 0) / (contacts * (contacts - 1) / 2) END AS clustering
+FROM d LEFT JOIN t USING (id)
+"""
+
+QA_LINK_SPELLS_SQL = f"""
+WITH m AS (SELECT src, dst, date_trunc('month', to_timestamp(timestamp)::TIMESTAMP)::DATE AS month, COUNT(*) AS answers
+           FROM {_VALID} WHERE timestamp IS NOT NULL GROUP BY ALL),
+     b AS (SELECT *, lag(month) OVER w IS DISTINCT FROM (month - INTERVAL 1 MONTH)::DATE AS begins
+           FROM m WINDOW w AS (PARTITION BY src, dst ORDER BY month)),
+     n AS (SELECT *, SUM(begins::INTEGER) OVER (PARTITION BY src, dst ORDER BY month) - 1 AS spell FROM b)
+SELECT src, dst, spell::INTEGER AS spell, MIN(month) AS start, last_day(MAX(month)) AS end, SUM(answers)::BIGINT AS answers
+FROM n GROUP BY src, dst, spell
+"""

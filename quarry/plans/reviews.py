@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import char_length, contains_any, ngram_fingerprint, threshold_flag
-from quarry.operators.relational import count_rows, running_total, top_k
+from quarry.operators.graph import common_members
+from quarry.operators.relational import count_rows, running_total, top_k, top_n_per_group
 from quarry.session import output_path
 from quarry.sources.delimited import REVIEW_SCHEMA, scan_tsv, write_delimited
 from quarry.sources.tables import read_table, write_table
@@ -59,11 +60,15 @@ def dedupe_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def review_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the de-duplicated reviews (all 15 columns) and return the key columns of the result."""
-    table = write_table(dedupe_reviews(read_table(spark, data_dir, "product_reviews")),
-                        output_path(spark, "reviews_deduped"))
-    return table.select("review_id", "product_category", "star_rating", "total_votes", "verified_purchase",
-                        "review_body")
+    """Write the reviews with one row per review id, and return that table."""
+    return write_table(dedupe_reviews(read_table(spark, data_dir, "product_reviews")), output_path(spark, "reviews_deduped"))
+
+
+def product_co_reviews(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
+    """For each product the ten others that most of its reviewers reviewed too."""
+    pairs = read_table(spark, data_dir, "product_reviews").select(F.col("customer_id").alias("member"), F.col("product_id").alias("item"))
+    found = top_n_per_group(common_members(pairs), ["item"], [F.desc("shared"), F.asc("other")], most)
+    return found.select(F.col("item").alias("product_id"), "rank", F.col("other").alias("related_id"), "shared")
 
 
 def review_body_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +149,16 @@ LIMIT 15
 """
 
 REVIEW_DEDUPE_SQL = """
-SELECT DISTINCT review_id, product_category, star_rating, total_votes, verified_purchase, review_body
-FROM product_reviews
+SELECT DISTINCT * FROM product_reviews
+"""
+
+PRODUCT_CO_REVIEWS_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, product_id FROM product_reviews),
+     s AS (SELECT a.product_id, b.product_id AS related_id, COUNT(*) AS shared
+           FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY shared DESC, related_id) AS INTEGER) AS rank,
+       related_id, shared
+FROM s QUALIFY rank <= 10
 """
 
 REVIEW_BODY_LENGTH_SQL = "SELECT review_id, CAST(length(review_body) AS INTEGER) AS body_size FROM product_reviews"

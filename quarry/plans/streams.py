@@ -138,9 +138,6 @@ def heaviest_edge_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------------------------- catalogue merge
 
-EVENT_COLUMNS = ("event_id", "ts", "state", "region", "magnitude", "deaths")
-
-
 def merge_events(table: KeyedTable, arriving: DataFrame) -> DataFrame:
     """Merge arriving events by event id; repeated deliveries are identical and collapse into one row."""
     table.merge(arriving)
@@ -148,13 +145,13 @@ def merge_events(table: KeyedTable, arriving: DataFrame) -> DataFrame:
 
 
 def quake_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed events into a fresh catalogue table (all columns kept) and return its key columns."""
+    """Merge the landed events into a fresh catalogue table and return it."""
     table = KeyedTable(spark, fresh_path(spark, "quake_catalogue"), ["event_id"], [])
-    return merge_events(table, read_table(spark, data_dir, "quake_events")).select(*EVENT_COLUMNS)
+    return merge_events(table, read_table(spark, data_dir, "quake_events"))
 
 
 # DuckDB SQL for the final tables of the streaming jobs (they equal these batch results); used by the tests.
-QUAKE_EVENT_CATALOGUE_SQL = "SELECT DISTINCT event_id, ts, state, region, magnitude, deaths FROM quake_events"
+QUAKE_EVENT_CATALOGUE_SQL = "SELECT DISTINCT * FROM quake_events"
 
 QA_MONTHLY_STREAM_SQL = """
 SELECT CAST(year(to_timestamp(timestamp)) AS INTEGER) AS year, CAST(month(to_timestamp(timestamp)) AS INTEGER) AS month,

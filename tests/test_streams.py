@@ -96,7 +96,7 @@ def test_event_upsert_replay_is_harmless(spark, sf_dir, scratch_dir):
     again = st.merge_events(table, events.sample(0.3, seed=1)).collect()
     assert_rows_equal(again, first)
     assert len(first) == events.select("event_id").distinct().count()
-    assert set(st.quake_event_upsert(spark, sf_dir).columns) == set(st.EVENT_COLUMNS)
+    assert sorted(st.quake_event_upsert(spark, sf_dir).collect(), key=str) == sorted(events.distinct().collect(), key=str)
 
 
 def test_keyed_table_keeps_one_row_per_key(spark, scratch_dir):
