@@ -1,4 +1,6 @@
-"""Classification trees whose only candidate threshold per feature is its median within the node.
+"""Classification trees whose only candidate threshold per number is its median within the node.
+
+Text features, named by ``texts``, have a candidate for each value in the node: rows of exactly that value go left.
 
 Trees grow level by level over the whole data set at once: for every open node of every tree, one pass computes
 the exact (weighted) median of each feature, the class counts on each side of it and the information gain, and
@@ -6,11 +8,11 @@ picks the best feature per node.  Rows then move to child ``2i`` (value ``<=`` t
 trees grow together, grouped by ``(tree, node)``; a row's bootstrap count is its weight.
 
 Rules: a node is a leaf when it is pure, at the depth limit, or when its chosen split leaves a side empty.  The
-first feature wins ties on the gain rounded to 9 decimals, and a zero-gain split is accepted.  A leaf predicts
-the majority label, ties to the smaller label.
+first feature wins ties on the gain rounded to 9 decimals, then the smaller text value, and a zero-gain split is
+accepted.  A leaf predicts the majority label, ties to the smaller label.
 
-The model is a table ``(tree, node, depth, fidx, feature, threshold, label, rows)`` with NULL label at inner
-nodes and NULL feature and threshold at leaves.
+The model is a table ``(tree, node, depth, fidx, feature, threshold, value, label, rows)`` with NULL label at inner
+nodes and NULL feature at leaves; number splits have a threshold, text splits a value.
 """
 
 from __future__ import annotations
@@ -28,8 +30,16 @@ from quarry.operators.checkpoint import cut_lineage
 GAIN_DIGITS = 9
 
 
-def _feature_value(features: Sequence[str]) -> Column:
-    return F.element_at(F.array(*[F.col(f).cast("double") for f in features]), F.col("fidx") + 1)
+def _child(features: Sequence[str], texts: Sequence[str]) -> Column:
+    """The child node that a row joined with its node's split goes to."""
+    def chosen(kind: str, use: Sequence[str]) -> Column:
+        return F.element_at(F.array(*[(F.col(f) if f in use else F.lit(None)).cast(kind) for f in features]), F.col("fidx") + 1)
+
+    numbers = [f for f in features if f not in texts]
+    right = chosen("double", numbers) > F.col("threshold")
+    if texts:
+        right = F.when(F.col("value").isNull(), right).otherwise(chosen("string", texts) != F.col("value"))
+    return F.col("node") * 2 + F.when(right, 1).otherwise(0)
 
 
 def node_entropy(active: DataFrame, label: str) -> DataFrame:
@@ -43,6 +53,27 @@ def node_entropy(active: DataFrame, label: str) -> DataFrame:
                                                  "majority", F.col("entropy").alias("h"))
 
 
+def value_candidates(active: DataFrame, features: Sequence[str], label: str, nodes: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """As :func:`split_candidates`, with a ``value`` in place of the threshold, for every value of the text features.
+
+    One grouped count has the classes of the rows with each value; those without it are what is left of the node's.
+    """
+    items = [F.struct(F.lit(features.index(f)).alias("fidx"), F.lit(f).alias("feature"), F.col(f).alias("value")) for f in texts]
+    split = ["tree", "node", "fidx", "feature", "value"]
+    counts = active.select("tree", "node", "w", label, F.inline(F.array(*items))).groupBy(*split, label).agg(F.sum("w").alias("left"))
+    classes = active.groupBy("tree", "node", label).agg(F.sum("w").alias("all"))
+    each = counts.select(*split).distinct().join(classes, ["tree", "node"]).join(counts, [*split, label], "left")
+    left = F.coalesce("left", F.lit(0))
+    sides = F.array(F.struct(F.lit(True).alias("is_left"), left.alias("n")), F.struct(F.lit(False).alias("is_left"), (F.col("all") - left).alias("n")))
+    side_h = entropy_from_counts(each.select(*split, F.inline(sides)).where("n > 0"), [*split, "is_left"])
+    size = lambda side: F.sum(F.when(side, F.col("total")).otherwise(0))
+    found = side_h.groupBy(*split).agg(size(F.col("is_left")).alias("n_left"), size(~F.col("is_left")).alias("n_right"),
+                                       F.sum(F.col("total") * F.col("entropy")).alias("weighted_h"))
+    gain = F.round(F.col("h") - F.col("weighted_h") / F.col("rows"), GAIN_DIGITS)
+    return found.join(nodes.select("tree", "node", "rows", "h"), ["tree", "node"]).select(
+        "tree", "node", "fidx", "feature", F.lit(None).cast("double").alias("threshold"), "value", "n_left", "n_right", gain.alias("gain"))
+
+
 def split_candidates(active: DataFrame, features: Sequence[str], label: str,
                      nodes: DataFrame | None = None) -> DataFrame:
     """Per (tree, node, feature): median threshold, side sizes and information gain.
@@ -69,13 +100,13 @@ def split_candidates(active: DataFrame, features: Sequence[str], label: str,
 
 
 def best_splits(candidates: DataFrame) -> DataFrame:
-    """The winning candidate per (tree, node): greatest rounded gain, ties to the earlier feature."""
-    best = F.max_by(F.struct("fidx", "feature", "threshold", "n_left", "n_right", "gain"),
-                    F.struct(F.col("gain"), -F.col("fidx")))
+    """The winning candidate per (tree, node): greatest rounded gain, ties to the earlier feature, then the smaller value."""
+    order = [-F.col("gain"), F.col("fidx"), *[F.col(c) for c in ("value",) if c in candidates.columns]]
+    best = F.min_by(F.struct(*[c for c in candidates.columns if c not in ("tree", "node")]), F.struct(*order))
     return candidates.groupBy("tree", "node").agg(best.alias("b")).select("tree", "node", "b.*")
 
 
-MODEL_SCHEMA = ("tree int, node long, depth int, fidx int, feature string, threshold double, label int, "
+MODEL_SCHEMA = ("tree int, node long, depth int, fidx int, feature string, threshold double, value string, label int, "
                 "rows long")
 LOCAL_ROWS = 10_000  # most rows of a node whose subtree one task grows
 
@@ -96,13 +127,29 @@ def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
     return float(0.5 * lo + 0.5 * hi)
 
 
-def grow_subtree(rows: pd.DataFrame, features: Sequence[str], label: str, max_depth: int) -> pd.DataFrame:
+def _best_value(codes: np.ndarray, y: np.ndarray, w: np.ndarray, counts: np.ndarray) -> tuple[int, float]:
+    """The value that tells the classes best apart from all others, the smallest of equal ones, and its gain."""
+    present, place = np.unique(codes, return_inverse=True)
+    left = np.zeros((len(present), len(counts)))
+    np.add.at(left, (place, y), w)
+    gains = [_gain(counts, own) for own in left]
+    best = int(np.argmax(gains))
+    return int(present[best]), gains[best]
+
+
+def _gain(counts: np.ndarray, left: np.ndarray) -> float:
+    weighted = sum(side.sum() * _entropy(side) for side in (left, counts - left) if side.sum() > 0)
+    return round(_entropy(counts) - weighted / counts.sum(), GAIN_DIGITS)
+
+
+def grow_subtree(rows: pd.DataFrame, features: Sequence[str], label: str, max_depth: int, texts: Sequence[str] = ()) -> pd.DataFrame:
     """Grow the subtree below one node from its rows, with the same rules as the distributed levels.
 
     ``rows`` holds one (tree, node) with columns ``tree, node, depth0, w``, the label and the features.
     """
     tree, first, depth0 = int(rows["tree"].iat[0]), int(rows["node"].iat[0]), int(rows["depth0"].iat[0])
-    x = rows[list(features)].to_numpy(dtype=float)
+    names = {f: np.unique(rows[f].to_numpy(dtype=str)) for f in texts}  # in the order of code points
+    x = np.stack([np.searchsorted(names[f], rows[f].to_numpy(dtype=str)) if f in names else rows[f].to_numpy(dtype=float) for f in features], axis=1)
     classes, y = np.unique(rows[label].to_numpy(), return_inverse=True)
     w = rows["w"].to_numpy(dtype=np.int64)
     out = []
@@ -115,33 +162,35 @@ def grow_subtree(rows: pd.DataFrame, features: Sequence[str], label: str, max_de
         majority = classes[int(np.argmax(counts))].item()
         split = None
         if np.count_nonzero(counts) > 1 and depth < max_depth:
-            h = _entropy(counts)
-            for f in range(len(features)):
+            for f, name in enumerate(features):
                 v = x[idx, f]
-                thr = _weighted_median(v, wi)
-                left = v <= thr
-                cl = np.bincount(yi[left], weights=wi[left], minlength=len(classes))
-                cr = counts - cl
-                nl, nr = cl.sum(), cr.sum()
-                weighted = (nl * _entropy(cl) if nl > 0 else 0.0) + (nr * _entropy(cr) if nr > 0 else 0.0)
-                gain = round(h - weighted / n, GAIN_DIGITS)
+                if name in names:
+                    at, gain = _best_value(v, yi, wi, counts)
+                    left = v == at
+                else:
+                    at = _weighted_median(v, wi)
+                    left = v <= at
+                    gain = _gain(counts, np.bincount(yi[left], weights=wi[left], minlength=len(classes)))
                 if split is None or gain > split[3]:
-                    split = (f, thr, left, gain, nl, nr)
-        if split is None or split[4] == 0 or split[5] == 0:
-            out.append((tree, node, depth, None, None, None, majority, int(n)))
+                    split = (f, at, left, gain)
+        if split is None or split[2].all() or not split[2].any():
+            out.append((tree, node, depth, None, None, None, None, majority, int(n)))
             continue
-        f, thr, left, _, _, _ = split
-        out.append((tree, node, depth, f, features[f], thr, None, int(n)))
+        f, at, left, _ = split
+        threshold, value = (None, str(names[features[f]][at])) if features[f] in names else (at, None)
+        out.append((tree, node, depth, f, features[f], threshold, value, None, int(n)))
         stack.append((node * 2 + 1, depth + 1, idx[~left]))
         stack.append((node * 2, depth + 1, idx[left]))
-    frame = pd.DataFrame(out, columns=["tree", "node", "depth", "fidx", "feature", "threshold", "label", "rows"])
+    frame = pd.DataFrame(out, columns=["tree", "node", "depth", "fidx", "feature", "threshold", "value", "label", "rows"])
     return frame.astype({"fidx": "Int32", "label": "Int32", "threshold": "float64"})
 
 
 def fit_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth: int = 20,
-              local_rows: int = LOCAL_ROWS) -> DataFrame:
+              local_rows: int = LOCAL_ROWS, texts: Sequence[str] = ()) -> DataFrame:
     """Grow one median tree per ``tree`` value of ``rows`` (columns ``tree``, ``w``, label, features).
 
+    ``texts`` names the features that are text; a row stands for ``w`` equal ones.
+
     Nodes holding more than ``local_rows`` rows split through distributed aggregations, one pass per level for
     all such nodes of all trees.  A node with at most ``local_rows`` rows grows its whole subtree inside one
     task (``applyInPandas`` grouped by tree and node), so no task ever holds more than ``local_rows`` rows.
@@ -154,7 +203,15 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth: i
     levels = []
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        return grow_subtree(pdf, feats, label, max_depth)
+        return grow_subtree(pdf, feats, label, max_depth, texts)
+
+    def candidates(open_rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        numbers = [f for f in feats if f not in texts]
+        found = split_candidates(open_rows, numbers, label, nodes).withColumn("value", F.lit(None).cast("string"))
+        if not texts:
+            return found
+        place = F.element_at(F.array(*[F.lit(feats.index(f)) for f in numbers]), F.col("fidx") + 1)
+        return found.withColumn("fidx", place).unionByName(value_candidates(open_rows, feats, label, nodes, texts))
 
     for depth in range(max_depth + 1):
         nodes = cut_lineage(node_entropy(active, label).join(
@@ -169,24 +226,24 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth: i
         if depth < max_depth:
             impure = big.where(F.col("classes") > 1)
             open_rows = active.join(impure.select("tree", "node"), ["tree", "node"], "left_semi")
-            chosen = best_splits(split_candidates(open_rows, feats, label, impure))
+            chosen = best_splits(candidates(open_rows, impure))
             decided = big.join(chosen, ["tree", "node"], "left")
             leaf = (F.col("classes") == 1) | (F.col("n_left") == 0) | (F.col("n_right") == 0) | \
                 F.col("fidx").isNull()
         else:
             decided = big.select("*", F.lit(None).cast("int").alias("fidx"),
                                  F.lit(None).cast("string").alias("feature"),
-                                 F.lit(None).cast("double").alias("threshold"))
+                                 F.lit(None).cast("double").alias("threshold"),
+                                 F.lit(None).cast("string").alias("value"))
             leaf = F.lit(True)
         level = cut_lineage(decided.select(
             "tree", "node", F.lit(depth).alias("depth"),
             F.when(~leaf, F.col("fidx")).alias("fidx"), F.when(~leaf, F.col("feature")).alias("feature"),
-            F.when(~leaf, F.col("threshold")).alias("threshold"),
+            F.when(~leaf, F.col("threshold")).alias("threshold"), F.when(~leaf, F.col("value")).alias("value"),
             F.when(leaf, F.col("majority")).cast("int").alias("label"), F.col("rows").cast("long").alias("rows")))
         levels.append(level)
-        inner = level.where(F.col("label").isNull()).select("tree", "node", "fidx", "threshold")
-        moved = active.join(inner, ["tree", "node"]).withColumn(
-            "node", F.col("node") * 2 + F.when(_feature_value(feats) > F.col("threshold"), 1).otherwise(0))
+        inner = level.where(F.col("label").isNull()).select("tree", "node", "fidx", "threshold", "value")
+        moved = active.join(inner, ["tree", "node"]).withColumn("node", _child(feats, texts))
         active = cut_lineage(moved.select("tree", "node", "w", label, *feats))
         if active.isEmpty():
             break
@@ -197,7 +254,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, max_depth: i
 
 
 def predict(rows: DataFrame, model: DataFrame, features: Sequence[str], key: Sequence[str],
-            checkpoint_every: int = 4) -> DataFrame:
+            checkpoint_every: int = 4, texts: Sequence[str] = ()) -> DataFrame:
     """Route rows ``(tree, *key, features)`` from node 1 to a leaf; returns ``(tree, *key, prediction)``.
 
     Every step moves each row still at an inner node one level down (a join with the model, which is a
@@ -205,13 +262,12 @@ def predict(rows: DataFrame, model: DataFrame, features: Sequence[str], key: Seq
     """
     feats = list(features)
     splits = cut_lineage(model.select(F.col("tree").cast("int").alias("tree"), "node", "fidx", "threshold",
-                                      "label"))
+                                      "value", "label"))
     depth = model.agg(F.max("depth")).first()[0] or 0
     cur = rows.select(F.col("tree").cast("int").alias("tree"), *key, *feats, F.lit(1).cast("long").alias("node"))
     for step in range(depth):
         j = cur.join(splits, ["tree", "node"])
-        down = F.col("node") * 2 + F.when(_feature_value(feats) > F.col("threshold"), 1).otherwise(0)
-        cur = j.select("tree", *key, *feats, F.when(F.col("label").isNull(), down).otherwise(F.col("node"))
+        cur = j.select("tree", *key, *feats, F.when(F.col("label").isNull(), _child(feats, texts)).otherwise(F.col("node"))
                        .alias("node"))
         if (step + 1) % checkpoint_every == 0:
             cur = cut_lineage(cur)

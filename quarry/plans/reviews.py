@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import char_length, contains_any, ngram_fingerprint, threshold_flag
+from quarry.ml.median_tree import fit_trees
 from quarry.operators.graph import common_members
 from quarry.operators.relational import count_rows, running_total, top_k, top_n_per_group
 from quarry.session import output_path
@@ -64,6 +65,27 @@ def review_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(dedupe_reviews(read_table(spark, data_dir, "product_reviews")), output_path(spark, "reviews_deduped"))
 
 
+HELPFUL_FEATURES = ("star_rating", "total_votes", "product_category", "verified_purchase")
+HELPFUL_TEXTS = ("product_category", "verified_purchase")
+
+
+def helpful_votes_tree(reviews: DataFrame, max_depth: int = 20, **settings) -> DataFrame:
+    """The tree that tells whether most voters found a review helpful, over reviews with votes and all features.
+
+    Reviews with the same features and outcome grow it as one weighted row.
+    """
+    rated = dedupe_reviews(reviews).where(F.col("total_votes") >= 1).dropna(subset=list(HELPFUL_FEATURES))
+    helpful = (2 * F.col("helpful_votes") > F.col("total_votes")).cast("int").alias("y")
+    rows = rated.select(*HELPFUL_FEATURES, helpful).groupBy(*HELPFUL_FEATURES, "y").agg(F.count("*").alias("w"))
+    return fit_trees(rows.withColumn("tree", F.lit(0)), HELPFUL_FEATURES, "y", max_depth, texts=HELPFUL_TEXTS, **settings)
+
+
+def helpful_review_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What makes most readers find a review helpful: one row per node of the tree."""
+    tree = helpful_votes_tree(read_table(spark, data_dir, "product_reviews"))
+    return tree.select("node", "depth", "feature", "threshold", "value", "label", "rows")
+
+
 def product_co_reviews(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
     """For each product the ten others that most of its reviewers reviewed too."""
     pairs = read_table(spark, data_dir, "product_reviews").select(F.col("customer_id").alias("member"), F.col("product_id").alias("item"))
