@@ -40,10 +40,18 @@ UNSEEN_TAGS = frozenset("head script style noscript template iframe svg math obj
 RAW_TAGS = frozenset("script style textarea title iframe noscript xmp".split())
 OUTSIDE_TAGS = frozenset("nav footer aside form menu dialog search".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sharing|sidebar|skip|social|"
-    r"sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Words of class names and ids that mark what is no article, and words that such names add to them.
+OUTSIDE_WORDS = frozenset("""
+ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookiebar
+cookieconsent cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+share sharing sidebar skip social sponsor sponsored subscribe toolbar widget widgets
+""".split())
+ADDED_WORDS = frozenset("""
+area article articles aside bar block blog body bottom box btn button buttons center consent container content desktop entry
+form global google header icons inner item items left line link links list main media mobile outer overlay page panel post posts
+primary right row secondary section signup site slot sticky thread top unit wrap wrapper
+""".split())
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 OUTSIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?>\"[^\"]*\"|'[^']*'|[^>])*+)(?:>|\Z)|([^<]+|<)", re.S)
@@ -63,8 +71,9 @@ KNOWN = 0.2  # share of stop words in a page's long blocks from which its langua
 class Block:
     """The text between two block boundaries."""
 
-    outside: bool = False
+    outside: int = 0  # inside its article, or without one; see _outside
     article: int = 0  # number of the article or main part around it, 0 if none
+    around: int = 0  # as outside, of the article itself
     parts: list[str] = field(default_factory=list)
     unlinked: list[str] = field(default_factory=list)  # the parts outside links
     linked: int = 0
@@ -95,14 +104,27 @@ def count_words(text: str) -> tuple[int, int]:
     return sum(w in STOP_WORDS for w in words), len(words)
 
 
-def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
+def names_outside(names: str) -> bool:
+    """Whether one of the class names says that an element is no part of an article.
+
+    Each is judged as a whole: ``site-footer`` is one, but ``share-price`` is none, nor is ``no-sidebar`` or ``has-comments``,
+    which tell of other elements.
+    """
+    for name in names.split():
+        words = [w.lower() for w in NAME_WORD.findall(name)]
+        if any(w in OUTSIDE_WORDS for w in words) and all(w in OUTSIDE_WORDS or w in ADDED_WORDS for w in words):
+            return True
+    return False
+
+
+def _outside(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether an element is no part of an article: 2 by what it is, 1 by its name, else 0."""
     if tag in OUTSIDE_TAGS or tag == "header" and not in_article:
-        return True
+        return 2
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
     if "hidden" in found or found.get("aria-hidden") == "true" or found.get("role", "").lower() in OUTSIDE_ROLES:
-        return True
-    named = tag not in ("html", "body", "main") and (in_article or tag != "article")
-    return named and any(OUTSIDE_NAMES.search(found.get(k, "")) for k in ("class", "id"))
+        return 2
+    return int(tag not in ("html", "body", "main") and any(names_outside(found.get(k, "")) for k in ("class", "id")))
 
 
 def _last(open_tags: list[tuple], tag: str) -> int:
@@ -112,7 +134,8 @@ def _last(open_tags: list[tuple], tag: str) -> int:
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with what the tags around them say."""
     found, articles = [Block()], 0
-    open_tags: list[tuple[str, bool, bool, int, bool]] = []  # tag, and if it is unseen, outside, in which article, in a link
+    # tag, and if it is unseen, outside, in which article, how that stands, in a link
+    open_tags: list[tuple[str, bool, int, int, int, bool]] = []
     at = 0
     while at < len(html):
         m = TOKEN.match(html, at)
@@ -120,7 +143,7 @@ def blocks(html: str) -> list[Block]:
         if m[4]:
             if not (open_tags and open_tags[-1][1]):
                 found[-1].parts.append(m[4])
-                if open_tags and open_tags[-1][4]:
+                if open_tags and open_tags[-1][5]:
                     found[-1].linked += len(m[4].strip())
                 else:
                     found[-1].unlinked.append(m[4])
@@ -136,18 +159,18 @@ def blocks(html: str) -> list[Block]:
             if tag not in EMPTY_TAGS and not m[0].endswith("/>"):
                 if tag in BLOCK_TAGS and (last := _last(open_tags, "head" if tag == "body" else "p")) >= 0:
                     del open_tags[last:]  # its end tag may be left out
-                _, unseen, outside, inside, link = open_tags[-1] if open_tags else ("", False, False, 0, False)
+                _, unseen, outside, inside, around, link = open_tags[-1] if open_tags else ("", False, 0, 0, 0, False)
+                outside = max(outside, _outside(tag, m[3], bool(inside)))
                 if tag in ("article", "main") and not inside:
                     articles += 1
-                    inside = articles
-                outside = outside or _is_outside(tag, m[3], bool(inside))
-                open_tags.append((tag, unseen or tag in UNSEEN_TAGS, outside, inside, link or tag == "a"))
+                    inside, around, outside = articles, outside, 0
+                open_tags.append((tag, unseen or tag in UNSEEN_TAGS, outside, inside, around, link or tag == "a"))
         elif (last := _last(open_tags, tag)) >= 0:
             del open_tags[last:last + 1 if tag not in BLOCK_TAGS else None]
         if tag == "br":
             found[-1].parts.append(" ")
         if tag in BLOCK_TAGS:
-            found.append(Block(*open_tags[-1][2:4]) if open_tags else Block())
+            found.append(Block(*open_tags[-1][2:5]) if open_tags else Block())
             found[-1].heading = not m[1] and HEADING.fullmatch(tag) is not None
     return [b for b in found if b.text]
 
@@ -170,8 +193,12 @@ def _runs_through_links(block: Block, known: bool) -> bool:
 
 def classify(found: list[Block]) -> list[bool]:
     """Whether each block belongs to the main text."""
-    has_article = any(b.article and not b.outside for b in found)
-    inside = [not b.outside and (b.article > 0 or not has_article) for b in found]
+    size = lambda around: sum(len(b.text) for b in found if b.article and not b.outside and b.around == around)
+    # a name must not hide the article itself: if all stand in elements named as outside, those with most of the text count
+    loose = sum(len(b.text) for b in found if not b.article and not b.outside)
+    most = 1 if not size(0) and size(1) > loose else 0
+    has_article = any(b.article and not b.outside and b.around <= most for b in found)
+    inside = [not b.outside and b.around <= most and (b.article > 0 or not has_article) for b in found]
     long = [b.words for b, x in zip(found, inside) if x and b.is_long and not b.has_links]
     known = sum(stops for stops, _ in long) >= KNOWN * sum(words for _, words in long)
     labels: list[bool | None] = []

@@ -239,6 +239,23 @@ def test_main_text_without_clear_blocks(body, text):
     assert html_text.main_text(f"<html><body>{body}</body></html>") == text
 
 
+@pytest.mark.parametrize("around", ["content no-sidebar", "site has-sidebar", "post with-comments", "widget", "layoutSidebarNone"])
+def test_theme_names_keep_the_article(around):
+    text = "The cat is on the mat and it is in the house of the king and the queen."
+    for page in (f'<div class="{around}"><article><h1>Title</h1><p>{text}</p></article></div>', f'<article class="{around}"><h1>Title</h1><p>{text}</p></article>'):
+        assert html_text.main_text(f"<body><div class='menu'>Home</div>{page}<p>Imprint</p></body>") == f"Title\n{text}"
+
+
+def test_names_of_what_is_no_article():
+    text = "The cat is on the mat and it is in the house of the king and the queen."
+    dropped = ["ad", "adsbygoogle", "cookiebar", "cookie-notice", "site-footer", "comment-list", "shareButtons", "related_posts", "x newsletter-signup"]
+    page = f"<article><p class='share-price'>{text}</p>" + "".join(f"<div class='{x}'><p>{text} {x}</p></div>" for x in dropped) + "</article>"
+    assert html_text.main_text(page) == text
+    cards = f"<div class='related-posts'><article><p>{text}</p></article></div>"
+    assert html_text.main_text(f"<article><p>{text} One.</p></article>{cards}") == f"{text} One."
+    assert html_text.main_text(f"<div><p>{text} One.</p><p>{text} Two.</p></div>{cards}") == f"{text} One.\n{text} Two."
+
+
 def test_neighbours_against_all(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16)) + 2 * rng.normal(size=(20, 16))[np.arange(600) % 20]
