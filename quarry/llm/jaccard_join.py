@@ -174,7 +174,9 @@ def size_limits(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def similarity_links(posts: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
     """Links ``(a, b)`` between sets that join all similar sets into the right components."""
-    posts = write_table(size_limits(posts, sets, percent), f"{path}/limits")
+    # documents that only share a passage can't have a partner as large as they need it, and would meet in every list
+    able = F.col("most_n") * 100 >= F.col("n") * percent
+    posts = write_table(size_limits(posts, sets, percent).where(able), f"{path}/limits")
     lists = posts.groupBy("post").agg(F.max(F.struct("fame", "set_id", "n")).alias("lead"), F.count("*").alias("docs")).where("docs > 1")
     led = posts.join(lists, "post").select("set_id", "n", F.col("lead.set_id").alias("lead"), F.col("lead.n").alias("lead_n"))
     led = led.where(F.col("set_id") != F.col("lead")).where(similar_size("n", "lead_n", percent))

@@ -57,6 +57,15 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert sorted(map(tuple, jaccard_join.near_copies(docs).collect()), key=key) == expected
 
 
+def test_long_shared_passage_links_nothing(spark):
+    rng = random.Random(1)
+    passage = " ".join(f"c{k}" for k in range(130))
+    rows = [(k, passage + " " + " ".join(f"w{rng.randrange(10**9)}" for _ in range(66))) for k in range(400)]
+    rows += [(1000 + k, text + " more") for k, text in rows[:5]]
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: k - 1000 if k >= 1000 else k for k, _ in rows}
+
+
 @pytest.mark.parametrize("window", [5, 13, 30])
 def test_repeats_match_window_scan(docs, texts, window):
     last = 10**9
