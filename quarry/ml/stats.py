@@ -29,16 +29,25 @@ def label_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     return entropy_from_counts(counts, by)
 
 
+def rounded(value: Column, bits: int = 16) -> Column:
+    """A double rounded to its first ``bits`` binary digits, which keeps the order of values.
+
+    Adding and taking away a large multiple of the value leaves just those digits; values too large for that stay.
+    """
+    large = value * F.lit(2.0 ** (53 - bits) + 1)
+    return F.when(F.abs(value) < 2.0 ** 900, large - (large - value)).otherwise(value)
+
+
 def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``(*by, median)`` of values that occur ``n`` times: the middle value, or the mean of the two middle ones.
 
     ``counts`` has the columns ``by``, ``value`` and ``n``, and may repeat a value; NULL values don't count.  The
-    values are first counted by their single-precision neighbour, which keeps their order, and then exactly among
-    those with the neighbours that hold the middle ranks.  So no task sorts all values of a large group.
+    values are first counted by their first 16 binary digits, and then exactly among those whose digits hold the middle
+    ranks.  So a task sorts at most 32,768 rows for each doubling of a group's values, and then one such share of them.
     """
     group = Window.partitionBy("group")
     values = counts.where("value IS NOT NULL AND n > 0").select(
-        F.struct(*by).alias("group"), F.col("value").cast("float").alias("near"), "value", "n")
+        F.struct(*by).alias("group"), rounded(F.col("value")).alias("near"), "value", "n")
 
     def middle(sizes: DataFrame, order: str) -> DataFrame:
         upto = F.col("skipped") + F.sum("n").over(group.orderBy(order))

@@ -1,9 +1,10 @@
-"""Keyed tables on plain parquet: one stored row per key, replaced bucket by bucket.
+"""Keyed tables on plain Parquet: one stored row per key, replaced partition by partition.
 
-A keyed table is a folder.  Its keys are dealt to a fixed number of buckets by hash.  Merging a change set rewrites
-only the buckets it touches, each into a new folder, and then publishes a manifest: one small row that names the
-folder of every bucket.  Readers open just the folders of the newest manifest, so a merge that stops early leaves the
-table as it was, and the next one starts from there.  One job at a time may merge into a table.
+A keyed table is a partitioned Parquet table whose keys are dealt to a fixed number of buckets by hash.  A merge
+reads only the buckets that its change set touches, stages their new rows as a table of their own, and then lets Spark
+overwrite just those partitions.  The staged rows stay until the next merge.  So if a job stops while partitions are
+being replaced, the next use of the table replaces them again; if it stops earlier, the table is as it was.  One job
+at a time may use a table that is being merged into.
 
 Per key the row that is greatest under the ordering columns (a batch number, a fetch time) wins.  So merging a change
 set twice, or out of order, changes nothing.
@@ -11,8 +12,6 @@ set twice, or out of order, changes nothing.
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -20,91 +19,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MANIFEST = "version long, columns string, dealt int, buckets map<int, string>"
+from quarry.sources.tables import write_table
+
+PARTITIONS = ["_buckets", "_bucket"]  # how many there are, and the row's own
 
 
 class KeyedTable:
     """One row per key; ``order`` picks the winner among rows of a key, then the other columns do.
 
-    ``buckets`` is fixed when the table is first written: more of them make a small change set rewrite less.
+    ``buckets`` counts when the table gets its first rows: more of them make a small change set rewrite less.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], buckets: int = 16):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.rows_path, self.staged_path, self.changes_path = (f"{path.rstrip('/')}/{x}" for x in ("rows", "staged", "changes"))
         self.keys = list(keys)
         self.order = list(order)
         self.buckets = buckets
-        self._made: set[str] = set()
-        self._replaced: list[str] = []
+        self._published = False
 
     def current(self) -> DataFrame | None:
-        """The table as of now, or None before the first merge.  It stays readable until the second merge after it."""
-        manifest = self._manifest()
-        return None if manifest is None else self._read(manifest, list(manifest.buckets))
+        """The table as of now, or None before the first merge.  Read it before the next merge replaces its files."""
+        stored = self._stored()
+        return None if stored is None else stored.drop(*PARTITIONS)
 
     def merge(self, changes: DataFrame) -> None:
         """Merge rows that have the key and ordering columns; every merge must bring the same columns."""
-        manifest = self._manifest()
-        version, dealt, kept = (manifest.version, manifest.dealt, manifest.buckets) if manifest else (0, self.buckets, {})
-        if manifest and _types(_schema(manifest)) != _types(changes.schema):
-            raise ValueError(f"the table has {_types(_schema(manifest))}, the change set {_types(changes.schema)}")
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(dealt)).cast("int")
-        rows, staged = changes.withColumn("_bucket", bucket), []
-        if manifest:
-            staged = [self._write(rows)]
-            arriving = self._read_folder(staged[0], changes.schema)
-            stored = self._read(manifest, [b for b in self._buckets_in(arriving) if b in kept])
-            rows = stored.withColumn("_bucket", bucket).unionByName(arriving)
-        folder = self._write(self._winners(rows, changes.columns))
-        written = {b: f"{folder}/_bucket={b}" for b in self._buckets_in(self._read_folder(folder, changes.schema))}
-        entry = (version + 1, changes.schema.json(), dealt, kept | written)
-        self.spark.createDataFrame([entry], MANIFEST).coalesce(1).write.parquet(f"{self.path}/manifests/{uuid.uuid4().hex}")
-        self._remove(staged + self._replaced)
-        self._replaced = [kept[b] for b in written if b in kept and kept[b].rsplit("/", 1)[0] in self._made]
+        stored = self._stored()
+        known = stored.select("_buckets").first() if stored is not None else None
+        dealt = F.lit(known[0] if known else self.buckets)
+        rows = changes.withColumns({"_buckets": dealt, "_bucket": F.pmod(F.xxhash64(*self.keys), dealt).cast("int")})
+        if stored is not None and _types(stored.schema) != _types(rows.schema):
+            raise ValueError(f"the table has {_types(stored.schema)}, the change set {_types(rows.schema)}")
+        if known:
+            rows = write_table(rows, self.changes_path)
+            touched = [r[0] for r in rows.select("_bucket").distinct().collect()]  # at most as many as there are buckets
+            rows = stored.where(F.col("_bucket").isin(touched)).unionByName(rows)
+        write_table(self._winners(rows, changes.columns), self.staged_path)
+        self._published = False
+        self._publish()
 
     def _winners(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         others = [c for c in columns if c not in self.keys]
         rank = F.struct(*self.order, *[c for c in others if c not in self.order])
-        best = rows.groupBy("_bucket", *self.keys).agg(F.max_by(F.struct(*others), rank).alias("_row"))
-        return best.select(*self.keys, *[F.col("_row")[c].alias(c) for c in others], "_bucket")
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        self._made.add(folder)
-        # Spark evens out the files of a rebalanced write, so a large bucket isn't left to one task.
-        rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
-        return folder
-
-    def _read_folder(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(StructType(list(schema)).add("_bucket", "integer")).parquet(folder)
-
-    def _buckets_in(self, rows: DataFrame) -> list[int]:
-        return [r[0] for r in rows.select("_bucket").distinct().collect()]  # at most as many as there are buckets
-
-    def _manifest(self):
+        best = rows.groupBy(*PARTITIONS, *self.keys).agg(F.max_by(F.struct(*others), rank).alias("_row"))
+        return best.select(*self.keys, *[F.col("_row")[c].alias(c) for c in others], *PARTITIONS)
+
+    def _publish(self) -> None:
+        """Replace the partitions that the staged rows belong to."""
+        # Spark evens out the files of a rebalanced write, so a large bucket isn't left to one task
+        staged = self.spark.read.parquet(self.staged_path).hint("rebalance", "_bucket")
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(self.rows_path)
+        self._published = True
+
+    def _stored(self) -> DataFrame | None:
+        if self._is_complete(self.staged_path):
+            if not self._published:
+                self._publish()
+            # an empty table has no file that tells its columns, but its staged rows have
+            return self.spark.read.schema(self.spark.read.parquet(self.staged_path).schema).parquet(self.rows_path)
         try:
-            found = self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifests/*")
+            return self.spark.read.parquet(self.rows_path)
         except AnalysisException as e:
-            if e.getCondition() == "PATH_NOT_FOUND":
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
-        return found.orderBy(F.desc("version")).first()
-
-    def _read(self, manifest, buckets: Sequence[int]) -> DataFrame:
-        schema = _schema(manifest)
-        folders = [manifest.buckets[b] for b in buckets]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
-
-    def _remove(self, folders: Sequence[str]) -> None:
-        """Delete folders that this object wrote and no readable version names any more."""
-        for folder in folders:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-
 
-def _schema(manifest) -> StructType:
-    return StructType.fromJson(json.loads(manifest.columns))
+    def _is_complete(self, path: str) -> bool:
+        """Whether the write of a table came to its end, which Spark marks with a file."""
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        return mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(mark)
 
 
 def _types(schema: StructType) -> dict[str, str]:

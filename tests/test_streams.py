@@ -105,10 +105,9 @@ def test_keyed_table_keeps_one_row_per_key(spark, scratch_dir):
     table = KeyedTable(spark, path, ["k"], ["v"], buckets=4)
     assert table.current() is None
     table.merge(spark.createDataFrame([(1, 5, "a"), (2, 1, "b"), (None, 1, "n")], columns))
-    before = table.current()
+    assert_rows_equal(table.current().collect(), [(None, 1, "n"), (1, 5, "a"), (2, 1, "b")])
     table.merge(spark.createDataFrame([(1, 3, "old"), (2, 4, "c"), (3, 0, "d"), (3, 0, "d")], columns))
     expected = [(None, 1, "n"), (1, 5, "a"), (2, 4, "c"), (3, 0, "d")]
-    assert_rows_equal(before.collect(), [(None, 1, "n"), (1, 5, "a"), (2, 1, "b")])
     for _ in range(3):
         KeyedTable(spark, path, ["k"], ["v"]).merge(spark.createDataFrame([(2, 4, "c"), (3, -1, "e")], columns))
         assert_rows_equal(table.current().collect(), expected)
@@ -130,7 +129,26 @@ def test_keyed_table_ignores_a_merge_that_stopped_early(spark, scratch_dir, monk
     assert_rows_equal(table.current().collect(), [(1, 3)])
 
 
+def test_keyed_table_finishes_a_merge_that_stopped_while_replacing_partitions(spark, scratch_dir, monkeypatch):
+    columns, path = "k int, v int", scratch_dir + "/halfway"
+    table = KeyedTable(spark, path, ["k"], ["v"], buckets=4)
+    table.merge(spark.createDataFrame([(k, 1) for k in range(20)], columns))
+    changes = spark.createDataFrame([(k, 2) for k in range(0, 20, 2)], columns)
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, "_publish", lambda self: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(changes)
+    # a stop between the removal of an old partition and the arrival of the new one leaves a gap
+    spark.createDataFrame([], "k int, v int").write.mode("overwrite").parquet(f"{path}/rows/_buckets=4/_bucket=1")
+    expected = [(k, 2 - k % 2) for k in range(20)]
+    assert_rows_equal(KeyedTable(spark, path, ["k"], ["v"]).current().collect(), expected)
+    table.merge(changes)
+    assert_rows_equal(table.current().collect(), expected)
+
+
 def test_keyed_table_of_an_empty_change_set(spark, scratch_dir):
     table = KeyedTable(spark, scratch_dir + "/empty", ["k"], ["v"])
     table.merge(spark.createDataFrame([], "k int, v int"))
     assert table.current().collect() == [] and table.current().columns == ["k", "v"]
+    table.merge(spark.createDataFrame([(1, 1)], "k int, v int"))
+    assert_rows_equal(table.current().collect(), [(1, 1)])

@@ -118,6 +118,14 @@ def test_exact_medians(spark):
                                             "two apart": 0.0, "one": 0.1, None: 7.0, "weighted": 1.5}
 
 
+def test_exact_medians_of_continuous_values(spark):
+    rng = np.random.default_rng(3)
+    groups = {"wide": rng.standard_cauchy(5001), "narrow": 1 + rng.random(4000) * 1e-9, "huge": rng.random(101) * 1.7e308}
+    rows = [(g, float(v), 1) for g, values in groups.items() for v in values]
+    got = exact_medians(spark.createDataFrame(rows, "g string, value double, n long"), ["g"]).collect()
+    assert {r.g: r.median for r in got} == {g: 0.5 * np.sort(v)[(len(v) - 1) // 2] + 0.5 * np.sort(v)[len(v) // 2] for g, v in groups.items()}
+
+
 def test_prediction_routes_like_brute_force(spark, small_dir):
     rows = tr.tree_rows(tr.training(spark, small_dir))
     model = mt.fit_trees(rows, FEATURES, "y", max_depth=3)
