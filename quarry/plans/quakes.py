@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scales import (first_letter_upper, linear_position, log_bucket, log_position,
                                      min_max_scale, sqrt_position, threshold_bucket)
+from quarry.operators.records import latest_at_least
 from quarry.operators.relational import column_extents, conditional_share, count_rows
 from quarry.operators.reshape import pivot_with_total, unpivot_series
 from quarry.sources.tables import read_table
@@ -123,6 +124,13 @@ def quake_death_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditional_share(ev, ["year"], "deaths", m >= 7.0, m.isNotNull())
 
 
+def quake_strongest_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every quake, the last one before it in its province that was as strong; none makes it the strongest on record."""
+    ev = events(spark, data_dir).where(F.col("magnitude").isNotNull())
+    found = latest_at_least(ev, "state", ["ts", "event_id"], "magnitude")
+    return found.select("event_id", "state", "ts", "magnitude", "since_event_id", "since_ts").withColumnRenamed("since_event_id", "since_id")
+
+
 # DuckDB SQL stating what the quake jobs return; the tests compare each job with it.
 _EVENTS = "(SELECT DISTINCT * FROM quake_events)"
 _YEARLY = f"""
@@ -207,3 +215,11 @@ SELECT CAST(year(ts) AS INTEGER) AS year,
             / SUM(deaths) FILTER (WHERE magnitude IS NOT NULL) END AS share
 FROM {_EVENTS} GROUP BY 1
 """
+
+QUAKE_STRONGEST_SINCE_SQL = f"""
+WITH e AS (SELECT * FROM {_EVENTS} WHERE magnitude IS NOT NULL),
+p AS (SELECT a.event_id, max({{'ts': b.ts, 'id': b.event_id}}) AS since
+      FROM e a JOIN e b ON a.state = b.state AND b.magnitude >= a.magnitude AND (b.ts, b.event_id) < (a.ts, a.event_id)
+      GROUP BY a.event_id)
+SELECT event_id, state, ts, magnitude, since.id AS since_id, since.ts AS since_ts FROM e LEFT JOIN p USING (event_id)
+"""

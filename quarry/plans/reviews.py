@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import char_length, contains_any, ngram_fingerprint, threshold_flag
+from quarry.functions.text import char_length, contains_any, ngram_fingerprint, threshold_flag, tokens
 from quarry.ml.median_tree import fit_trees
 from quarry.operators.graph import common_members
 from quarry.operators.relational import count_rows, running_total, top_k, top_n_per_group
@@ -65,6 +65,34 @@ def review_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(dedupe_reviews(read_table(spark, data_dir, "product_reviews")), output_path(spark, "reviews_deduped"))
 
 
+def typical_words(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """``(product_category, rank, word, reviews, score)``: the words that set a category's reviews apart from all others.
+
+    ``reviews`` counts those of the category that have the word.  Words that are more frequent in the category than
+    elsewhere are ranked by their log-likelihood ratio, ties by the word.
+    """
+    one = dedupe_reviews(reviews.select("review_id", "product_category", "review_body"))
+    words = F.array_distinct(tokens(F.replace("review_body", F.lit("<br />"), F.lit(" "))))
+    with_word = count_rows(one.select("product_category", F.explode(words).alias("word")), ["product_category", "word"], "a")
+    everywhere = with_word.groupBy("word").agg(F.sum("a").alias("everywhere"))
+    sizes = count_rows(reviews.select("review_id", "product_category").distinct(), ["product_category"], "n")
+    sizes = sizes.crossJoin(sizes.agg(F.sum("n").alias("total")))
+    found = with_word.join(everywhere, "word").join(sizes, "product_category").select(
+        "product_category", "word", "a", "n", (F.col("everywhere") - F.col("a")).alias("b"), (F.col("total") - F.col("n")).alias("m"))
+    a, n, b, m = (F.col(c).cast("double") for c in "anbm")
+    share = (a + b) / (n + m)
+    score = 2 * (a * F.log(a / (n * share)) + F.when(b > 0, b * F.log(b / (m * share))).otherwise(0.0))
+    exact = F.col("a").cast("decimal(19,0)") * F.col("m") > F.col("b").cast("decimal(19,0)") * F.col("n")
+    scored = found.where(exact).select("product_category", "word", F.col("a").alias("reviews"), F.round(score, 6).alias("score"))
+    return top_n_per_group(scored, ["product_category"], [F.desc("score"), F.asc("word")], k).select(
+        "product_category", "rank", "word", "reviews", "score")
+
+
+def category_typical_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most typical words of each product category."""
+    return typical_words(read_table(spark, data_dir, "product_reviews"))
+
+
 HELPFUL_FEATURES = ("star_rating", "total_votes", "product_category", "verified_purchase")
 HELPFUL_TEXTS = ("product_category", "verified_purchase")
 

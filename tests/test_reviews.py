@@ -1,10 +1,13 @@
+import math
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
 
+from quarry.functions.text import ASCII_LOWER, ASCII_UPPER
 from quarry.plans import reviews as rv
-from tests.oracle import assert_matches_sql, duckdb_rows
+from tests.oracle import assert_matches_sql, assert_rows_equal, duckdb_rows
 
 CASES = [
     (rv.top_rated_categories, rv.TOP_RATED_CATEGORIES_SQL, True),
@@ -75,3 +78,22 @@ def test_spelling_variants_share_a_cluster(spark):
                                     ("Blue", 1)], "title string, rows long")
     got = {r.title: r.canonical for r in rv.title_clusters(titles).collect()}
     assert got == {t: "Red Widget" for t in ("Red Widget", "red-widget", "REDWIDGET", "Rëd widget")}
+
+
+def test_typical_words_match_brute_force(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        sizes, counts = Counter(), defaultdict(Counter)
+        for _, category, body in duckdb_rows(d, "SELECT DISTINCT review_id, product_category, review_body FROM product_reviews"):
+            sizes[category] += 1
+            text = (body or "").replace("<br />", " ")
+            counts[category].update(set(re.findall("[A-Za-z0-9\x80-\U0010ffff]+", text.translate(str.maketrans(ASCII_UPPER, ASCII_LOWER)))))
+        expected, total = [], sum(sizes.values())
+        for category, n in sizes.items():
+            scored, m = [], total - n
+            for word, a in counts[category].items():
+                b = sum(c[word] for c in counts.values()) - a
+                if a * m > b * n:
+                    p = (a + b) / total
+                    scored.append((-round(2 * (a * math.log(a / (n * p)) + (b * math.log(b / (m * p)) if b else 0)), 6), word, a))
+            expected += [(category, i, word, a, -score) for i, (score, word, a) in enumerate(sorted(scored)[:10], 1)]
+        assert_rows_equal(rv.category_typical_words(spark, d).collect(), expected, tol=2e-6)
