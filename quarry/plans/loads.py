@@ -1,4 +1,4 @@
-"""Loaders for raw delimited files: the labelled-feature CSV and the review dump.
+"""Loaders for raw delimited files: the labelled-feature CSV, the review dump and hand-made report sheets.
 
 They take the path of landed files; the cleaned outputs and their rejects are written as tables.
 """
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml.split import FEATURES
-from quarry.sources.delimited import scan_csv_inferred, scan_tsv, REVIEW_SCHEMA
+from quarry.operators.reshape import filter_rows, stack_column_groups
+from quarry.sources.delimited import scan_csv_inferred, scan_sheet, scan_tsv, REVIEW_SCHEMA
 from quarry.sources.tables import write_table
 
 FEATURE_COLUMNS = ("sample_id", *FEATURES, "y", "amount")
@@ -35,3 +36,20 @@ def load_feature_csv(spark: SparkSession, path, good_path: str, rejects_path: st
 def load_review_dump(spark: SparkSession, path) -> DataFrame:
     """The tab-separated review files with their 15 declared columns (see :func:`scan_tsv`)."""
     return scan_tsv(spark, path, REVIEW_SCHEMA)
+
+
+SHEET_FIELDS = {"year": "int", "state": "string", "day": "string", "events": "bigint"}
+
+
+def load_report_sheet(spark: SparkSession, path) -> DataFrame:
+    """Daily event counts ``(date, state, events)`` from a sheet without a header.
+
+    Each line holds the fields year, state, day (like 'Jan 05') and events once for every state, side by side and in any
+    order of states.  Footer lines, which have no year or day, and fields without a count give no rows.
+    """
+    sheet = scan_sheet(spark, path)
+    width = len(SHEET_FIELDS)
+    groups = [dict(zip(SHEET_FIELDS, sheet.columns[i:i + width])) for i in range(0, len(sheet.columns) - width + 1, width)]
+    rows = stack_column_groups(sheet, groups, SHEET_FIELDS, "year")
+    date = F.try_to_date(F.concat_ws(" ", "year", "day"), "yyyy MMM dd")
+    return filter_rows(rows.select(date.alias("date"), "state", "events"), F.col("date").isNotNull(), F.col("events").isNotNull())

@@ -30,6 +30,11 @@ def scan_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
 
 
+def scan_sheet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """CSV as spreadsheets write it, without a header: every field as text, doubled quotes inside quoted fields."""
+    return spark.read.option("escape", '"').csv(path)
+
+
 def scan_tsv(spark: SparkSession, path: str | Sequence[str], schema: str | StructType) -> DataFrame:
     """Tab-separated files without quote handling; blank lines are skipped and bad integers become NULL.
 

@@ -1,10 +1,13 @@
 import os
+from datetime import date
+from pathlib import Path
 
-from quarry.plans.loads import load_feature_csv, load_review_dump
+from quarry.plans.loads import load_feature_csv, load_report_sheet, load_review_dump
 from quarry.plans.interactions import read_interactions_csv, interaction_edges
 from quarry.sources.edge_list import read_edge_list
 from quarry.sources.delimited import write_delimited
 from quarry.sources.tables import register_tables
+from tests.oracle import assert_rows_equal
 
 
 def _write(path, text):
@@ -62,3 +65,12 @@ def test_register_tables_lists_columns(spark):
     listing = register_tables(spark, {"t_one": spark.createDataFrame([(1, "x")], "a long, b string")})
     assert [(r.column_name, r.data_type) for r in listing.collect()] == [("a", "bigint"), ("b", "string")]
     assert spark.table("t_one").count() == 1
+
+
+def test_report_sheet_with_footers(spark, scratch_dir):
+    lines = ['2012,"Bay, ""North""",Feb 29,3,2012, East ,Feb 29,', '2013,"Bay, ""North""",Feb 29,5,2013, East ,Jan 05,2',
+             ',,,8,,,,2', '#VALUE!,,#VALUE!,80%,#VALUE!,#VALUE!,#VALUE!,20%', ',,,,,,,7']
+    path = Path(scratch_dir, "sheet.csv")
+    path.write_text("\n".join(lines))
+    got = load_report_sheet(spark, str(path)).collect()
+    assert_rows_equal(got, [(date(2012, 2, 29), 'Bay, "North"', 3), (date(2013, 1, 5), " East ", 2)])
