@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.chains import Steps, forward, posteriors, segments
-from quarry.llm.language_id import held_out
+from quarry.llm.language_id import HASHES, held_out
 from quarry.llm.tokens import Words, words_in_pieces
 from quarry.session import output_path
 from quarry.sources.tables import read_table, write_table
@@ -227,7 +227,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     texts = learned.count()
     words = vocabulary(counts, texts)
     share = min(1.0, SAMPLE_ROWS / max(1, texts))
-    sample = learned.where(F.pmod(F.xxhash64("id", F.lit("fit")), F.lit(1_000_000)) < int(1_000_000 * share)).select("text").collect()
+    sample = learned.where(F.pmod(F.xxhash64("id", F.lit("fit")), F.lit(HASHES)) < int(HASHES * share)).select("text").collect()
     chain = first_guess(sorted(r.text or "" for r in sample), words)
     for _ in range(PASSES if texts else 0):
         chain = Chain.from_counts(expected_counts(learned.select("text"), words, chain))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.language_id import HASHES
 from quarry.sources.tables import read_table
 
 FIT_ROWS = 5000  # vectors that rotations and radius are fitted on, about
@@ -101,7 +102,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, id_col
     if not facts.n:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score double")
     rows, asked = rows.where(F.size("v") == facts["size"]), usable(queries).where(F.size("v") == facts["size"])
-    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1, FIT_ROWS / facts.n)))
+    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(HASHES)) < int(HASHES * min(1, FIT_ROWS / facts.n)))
     sample = np.array([r.v for r in chosen.orderBy("id").collect()] or [[1.0] * facts["size"]])
     coder = fit(sample, facts.square**0.5, neighbours)
     index_blocks, query_blocks = ceil(facts.n / INDEX_ROWS), max(1, ceil(asked.count() / QUERY_ROWS))

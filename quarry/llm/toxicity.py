@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.language_id import NOT_LETTER, held_out
+from quarry.llm.language_id import HASHES, NOT_LETTER, held_out
 from quarry.llm.tokens import Words, mix
 from quarry.llm.tokens import words_in_pieces as pieces_of
 from quarry.sources.tables import read_table
@@ -176,7 +176,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: s
     """Fit on about ``rows`` of the documents with a label of 0 or 1, chosen by a hash of their id."""
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("toxic")).distinct()
     share = rows / max(rows, known.count())
-    chosen = known.where(F.pmod(F.xxhash64(id_col, F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(F.pmod(F.xxhash64(id_col, F.lit("fit")), F.lit(HASHES)) < int(share * HASHES))
     sample = docs.select(id_col, F.col(text_col).alias("text")).where("text IS NOT NULL").join(F.broadcast(chosen), id_col)
     found = sorted(tuple(r) for r in sample.select("text", "toxic").collect())
     return fit([t for t, _ in found], [y for _, y in found])
