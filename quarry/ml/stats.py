@@ -29,7 +29,7 @@ def label_entropy(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     return entropy_from_counts(counts, by)
 
 
-def rounded(value: Column, bits: int = 16) -> Column:
+def rounded(value: Column, bits: int = 12) -> Column:
     """A double rounded to its first ``bits`` binary digits, which keeps the order of values.
 
     Adding and taking away a large multiple of the value leaves just those digits; values too large for that stay.
@@ -42,8 +42,9 @@ def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``(*by, median)`` of values that occur ``n`` times: the middle value, or the mean of the two middle ones.
 
     ``counts`` has the columns ``by``, ``value`` and ``n``, and may repeat a value; NULL values don't count.  The
-    values are first counted by their first 16 binary digits, and then exactly among those whose digits hold the middle
-    ranks.  So a task sorts at most 32,768 rows for each doubling of a group's values, and then one such share of them.
+    values are first counted by their first 12 binary digits, and then exactly among those whose digits hold the middle
+    ranks.  So a task sorts at most 2,048 rows for each doubling of a group's values, and then one such share of them.
+    The digits of the middle, one or two rows a group, are sent to the values, which are not shuffled.
     """
     group = Window.partitionBy("group")
     values = counts.where("value IS NOT NULL AND n > 0").select(
@@ -57,7 +58,7 @@ def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         "*", F.sum("n").over(group).alias("total"), F.lit(0).alias("skipped"))
     kept = middle(near, "near").select("group", "near", "total",
                                        F.min(F.col("upto") - F.col("n")).over(group).alias("skipped"))
-    exact = values.join(kept, ["group", "near"]).groupBy("group", "total", "skipped", "value").agg(F.sum("n").alias("n"))
+    exact = values.join(F.broadcast(kept), ["group", "near"]).groupBy("group", "total", "skipped", "value").agg(F.sum("n").alias("n"))
     median = 0.5 * F.min("value") + 0.5 * F.max("value")
     return middle(exact, "value").groupBy("group").agg(median.alias("median")).select("group.*", "median")
 
