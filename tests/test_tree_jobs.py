@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from quarry.ml.median_tree import fit_trees
+from quarry.ml.median_tree import fit_trees, predict
 
 
 def jobs_of(spark, name, action):
@@ -30,3 +30,9 @@ def test_one_tree(spark, samples):
 def test_many_trees(spark, samples):
     grown, _ = jobs_of(spark, "many trees", lambda: fit_trees(samples, ["x"], "y", 12, local_rows=100).count())
     assert grown <= 100
+
+
+def test_deep_tree_is_walked_at_once(spark, samples):
+    model = fit_trees(samples, ["x"], "y", 12)
+    walked, found = jobs_of(spark, "walk", lambda: predict(samples, model, ["x"], ["id"]).collect())
+    assert walked <= 12 and len(found) == samples.count()
