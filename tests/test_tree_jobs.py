@@ -27,6 +27,11 @@ def test_one_tree(spark, samples):
     assert grown <= 90
 
 
+def test_trees_over_texts(spark, samples):
+    grown, _ = jobs_of(spark, "texts", lambda: fit_trees(samples.where("tree = 0"), ["x", "kind"], "y", 12, local_rows=100, texts=["kind"]).count())
+    assert grown <= 150
+
+
 def test_many_trees(spark, samples):
     grown, _ = jobs_of(spark, "many trees", lambda: fit_trees(samples, ["x"], "y", 12, local_rows=100).count())
     assert grown <= 100
