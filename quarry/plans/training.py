@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.ml import median_tree as mt
 from quarry.ml.forest_search import setting_scores, trees_of
-from quarry.ml.grown_forest import Forest, feature_gains, plant
+from quarry.ml.grown_forest import Forest, feature_gains, forest_hits, plant
 from quarry.ml.models import (assemble, forest, least_squares, random_fourier_features, ranked_importances,
                                regression_errors, rff_column, run_parallel, side_accuracy, svm,
                                threshold_classifier, timed)
@@ -168,16 +168,6 @@ def linear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_accuracy(threshold_classifier(assembled(spark, data_dir), LABEL), LABEL)
 
 
-def fitted_forest(df: DataFrame):
-    return forest(FOREST_TREES, FOREST_MAX_DEPTH, LABEL, FOREST_SEED).fit(_train(df))
-
-
-def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 10-tree forest fit on the train side: accuracy on both sides."""
-    df = assembled(spark, data_dir)
-    return side_accuracy(fitted_forest(df).transform(df), LABEL)
-
-
 def planted(df: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_MAX_DEPTH) -> Forest:
     """A forest over the train side of ``df`` that scores both sides, 0 standing for train and 1 for test."""
     fit = F.col("side") == "train"
@@ -185,6 +175,17 @@ def planted(df: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_MAX_DE
     return plant(rows, FEATURES, LABEL, ID, trees, depth, FOREST_SEED)
 
 
+def forest_sides(df: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_MAX_DEPTH) -> DataFrame:
+    """``(side, rows, accuracy)`` of a forest fit on the train side."""
+    hits = forest_hits(planted(df, trees, depth), (depth,), (trees,))
+    return hits.select(F.when(F.col("mark") == 0, "train").otherwise("test").alias("side"), "rows", (F.col("hits") / F.col("rows")).alias("accuracy"))
+
+
+def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10-tree forest fit on the train side: accuracy on both sides."""
+    return forest_sides(with_side(training(spark, data_dir)))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature adds to the forest, and its rank."""
     train = _train(with_side(training(spark, data_dir)))
