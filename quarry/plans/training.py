@@ -19,6 +19,7 @@ from quarry.ml.models import (assemble, least_squares, random_fourier_features,
 from quarry.ml.models import pca_summary as summary
 from quarry.ml.split import FEATURES, ID, LABEL, bootstrap_weights, fold, side, stratified_folds, training_rows
 from quarry.ml.stats import feature_medians, label_entropy as entropy_of
+from quarry.ml.vector_machines import FeatureMap, fit_machines, fourier_map, machine_hits, stored_rows
 from quarry.session import output_path
 from quarry.sources.tables import read_table, write_table
 
@@ -158,6 +159,17 @@ def with_rff(df: DataFrame) -> DataFrame:
     return df.withColumn("features", rff_column(vector_to_array(F.col("features")), w, b))
 
 
+def kernel_map(kernel: str) -> FeatureMap | None:
+    """Features that stand for a kernel; the linear one needs none."""
+    return fourier_map(*random_fourier_features(RBF_GAMMA, RBF_DIMS, len(FEATURES), RBF_SEED)) if kernel == "rbf" else None
+
+
+def machine_rows(df: DataFrame, part: F.Column) -> DataFrame:
+    """Labels and normalised features for support vector machines, each of which learns from all parts but one."""
+    features = normalize_rows(F.array(*[F.col(f).cast("double") for f in FEATURES]))
+    return stored_rows(df.select(part.cast("int").alias("part"), F.col(LABEL).alias("label"), features.alias("features")))
+
+
 def _train(df: DataFrame) -> DataFrame:
     return df.where(F.col("side") == "train")
 
@@ -225,23 +237,21 @@ def forest_settings(spark: SparkSession, train: DataFrame, depths: tuple = GRID_
 
 
 def svm_settings(spark: SparkSession, train: DataFrame, penalties: tuple = SVM_GRID_C) -> DataFrame:
-    """``(kernel, c, mean_accuracy, fit_seconds, rank)`` for every setting over all folds."""
-    base = normalized(train).select("fold", LABEL, "features")
-    inputs = {"linear": base.persist(), "rbf": with_rff(base).persist()}
-    sizes = dict(map(tuple, inputs["linear"].groupBy("fold").count().collect()))
-    n_rows = sum(sizes.values())
+    """``(kernel, c, mean_accuracy, fit_seconds, rank)`` for every setting over all folds.
+
+    All machines of a kernel learn in the same passes; ``fit_seconds`` is the time of those.
+    """
+    rows = machine_rows(train, F.col("fold"))
+    machines = [(c, held) for c in penalties for held in range(GRID_FOLDS)]
 
-    def task(kernel: str, c: float, held: int):
+    def task(kernel: str):
         def run():
-            fitted, rest = (inputs[kernel].where(F.col("fold") != held), inputs[kernel].where(F.col("fold") == held))
-            model, seconds = timed(lambda: svm(c, n_rows - sizes[held], LABEL).fit(fitted))
-            hit = (F.col("prediction") == F.col(LABEL)).cast("double")
-            return [(kernel, c, held, model.transform(rest).agg(F.avg(hit)).first()[0], seconds)]
+            weights, seconds = timed(lambda: fit_machines(rows, machines, kernel_map(kernel)))
+            hits = machine_hits(rows, weights, kernel_map(kernel)).collect()
+            return [(kernel, *machines[r.machine], r.hits / r.rows, seconds) for r in hits if r.part == machines[r.machine][1]]
         return run
 
-    found = run_parallel([task(k, c, held) for k in inputs for c in penalties for held in range(GRID_FOLDS)])
-    for rows in inputs.values():
-        rows.unpersist()
+    found = run_parallel([task(kernel) for kernel in ("linear", "rbf")])
     scores = spark.createDataFrame(found, "kernel string, c double, fold int, accuracy double, fit_seconds double")
     return ranked_settings(scores, "c", F.desc("kernel"))
 
