@@ -285,9 +285,14 @@ def svm_grid_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     best = svm_settings(spark, search_rows(spark, data_dir)).where("rank = 1").select("kernel", "c", "mean_accuracy")
     best = write_table(best, output_path(spark, "best_svm"))
     kernel, c, _ = best.first()
-    df = normalized(assembled(spark, data_dir))
-    df = with_rff(df) if kernel == "rbf" else df
-    return refitted(side_accuracy(svm(c, _train(df).count(), LABEL).fit(_train(df)).transform(df), LABEL), best)
+    return refitted(svm_sides(with_side(training(spark, data_dir)), kernel, c), best)
+
+
+def svm_sides(df: DataFrame, kernel: str, c: float) -> DataFrame:
+    """``(side, rows, accuracy)`` of a support vector machine fit on the train side."""
+    rows = machine_rows(df, F.when(F.col("side") == "train", 0).otherwise(1))
+    hits = machine_hits(rows, fit_machines(rows, [(c, 1)], kernel_map(kernel)), kernel_map(kernel))
+    return hits.select(F.when(F.col("part") == 0, "train").otherwise("test").alias("side"), "rows", (F.col("hits") / F.col("rows")).alias("accuracy"))
 
 
 def _svm_sides(df: DataFrame) -> DataFrame:
