@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators.graph import (bfs_level_counts, in_degrees, out_degrees, path_statistics,
                                     triangle_counts, undirected_adjacency, vertices_from_edges)
 from quarry.operators.relational import count_rows, top_k
-from quarry.session import output_path
+from quarry.session import output_path, shuffles_for
 from quarry.sources import graph_xml as gx
 from quarry.sources.delimited import scan_csv
 from quarry.sources.tables import read_table, write_table
@@ -184,7 +184,7 @@ def link_spells(interactions: DataFrame) -> DataFrame:
     return runs.select("src", "dst", spell.alias("spell"), day("first").alias("start"), F.last_day(day("last")).alias("end"), "answers")
 
 
-def write_link_network(spells: DataFrame, path: str) -> DataFrame:
+def write_link_network(spells: DataFrame, path: str, tasks: int | None = None) -> DataFrame:
     """Write links with their spells as a dynamic graph document; returns its pieces, see ``gx.read_written``.
 
     Every link is a directed edge with a spell element for each spell, and a value of the attribute ``answers`` for its time.
@@ -203,14 +203,17 @@ def write_link_network(spells: DataFrame, path: str) -> DataFrame:
     in_order = lambda c: F.array_sort(F.collect_list(c), lambda a, b: F.when(a["start"] < b["start"], -1).otherwise(1))
     links = told.groupBy("src", "dst").agg(in_order("spell").alias("spells"), in_order("count").alias("attvalues"))
     links = links.select(F.lit(0).cast("long").alias("doc_id"), F.concat_ws("-", "src", "dst").alias("id"), "src", "dst", "attvalues", "spells")
-    gx.write_documents(gx.frame_lines(frame).unionByName(gx.node_lines(nodes)).unionByName(gx.edge_lines(links)), path)
+    gx.write_documents(gx.frame_lines(frame).unionByName(gx.node_lines(nodes)).unionByName(gx.edge_lines(links)), path, tasks)
     return gx.read_written(spark, path)
 
 
 def qa_link_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each asker was answered by whom, as a table and as a dynamic graph document."""
-    spells = write_table(link_spells(edges(spark, data_dir)), output_path(spark, "link_spells"))
-    write_link_network(spells, output_path(spark, "link_network"))
+    found = edges(spark, data_dir)
+    with shuffles_for(spark, found.count()):
+        spells = write_table(link_spells(found), output_path(spark, "link_spells"))
+    with shuffles_for(spark, 2 * spells.count()) as tasks:  # a link, and users at its ends
+        write_link_network(spells, output_path(spark, "link_network"), tasks)
     return spells
 
 
