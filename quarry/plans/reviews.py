@@ -14,7 +14,7 @@ from quarry.functions.text import char_length, contains_any, ngram_fingerprint,
 from quarry.ml.median_tree import fit_trees
 from quarry.operators.graph import common_members
 from quarry.operators.relational import count_rows, running_total, top_k, top_n_per_group
-from quarry.session import output_path
+from quarry.session import output_path, shuffles_for
 from quarry.sources.delimited import REVIEW_SCHEMA, scan_tsv, write_delimited
 from quarry.sources.tables import read_table, write_table
 
@@ -117,8 +117,13 @@ def helpful_review_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_co_reviews(spark: SparkSession, data_dir: str, most: int = 10) -> DataFrame:
     """For each product the ten others that most of its reviewers reviewed too."""
     pairs = read_table(spark, data_dir, "product_reviews").select(F.col("customer_id").alias("member"), F.col("product_id").alias("item"))
-    found = top_n_per_group(common_members(pairs), ["item"], [F.desc("shared"), F.asc("other")], most)
-    return found.select(F.col("item").alias("product_id"), "rank", F.col("other").alias("related_id"), "shared")
+    with shuffles_for(spark, pairs.count()):
+        items = F.count_distinct("item")
+        meetings = pairs.where("member IS NOT NULL").groupBy("member").agg((items * items).alias("n")).agg(F.sum("n")).first()[0] or 0
+    with shuffles_for(spark, meetings):
+        found = top_n_per_group(common_members(pairs), ["item"], [F.desc("shared"), F.asc("other")], most)
+        found = found.select(F.col("item").alias("product_id"), "rank", F.col("other").alias("related_id"), "shared")
+        return write_table(found, output_path(spark, "co_reviews"))
 
 
 def review_body_length(spark: SparkSession, data_dir: str) -> DataFrame:

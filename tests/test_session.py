@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry import session
-from quarry.plans import interactions
+from quarry.plans import interactions, reviews
 
 NAMES = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
 
@@ -19,7 +19,7 @@ def test_shuffles_grow_with_the_rows(spark, monkeypatch):
     assert [spark.conf.get(name) for name in NAMES] == before
 
 
-@pytest.mark.parametrize("plans, job, least", [(interactions, interactions.qa_link_spells, 3_000)])
+@pytest.mark.parametrize("plans, job, least", [(interactions, interactions.qa_link_spells, 3_000), (reviews, reviews.product_co_reviews, 100)])
 def test_jobs_tell_how_many_rows_they_shuffle(spark, small_dir, monkeypatch, plans, job, least):
     told, given = [], session.shuffles_for
     monkeypatch.setattr(plans, "shuffles_for", lambda spark, rows: told.append(rows) or given(spark, rows))
