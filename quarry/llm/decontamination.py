@@ -8,7 +8,7 @@ never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import NOT_ALPHANUMERIC, numbered_columns, words_in_pieces, words_of
+from quarry.llm.tokens import NOT_ALPHANUMERIC, numbered_columns, with_texts, words_in_pieces, words_of
 from quarry.sources.tables import read_table
 
 WINDOW = 10
@@ -183,14 +183,27 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_col
     window.  Null texts have no words; items without words or id are never found; columns of ``docs`` named as the
     new ones are replaced.
     """
+    return _searched(docs, items, window, text_col, item_col, item_text_col)
+
+
+def _searched(docs: DataFrame, items: DataFrame, window: int, text_col: str, item_col: str = "item_id", item_text_col: str = "text",
+              finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None) -> DataFrame:
+    """As :func:`find_items`, or with ``finish``, which gets those batches and returns some with the columns of ``docs``.
+
+    It runs in the Python worker of the last block.  As a step of its own, it would take one more worker for every running
+    task, and Spark keeps workers for later jobs.
+    """
     items = items.select(F.col(item_col).cast("string").alias("name"), F.col(item_text_col).alias("text")).where("name IS NOT NULL AND text IS NOT NULL")
     blocks = max(1, ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
     none = {"hits": F.array().cast("array<struct<first:int,last:int>>"), "items": F.array().cast("array<string>"), "n_words": F.lit(0).cast("long")}
-    docs = docs.withColumns(none)
+    plain, docs = docs.schema, docs.withColumns(none)
     schema = docs.schema
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).collect()
-        docs = docs.mapInArrow(_look(Items([(r.name, r.text) for r in rows], window), text_col), schema)
+        look = _look(Items([(r.name, r.text) for r in rows], window), text_col)
+        if finish and block == blocks - 1:
+            return docs.mapInArrow(lambda batches: finish(look(batches)), plain)
+        docs = docs.mapInArrow(look, schema)
     return docs
 
 
@@ -209,24 +222,23 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, most:
     items = items.where(F.regexp_count(columns.get("item_text_col", "text"), F.lit(ITEM_WORD)) >= least)
     numbered, body = numbered_columns(docs, text_col)
     names = numbered.columns
-    found = find_items(numbered, items, window, body, **columns).where(n_hit() <= F.col("n_words") * most)
+
+    def without(text: str, spans: list[dict[str, int]]) -> str:
+        raw = text.encode()
+        words = words_of(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), NOT_ALPHANUMERIC)
+        for span in reversed(spans):
+            raw = raw[:words.start[span["first"]]] + raw[words.end[span["last"]]:]
+        return raw.decode()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, hits = batch[body], batch["hits"].to_pylist()
-            if any(hits):
-                texts = texts.to_pylist()
-                for i, spans in enumerate(hits):
-                    if spans:
-                        raw = texts[i].encode()
-                        words = words_of(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), NOT_ALPHANUMERIC)
-                        for span in reversed(spans):
-                            raw = raw[:words.start[span["first"]]] + raw[words.end[span["last"]]:]
-                        texts[i] = raw.decode()
-                texts = pa.array(texts, batch[body].type)
-            yield pa.RecordBatch.from_arrays([texts if c == body else batch[c] for c in names], names=names)
-
-    return found.mapInArrow(cut, numbered.schema).toDF(*docs.columns)
+            hits = batch["hits"].to_pylist()
+            keep = [sum(x["last"] - x["first"] + 1 for x in spans) <= n * most for spans, n in zip(hits, batch["n_words"].to_pylist())]
+            texts = with_texts(batch[body], {i: without(batch[body][i].as_py(), spans) for i, spans in enumerate(hits) if spans and keep[i]})
+            rest = pa.RecordBatch.from_arrays([texts if c == body else batch[c] for c in names], names=names)
+            yield rest if all(keep) else rest.filter(pa.array(keep, pa.bool_()))
+
+    return _searched(numbered, items, window, body, finish=cut, **columns).toDF(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import numbered_columns
+from quarry.llm.tokens import numbered_columns, with_texts
 from quarry.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "token", "key")
@@ -155,12 +155,14 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]"
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch[body].to_pylist()
-            for i, text in enumerate(texts):
-                for _, start, stop in reversed(merged(find_secrets(text))):
-                    text = text[:start] + mask + text[stop:]
-                texts[i] = text
-            texts = pa.array(texts, batch[body].type)
+            masked = {}
+            for i, value in enumerate(batch[body]):
+                text = value.as_py()
+                if found := merged(find_secrets(text)):
+                    for _, start, stop in reversed(found):
+                        text = text[:start] + mask + text[stop:]
+                    masked[i] = text
+            texts = with_texts(batch[body], masked)
             yield pa.RecordBatch.from_arrays([texts if c == body else batch[c] for c in names], names=names)
 
     return numbered.mapInArrow(replace, numbered.schema).toDF(*docs.columns)

@@ -99,6 +99,15 @@ def numbered_columns(docs: DataFrame, text_col: str) -> tuple[DataFrame, str]:
     return docs.toDF(*map(str, range(len(docs.columns)))), str(docs.columns.index(text_col))
 
 
+def with_texts(column: pa.Array, new: dict[int, str]) -> pa.Array:
+    """``column`` with other texts in the rows of ``new``, which are in ascending order."""
+    if not new:
+        return column
+    changed = np.zeros(len(column), bool)
+    changed[list(new)] = True
+    return pc.replace_with_mask(column, pa.array(changed), pa.array(list(new.values()), column.type))
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, one after the other, and where each begins; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):

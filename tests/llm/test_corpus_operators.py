@@ -224,6 +224,13 @@ def test_encrypted_keys_are_secrets(newline):
     assert not secrets.is_key(named(digest)) and not secrets.find_secrets(pem("RSA ", wrap(b"\xa7" * 160)))
 
 
+def test_passages_are_found_and_cut_by_one_worker(spark, capsys):
+    """Each Python step of a stage takes a worker for every running task."""
+    docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
+    decontamination.remove_items(docs, docs.withColumnRenamed("doc_id", "item_id")).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_mask_secrets_keeps_clean_rows(spark):
     docs = spark.createDataFrame([(1, "a secret=abcdef1 b", "x"), (2, None, "y"), (3, "plain", "z")], "doc_id long, text string, doc string")
     assert sorted(map(tuple, secrets.mask_secrets(docs).collect())) == [(1, "a [SECRET] b", "x"), (2, None, "y"), (3, "plain", "z")]
