Shuffle only ids when counting triangles

Symptom: qa_clustering shuffles about twenty times as much as it reads, and most of that is couples of edges that may close to a triangle.
Evidence: On 3.1 million interactions, 462 of 660 MB written to shuffles were 32 million couples that carried each id with its number of contacts, though the counts are used up once the edges have a direction. Contacts were also shuffled both ways round before repeats were dropped.
Fix: Edges and couples hold plain ids after the edges have their direction, and undirected_adjacency drops repeats before it adds the second direction.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1668 -> 1042 s, shuffle 9.70 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 9065 -> 4861 s, shuffle 60.52 -> 33.14 GB, spill 16.26 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 1376 -> 872 MB; with hot keys, at 1 GB of input CPU 1009 -> 622 s, shuffle 5.97 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 445 -> 487 MB.

@@ -140,11 +140,12 @@ def weighted_teleport(edges: DataFrame) -> DataFrame:
 
 
 def undirected_adjacency(edges: DataFrame) -> DataFrame:
-    """``(u, v)`` in both directions, repeats collapsed, self-loops dropped."""
-    both = edges.select(F.inline(F.array(
-        F.struct(F.col("src").alias("u"), F.col("dst").alias("v")),
-        F.struct(F.col("dst").alias("u"), F.col("src").alias("v")))))
-    return both.where(F.col("u") != F.col("v")).distinct()
+    """``(u, v)`` in both directions, repeats collapsed, self-loops dropped.
+
+    Repeats are collapsed before an edge gets its second direction, so each pair of ends is shuffled once.
+    """
+    once = drop_self_loops(edges).select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
+    return once.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
 
 
 def number_sources(nodes: DataFrame) -> DataFrame:
@@ -202,16 +203,19 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     edges count once, self-loops and null ends not at all.
 
     Every edge leads to its end of higher degree, so no vertex has more than sqrt(2 * edges) edges leading out, hubs
-    included.  Two edges that lead out of one vertex make a triangle if an edge joins their ends.
+    included.  Two edges that lead out of one vertex make a triangle if an edge joins their ends.  There can be many more
+    such couples than edges, so they hold nothing but the three ids.
     """
     pairs = cut_lineage(undirected_adjacency(edges.where("src IS NOT NULL AND dst IS NOT NULL")))
     degree = cut_lineage(pairs.groupBy("u").agg(F.count("*").alias("contacts")))
-    placed = lambda end: degree.select(F.col("u").alias(end), F.struct("contacts", F.col("u").alias("id")).alias(f"{end}_place"))
-    out = pairs.where("u < v").join(placed("u"), "u").join(placed("v"), "v")
-    out = cut_lineage(out.select(F.least("u_place", "v_place").alias("low"), F.greatest("u_place", "v_place").alias("high")))
+    sized = lambda end: degree.select(F.col("u").alias(end), F.col("contacts").alias(f"{end}_contacts"))
+    upwards = F.col("u_contacts") <= F.col("v_contacts")  # of equal ends, the one with the smaller id is low
+    out = pairs.where("u < v").join(sized("u"), "u").join(sized("v"), "v")
+    out = cut_lineage(out.select(F.when(upwards, F.col("u")).otherwise(F.col("v")).alias("low"),
+                                 F.when(upwards, F.col("v")).otherwise(F.col("u")).alias("high")))
     wedges = out.withColumnRenamed("high", "a").join(out.withColumnRenamed("high", "b"), "low").where("a < b")
-    closed = wedges.join(out.select(F.col("low").alias("a"), F.col("high").alias("b")), ["a", "b"])
-    found = closed.select(F.explode(F.array("low.id", "a.id", "b.id")).alias("u")).groupBy("u").agg(F.count("*").alias("triangles"))
+    closed = wedges.join(out.select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b")), ["a", "b"])
+    found = closed.select(F.explode(F.array("low", "a", "b")).alias("u")).groupBy("u").agg(F.count("*").alias("triangles"))
     triangles = F.coalesce("triangles", F.lit(0))
     return degree.join(found, "u", "left").select(
         F.col("u").alias("id"), "contacts", triangles.alias("triangles"),

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import common_members, triangle_counts
+from quarry.operators.graph import common_members, triangle_counts, undirected_adjacency
 from quarry.plans import interactions, reviews
 from quarry.sources import graph_xml as gx
 from tests.oracle import assert_matches_sql, assert_rows_equal
@@ -34,6 +34,24 @@ def test_triangles_around_a_hub(spark):
     assert_rows_equal(found.collect(), expected)
 
 
+def test_couples_of_edges_hold_only_ids(spark):
+    def joined(node):
+        inputs = [node.children().apply(i) for i in range(node.children().size())]
+        return [node.schema().simpleString()] * (node.nodeName() == "Join") + [x for child in inputs for x in joined(child)]
+
+    found = triangle_counts(spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long"))
+    kinds = joined(found._jdf.queryExecution().optimizedPlan())
+    assert kinds and not any("struct" in kind.removeprefix("struct") for kind in kinds)
+
+
+def test_contacts_are_collapsed_before_they_go_both_ways(spark):
+    rows = [(1, 2), (2, 1), (1, 2), (3, 1), (4, 4), (None, 1), (5, None), (None, None)]
+    found = undirected_adjacency(spark.createDataFrame(rows, "src long, dst long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (1, 3), (2, 1), (3, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
+
+
 def test_common_members_of_an_active_one(spark):
     rng = random.Random(4)
     pairs = [("all", f"p{k}") for k in range(60)] + [(f"m{rng.randrange(40)}", f"p{rng.randrange(60)}") for _ in range(150)] + [(None, "p1"), ("m1", None)]
