Deal out links before grouping their interactions

Symptom: qa_link_spells spills to disk while it reads its tables, and more so with larger files.
Evidence: On 12.5 million interactions (six local cores, 2 GB of heap), tasks that read files grouped interactions and spells before the shuffle and spilled 459 MB to disk. Nearly every link and month is new to such a task, so grouping early kept almost all rows of a file in memory.
Fix: Interactions are dealt out by link and day, then by link, and spells by link; each is grouped after the shuffle, where a task holds a bounded number of rows. Going by day first keeps a very busy link from landing in one task. Spells now come from one sort instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 1019 s, shuffle 3.39 -> 2.83 GB, spill 0.52 -> 0.00 GB, read 1.20 -> 3.86 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 6405 -> 4577 s, shuffle 21.68 -> 18.43 GB, spill 12.51 -> 0.00 GB, read 7.38 -> 24.25 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 1171 -> 849 s, shuffle 2.90 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 3.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 122 MB.

@@ -171,17 +171,32 @@ def link_spells(interactions: DataFrame) -> DataFrame:
     """``(src, dst, spell, start, end, answers)``: each link's longest runs of months with interactions.
 
     ``interactions (src, dst, timestamp)`` count each time; those without a timestamp are left out.  Months are in UTC.
+
+    Most links have few interactions, so counting them before they are dealt out would hold almost every row of a file in one
+    task.  A link with very many is dealt out by day, and only its days come together.
+    """
+    day = F.to_date(F.timestamp_seconds("timestamp")).alias("day")
+    dated = interactions.where("timestamp IS NOT NULL").select("src", "dst", day)
+    days = dated.repartition("src", "dst", "day").groupBy("src", "dst", "day").agg(F.count("*").alias("answers"))
+    month = F.year("day") * 12 + F.month("day")
+    in_time = Window.partitionBy("src", "dst").orderBy("day")
+    begins = F.coalesce(month - F.lag(month).over(in_time) > 1, F.lit(True)).cast("int")
+    spells = days.withColumn("begins", begins).withColumn("spell", (F.sum("begins").over(in_time) - 1).cast("int"))
+    return spells.groupBy("src", "dst", "spell").agg(F.trunc(F.min("day"), "month").alias("start"), F.last_day(F.max("day")).alias("end"),
+                                                     F.sum("answers").alias("answers"))
+
+
+def link_elements(spells: DataFrame) -> DataFrame:
+    """``(doc_id, id, src, dst, attvalues, spells)``: each link of ``link_spells`` as an edge with its spells in order.
+
+    The spells of a link are few and come together before they are collected, so no task gathers more than its share.
     """
-    moment = F.timestamp_seconds("timestamp")
-    month = (F.year(moment) * 12 + F.month(moment) - 1).alias("month")
-    months = interactions.where("timestamp IS NOT NULL").groupBy("src", "dst", month).agg(F.count("*").alias("answers"))
-    # months in a row keep their distance to their number, so it tells the runs apart
-    run = F.col("month") - F.row_number().over(Window.partitionBy("src", "dst").orderBy("month"))
-    runs = months.withColumn("run", run).groupBy("src", "dst", "run").agg(
-        F.min("month").alias("first"), F.max("month").alias("last"), F.sum("answers").alias("answers"))
-    day = lambda name: F.make_date(F.floor(F.col(name) / 12).cast("int"), (F.col(name) % 12 + 1).cast("int"), F.lit(1))
-    spell = F.row_number().over(Window.partitionBy("src", "dst").orderBy("run")) - 1
-    return runs.select("src", "dst", spell.alias("spell"), day("first").alias("start"), F.last_day(day("last")).alias("end"), "answers")
+    together = spells.select("src", "dst", "start", "end", "answers").repartition("src", "dst")
+    links = together.groupBy("src", "dst").agg(F.array_sort(F.collect_list(F.struct("start", "end", "answers"))).alias("found"))
+    period = lambda x: [x[c].cast("string").alias(c) for c in ("start", "end")]
+    counts = F.transform("found", lambda x: F.struct(F.lit("answers").alias("for"), x["answers"].cast("string").alias("value"), *period(x)))
+    return links.select(F.lit(0).cast("long").alias("doc_id"), F.concat_ws("-", "src", "dst").alias("id"), "src", "dst",
+                        counts.alias("attvalues"), F.transform("found", lambda x: F.struct(*period(x))).alias("spells"))
 
 
 def write_link_network(spells: DataFrame, path: str, tasks: int | None = None) -> DataFrame:
@@ -197,13 +212,7 @@ def write_link_network(spells: DataFrame, path: str, tasks: int | None = None) -
     user = F.col("id").cast("string")
     users = spells.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     nodes = users.select(F.lit(0).cast("long").alias("doc_id"), user.alias("id"), user.alias("label"))
-    text = [F.col(c).cast("string").alias(c) for c in ("start", "end")]
-    told = spells.select("src", "dst", F.struct(*text).alias("spell"),
-                         F.struct(F.lit("answers").alias("for"), F.col("answers").cast("string").alias("value"), *text).alias("count"))
-    in_order = lambda c: F.array_sort(F.collect_list(c), lambda a, b: F.when(a["start"] < b["start"], -1).otherwise(1))
-    links = told.groupBy("src", "dst").agg(in_order("spell").alias("spells"), in_order("count").alias("attvalues"))
-    links = links.select(F.lit(0).cast("long").alias("doc_id"), F.concat_ws("-", "src", "dst").alias("id"), "src", "dst", "attvalues", "spells")
-    gx.write_documents(gx.frame_lines(frame).unionByName(gx.node_lines(nodes)).unionByName(gx.edge_lines(links)), path, tasks)
+    gx.write_documents(gx.frame_lines(frame).unionByName(gx.node_lines(nodes)).unionByName(gx.edge_lines(link_elements(spells))), path, tasks)
     return gx.read_written(spark, path)
 
 

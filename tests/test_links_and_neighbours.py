@@ -75,3 +75,22 @@ def test_spells_in_the_written_document(spark, scratch_dir):
     values = gx.attribute_values(pieces).select("element_id", F.col("value").cast("int")).collect()
     assert sorted(map(tuple, values)) == [("1-2", 1), ("1-2", 3), ("2-1", 1)]
     assert gx.vertices(pieces).count() == 2
+
+
+def test_spells_of_a_busy_link(spark):
+    days = [dt.datetime(2011, 12, 30, tzinfo=dt.timezone.utc) + dt.timedelta(days=k) for k in range(400) if not 60 <= k < 130]
+    rows = [(1, 2, int(day.timestamp()) + hour * 3600) for day in days for hour in range(5)] * 2
+    rows += [(2, 1, 0), (2, 1, None), (3, 1, None), (None, 1, 0), (None, 1, 0)]
+    found = interactions.link_spells(spark.createDataFrame(rows, "src long, dst long, timestamp long"))
+    day = dt.date
+    assert dict(found.dtypes)["spell"] == "int"
+    assert_rows_equal(found.collect(), [
+        (1, 2, 0, day(2011, 12, 1), day(2012, 2, 29), 600), (1, 2, 1, day(2012, 5, 1), day(2013, 2, 28), 2700),
+        (2, 1, 0, day(1970, 1, 1), day(1970, 1, 31), 1), (None, 1, 0, day(1970, 1, 1), day(1970, 1, 31), 2)])
+
+
+def test_links_are_dealt_out_before_they_are_grouped(spark):
+    spells = interactions.link_spells(spark.createDataFrame([(1, 2, 0)], "src long, dst long, timestamp long"))
+    for found in (spells, interactions.link_elements(spark.createDataFrame(spells.collect(), spells.schema))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan.rpartition("Exchange")[2]
