Make the lines of the link network once

Symptom: qa_link_spells spends most of its CPU time on the lines of its graph document.
Evidence: Putting the lines in order takes two passes over them, one to find the ranges and one to deal them out. On 3.1 million interactions each pass collected all links and rendered their XML again, for 37 and 42 CPU seconds.
Fix: The lines are written to a table first, and both passes read that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 1019 s, shuffle 3.39 -> 2.83 GB, spill 0.52 -> 0.00 GB, read 1.20 -> 3.86 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 6405 -> 4577 s, shuffle 21.68 -> 18.43 GB, spill 12.51 -> 0.00 GB, read 7.38 -> 24.25 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 1171 -> 849 s, shuffle 2.90 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 3.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 122 MB.

@@ -212,7 +212,9 @@ def write_link_network(spells: DataFrame, path: str, tasks: int | None = None) -
     user = F.col("id").cast("string")
     users = spells.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     nodes = users.select(F.lit(0).cast("long").alias("doc_id"), user.alias("id"), user.alias("label"))
-    gx.write_documents(gx.frame_lines(frame).unionByName(gx.node_lines(nodes)).unionByName(gx.edge_lines(link_elements(spells))), path, tasks)
+    lines = gx.frame_lines(frame).unionByName(gx.node_lines(nodes)).unionByName(gx.edge_lines(link_elements(spells)))
+    # putting lines in order reads them twice, so they are kept once they are made
+    gx.write_documents(write_table(lines, output_path(spark, "link_lines")), path, tasks)
     return gx.read_written(spark, path)
 
 

@@ -94,3 +94,12 @@ def test_links_are_dealt_out_before_they_are_grouped(spark):
     for found in (spells, interactions.link_elements(spark.createDataFrame(spells.collect(), spells.schema))):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" in plan and "Aggregate" not in plan.rpartition("Exchange")[2]
+
+
+def test_lines_of_links_are_made_once(spark, scratch_dir, monkeypatch):
+    given, write = [], gx.write_documents
+    monkeypatch.setattr(gx, "write_documents", lambda lines, *rest: given.append(lines) or write(lines, *rest))
+    spells = interactions.link_spells(spark.createDataFrame([(1, 2, 0)], "src long, dst long, timestamp long"))
+    assert gx.edges(interactions.write_link_network(spells, f"{scratch_dir}/network")).count() == 1
+    plan = given[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Relation") and "Aggregate" not in plan
